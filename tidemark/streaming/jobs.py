@@ -1,8 +1,231 @@
-"""Placeholder replaced below."""
+"""Streaming jobs: message dedup, live candles, candle ingest, indicators, sentiment.
 
+Each job reads a landed table as a file stream with a declared schema and
+checkpoints its progress, so a restart neither loses nor repeats work.
+Sinks that must hold one row per key use ``foreachBatch`` with a keyed
+anti-join append: re-running a micro-batch after a failure finds its rows
+already stored and adds nothing.
+"""
 
-def _missing(spark, root):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-candle_stream_ingest = stream_dedup = stream_indicators = stream_live_candles = stream_sentiment = _missing
+from tidemark.functions.columns import SERIES
+from tidemark.operators import news as nw
+from tidemark.operators import warehouse as wh
+from tidemark.plans.common import Inputs, read_back
+from tidemark.sources import messages as msg
+from tidemark.streaming.state import SeriesState
+
+MESSAGES = T.StructType([
+    T.StructField("msg_id", T.LongType()), T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("received_at", T.TimestampType()), T.StructField("payload", T.StringType())])
+CANDLES = T.StructType([
+    T.StructField("symbol_id", T.LongType()), T.StructField("interval_id", T.LongType()),
+    T.StructField("open_time", T.TimestampType()), T.StructField("close_time", T.TimestampType()),
+    T.StructField("open_price", T.DecimalType(20, 10)), T.StructField("high_price", T.DecimalType(20, 10)),
+    T.StructField("low_price", T.DecimalType(20, 10)), T.StructField("close_price", T.DecimalType(20, 10)),
+    T.StructField("volume", T.DecimalType(38, 18))])
+FACTS = T.StructType([
+    T.StructField("symbol_id", T.LongType()), T.StructField("interval_id", T.LongType()),
+    T.StructField("type_id", T.IntegerType()), T.StructField("type_name", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.DoubleType())])
+
+
+def landed_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_trigger: int | None = None):
+    """A file stream over the Parquet files of ``folder`` whose names match ``pattern``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+# ---- message dedup ---------------------------------------------------------------------------------
+
+def dedup_messages(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the earliest-received message of every distinct payload text (ties: lowest msg_id)."""
+    spark = stream.sparkSession
+
+    def batch(df: DataFrame, _batch_id: int) -> None:
+        first = wh.latest_per_key(df.select("msg_id", "received_at", "payload"), ["payload"],
+                                  ["received_at", "msg_id"])
+        wh.idempotent_append(spark, first, out_path, ["payload"])
+
+    w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Raw candle messages with replays removed, maintained by a checkpointed stream."""
+    inp = Inputs(spark, root)
+    folder = inp.folder("stream_dedup")
+    run_to_end(dedup_messages(landed_stream(spark, root, "kline_update.parquet", MESSAGES),
+                              folder + "/kline_update_dedup", folder + "/_checkpoint"))
+    return spark.read.parquet(folder + "/kline_update_dedup").select("msg_id", "received_at", "payload")
+
+
+# ---- live candles ----------------------------------------------------------------------------------
+
+LIVE_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
+
+
+def live_candles(stream: DataFrame, symbols: DataFrame, intervals: DataFrame, out_path: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Current state of every candle key, kept in the streaming aggregation's state store.
+
+    Each micro-batch emits the keys it changed (update mode); they are
+    written as that batch's version, and readers take the newest version.
+    """
+    decoded = msg.decode_messages(msg.classify_messages(stream, symbols, intervals))
+    order = ["received_at", "msg_id"]
+    closed = F.min(F.when(F.col("closed"), F.struct(*order, *LIVE_VALUES)))
+    open_ = F.max(F.when(~F.col("closed"), F.struct(*order, *LIVE_VALUES)))
+    agg = decoded.groupBy("symbol_id", "interval_id", "open_time").agg(
+        closed.alias("c"), open_.alias("o"), F.count(F.lit(1)).alias("updates"),
+        F.max("received_at").alias("last_received_at"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    w = (agg.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint))
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def live_candle_view(spark: SparkSession, out_path: str) -> DataFrame:
+    versions = spark.read.parquet(out_path)
+    latest = versions.groupBy("symbol_id", "interval_id", "open_time").agg(
+        F.max_by(F.struct("c", "o", "updates", "last_received_at"), "batch_id").alias("v"))
+    is_closed = F.col("v.c").isNotNull()
+    pick = {c: F.when(is_closed, F.col(f"v.c.{c}")).otherwise(F.col(f"v.o.{c}")).alias(c) for c in LIVE_VALUES}
+    return latest.select("symbol_id", "interval_id", "open_time", *pick.values(), is_closed.alias("closed"),
+                         F.col("v.updates").alias("updates"), F.col("v.last_received_at").alias("last_received_at"))
+
+
+def stream_live_candles(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    folder = inp.folder("stream_live_candles")
+    run_to_end(live_candles(landed_stream(spark, root, "kline_update.parquet", MESSAGES), inp.market_symbol,
+                            inp.bar_interval, folder + "/live_candles", folder + "/_checkpoint"))
+    return live_candle_view(spark, folder + "/live_candles")
+
+
+# ---- candle ingest ---------------------------------------------------------------------------------
+
+def ingest_candles(stream: DataFrame, symbols: DataFrame, intervals: DataFrame, stored: DataFrame, store_path: str,
+                   quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Validate messages, quarantine bad ones and append each new closed candle once.
+
+    The stream is in arrival order, so the first micro-batch holding a
+    closed message for a key holds its earliest-received one; inside a batch
+    the earliest is taken by (received_at, msg_id).
+    """
+    spark = stream.sparkSession
+    stored_keys = stored.select(*wh.CANDLE_KEY)
+
+    def batch(df: DataFrame, _batch_id: int) -> None:
+        c = msg.classify_messages(df, symbols, intervals).checkpoint(eager=True)
+        wh.idempotent_append(spark, msg.quarantine_messages(c), quarantine_path, ["msg_id"])
+        fresh = wh.new_rows(msg.closed_candles(msg.decode_messages(c)), stored_keys, wh.CANDLE_KEY)
+        wh.idempotent_append(spark, fresh, store_path, wh.CANDLE_KEY)
+
+    w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def candle_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Closed candles the stream added to the candle store, each exactly once."""
+    inp = Inputs(spark, root)
+    folder = inp.folder("candle_stream_ingest")
+    run_to_end(ingest_candles(landed_stream(spark, root, "kline_update.parquet", MESSAGES), inp.market_symbol,
+                              inp.bar_interval, inp.kline_bar, folder + "/kline_appended",
+                              folder + "/kline_quarantine", folder + "/_checkpoint"))
+    return spark.read.schema(CANDLES).parquet(folder + "/kline_appended")
+
+
+# ---- indicators ------------------------------------------------------------------------------------
+
+STATE = T.StructType([T.StructField("state", T.StringType())])
+
+
+def _advance_series(key, frames, state):
+    import pandas as pd
+
+    saved = state.get[0] if state.exists else None
+    s = SeriesState(saved)
+    outs = [s.advance(pdf) for pdf in frames]
+    outs = [o for o in outs if not o.empty]
+    state.update((s.dump(),))
+    if outs:
+        out = pd.concat(outs, ignore_index=True)
+        out.insert(0, "interval_id", key[1])
+        out.insert(0, "symbol_id", key[0])
+        yield out
+
+
+def stream_indicator_facts(candles: DataFrame, out_path: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Indicator rows appended as candles close, with per-series state in the state store."""
+    out = candles.groupBy(*SERIES).applyInPandasWithState(
+        _advance_series, FACTS, STATE, "append", "NoTimeout")
+    w = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint) \
+        .outputMode("append")
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def stream_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Indicators of the full candle history, produced by the stateful stream."""
+    from tidemark.plans.warehouse import full_history_frame
+
+    inp = Inputs(spark, root)
+    folder = inp.folder("stream_indicators")
+    landed = folder + "/candles"
+    full_history_frame(inp).select(*CANDLES.fieldNames()).write.mode("overwrite").parquet(landed)
+    src = spark.readStream.schema(CANDLES).parquet(landed)
+    run_to_end(stream_indicator_facts(src, folder + "/fact_indicator", folder + "/_checkpoint"))
+    return spark.read.schema(FACTS).parquet(folder + "/fact_indicator")
+
+
+# ---- sentiment -------------------------------------------------------------------------------------
+
+def sentiment_stream(stream: DataFrame, inp: Inputs, folder: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Articles to weighted rows to windows; each micro-batch rewrites only the days it touched."""
+    from tidemark.plans.news import WEIGHT_COLUMNS, rewrite_window_days
+
+    spark = stream.sparkSession
+    weighted_path, window_path = folder + "/news_sentiment_weighted_fact", folder + "/news_sentiment_agg_fact"
+
+    def batch(df: DataFrame, _batch_id: int) -> None:
+        new_articles = wh.idempotent_append(spark, df, folder + "/news_fact", ["url"], ["crawled_at", "article_id"])
+        mapping = nw.news_coin_map(new_articles, inp.market_symbol, inp.news_source)
+        weighted = nw.sentiment_weight(mapping, new_articles, inp.news_tag).select(*WEIGHT_COLUMNS)
+        fresh = wh.idempotent_append(spark, weighted, weighted_path, ["news_id", "symbol_id"])
+        if fresh.isEmpty():
+            return
+        stored = spark.read.schema(weighted.schema).parquet(weighted_path)
+        touched = fresh.select("symbol_id", nw.window_start("event_time").alias("window_start"))
+        rewrite_window_days(spark, stored, touched, window_path)
+
+    w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def stream_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans.news import WINDOW_COLUMNS
+
+    inp = Inputs(spark, root)
+    folder = inp.folder("stream_sentiment")
+    schema = inp.news_article.schema
+    run_to_end(sentiment_stream(landed_stream(spark, root, "news_article.parquet", schema), inp, folder,
+                                folder + "/_checkpoint"))
+    return spark.read.parquet(folder + "/news_sentiment_agg_fact").select(*WINDOW_COLUMNS)
