@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -34,25 +36,32 @@ def new_rows(batch: DataFrame, target: DataFrame, key_cols) -> DataFrame:
     return batch.join(target.select(*key_cols), list(key_cols), "left_anti")
 
 
+BATCH = "batch"
+
+
 def idempotent_append(spark: SparkSession, batch: DataFrame, path: str, key_cols, order_cols=None,
-                      partition_by=None) -> DataFrame:
-    """Append the rows of ``batch`` whose key ``path`` lacks; returns what was appended.
+                      batch_id=None) -> DataFrame:
+    """Append the rows of ``batch`` whose key the table at ``path`` lacks; returns what was appended.
 
     The batch is deduplicated first (an anti-join alone keeps in-batch
-    repeats) and the result is materialised before the write, so the
-    appended frame does not re-read the table it changes.
+    repeats).  Each call writes its own ``batch=<id>`` directory in overwrite
+    mode and ignores that directory when checking stored keys, so retrying a
+    failed call with the same id (a stream's epoch) replaces its partial
+    output instead of duplicating it.  The appended rows are returned by
+    reading that directory back, which also cuts the lineage to the target.
     """
     key_cols = list(key_cols)
+    batch_id = f"b-{batch_id if batch_id is not None else uuid.uuid4().hex[:16]}"
     if order_cols is not None:
         batch = latest_per_key(batch, key_cols, order_cols)
     if exists(spark, path):
-        batch = new_rows(batch, spark.read.parquet(path), key_cols)
-    fresh = batch.checkpoint(eager=True)
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return fresh
+        stored = spark.read.parquet(path)
+        if BATCH in stored.columns:
+            stored = stored.where(F.col(BATCH).cast("string") != F.lit(batch_id))
+        batch = new_rows(batch, stored, key_cols)
+    target = f"{path}/{BATCH}={batch_id}"
+    batch.write.mode("overwrite").parquet(target)
+    return spark.read.schema(batch.schema).parquet(target)
 
 
 def fact_key(*cols) -> "F.Column":
@@ -101,10 +110,22 @@ def with_created_at(df: DataFrame, col: str = "created_at") -> DataFrame:
 
 
 def write_partitioned_by_day(df: DataFrame, path: str, time_col: str, extra=("interval_id",),
-                             mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by the given columns and the UTC day of ``time_col``."""
-    (df.withColumn("day", utc_day(time_col)).write.mode(mode)
-     .partitionBy(*extra, "day").parquet(path))
+                             mode: str = "overwrite", files_per_partition: int = 1, salt_cols=None) -> None:
+    """Write ``df`` partitioned by the given columns and the UTC day of ``time_col``.
+
+    Rows are clustered by the partition columns first so each partition
+    gets ``files_per_partition`` files instead of one per writing task.  For
+    very large days, raise ``files_per_partition``: rows are then spread by
+    a hash of ``salt_cols`` (default: every column) within each partition.
+    """
+    parts = [*extra, "day"]
+    out = df.withColumn("day", utc_day(time_col))
+    if files_per_partition > 1:
+        salt = F.pmod(F.xxhash64(*(salt_cols or df.columns)), F.lit(files_per_partition))
+        out = out.repartition(*parts, salt)
+    else:
+        out = out.repartition(*parts)
+    out.write.mode(mode).partitionBy(*parts).parquet(path)
 
 
 def archive_split(current: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:

@@ -56,10 +56,10 @@ def dedup_messages(stream: DataFrame, out_path: str, checkpoint: str, available_
     """Keep the earliest-received message of every distinct payload text (ties: lowest msg_id)."""
     spark = stream.sparkSession
 
-    def batch(df: DataFrame, _batch_id: int) -> None:
+    def batch(df: DataFrame, batch_id: int) -> None:
         first = wh.latest_per_key(df.select("msg_id", "received_at", "payload"), ["payload"],
                                   ["received_at", "msg_id"])
-        wh.idempotent_append(spark, first, out_path, ["payload"])
+        wh.idempotent_append(spark, first, out_path, ["payload"], batch_id=batch_id)
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -132,11 +132,11 @@ def ingest_candles(stream: DataFrame, symbols: DataFrame, intervals: DataFrame,
     spark = stream.sparkSession
     stored_keys = stored.select(*wh.CANDLE_KEY)
 
-    def batch(df: DataFrame, _batch_id: int) -> None:
+    def batch(df: DataFrame, batch_id: int) -> None:
         c = msg.classify_messages(df, symbols, intervals).checkpoint(eager=True)
-        wh.idempotent_append(spark, msg.quarantine_messages(c), quarantine_path, ["msg_id"])
+        wh.idempotent_append(spark, msg.quarantine_messages(c), quarantine_path, ["msg_id"], batch_id=batch_id)
         fresh = wh.new_rows(msg.closed_candles(msg.decode_messages(c)), stored_keys, wh.CANDLE_KEY)
-        wh.idempotent_append(spark, fresh, store_path, wh.CANDLE_KEY)
+        wh.idempotent_append(spark, fresh, store_path, wh.CANDLE_KEY, batch_id=batch_id)
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -149,7 +149,7 @@ def candle_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(ingest_candles(landed_stream(spark, root, "kline_update.parquet", MESSAGES), inp.market_symbol,
                               inp.bar_interval, inp.kline_bar, folder + "/kline_appended",
                               folder + "/kline_quarantine", folder + "/_checkpoint"))
-    return spark.read.schema(CANDLES).parquet(folder + "/kline_appended")
+    return spark.read.schema(CANDLES).parquet(folder + "/kline_appended").select(*CANDLES.fieldNames())
 
 
 # ---- indicators ------------------------------------------------------------------------------------
@@ -205,11 +205,12 @@ def sentiment_stream(stream: DataFrame, inp: Inputs, folder: str, checkpoint: st
     spark = stream.sparkSession
     weighted_path, window_path = folder + "/news_sentiment_weighted_fact", folder + "/news_sentiment_agg_fact"
 
-    def batch(df: DataFrame, _batch_id: int) -> None:
-        new_articles = wh.idempotent_append(spark, df, folder + "/news_fact", ["url"], ["crawled_at", "article_id"])
+    def batch(df: DataFrame, batch_id: int) -> None:
+        new_articles = wh.idempotent_append(spark, df, folder + "/news_fact", ["url"], ["crawled_at", "article_id"],
+                                            batch_id=batch_id)
         mapping = nw.news_coin_map(new_articles, inp.market_symbol, inp.news_source)
         weighted = nw.sentiment_weight(mapping, new_articles, inp.news_tag).select(*WEIGHT_COLUMNS)
-        fresh = wh.idempotent_append(spark, weighted, weighted_path, ["news_id", "symbol_id"])
+        fresh = wh.idempotent_append(spark, weighted, weighted_path, ["news_id", "symbol_id"], batch_id=batch_id)
         if fresh.isEmpty():
             return
         stored = spark.read.schema(weighted.schema).parquet(weighted_path)
