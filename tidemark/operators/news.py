@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT
-from tidemark.functions.columns import add_seconds, clamp, floor_time
+from tidemark.functions.columns import add_seconds, clamp, floor_time, spread
 from tidemark.functions.text import element_text, letter_tokens, url_host
 
 MAX_REFERENCE_ROWS = 100_000
@@ -27,7 +27,7 @@ def collect_small(df: DataFrame, max_rows: int = MAX_REFERENCE_ROWS) -> list:
 
 
 def news_extract(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "url", element_text("html", "title").alias("title"),
+    return spread(pages).select("page_id", "url", element_text("html", "title").alias("title"),
                         element_text("html", "article").alias("body"))
 
 
@@ -38,7 +38,7 @@ def dedup_articles(articles: DataFrame) -> DataFrame:
 
 
 def with_tokens(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("tokens", letter_tokens(F.concat_ws(" ", F.col("title"), F.col("body"))))
+    return spread(articles).withColumn("tokens", letter_tokens(F.concat_ws(" ", F.col("title"), F.col("body"))))
 
 
 def news_tagging(articles: DataFrame, tags: DataFrame) -> DataFrame:

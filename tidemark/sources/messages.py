@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import add_seconds
+from tidemark.functions.columns import add_seconds, spread
 
 MESSAGE_SCHEMA = "msg_id bigint, topic_partition int, received_at timestamp, payload string"
 PRICE = "decimal(20,10)"
@@ -33,7 +33,7 @@ def classify_messages(messages: DataFrame, symbols: DataFrame, intervals: DataFr
     dimension grows, so Spark picks the join from its measured size.
     """
     v = F.try_parse_json(F.col("payload"))
-    parsed = messages.select(
+    parsed = spread(messages).select(
         "msg_id", "received_at", "payload",
         F.schema_of_variant(v).alias("_shape"),
         *[_field_type(v, f).alias(f"_t_{f}") for f in (*STRING_FIELDS, "open_time", "closed")],
