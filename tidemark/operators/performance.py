@@ -177,32 +177,40 @@ def metric_reweight(catalog: DataFrame, contrib: DataFrame, trades: DataFrame,
     return j.select("metric_id", "metric_weight", n.alias("n"), lift.alias("lift"), proposed.alias("proposed_weight"))
 
 
-def rolling_validation(trades: DataFrame, cfg=DEFAULT.analytics) -> DataFrame:
-    """Walk-forward folds: train on trades confirmed in the 10 days before each test period.
-
-    Folds come from a one-row aggregate exploded into a sequence, and each
-    trade is routed to its (at most three) folds arithmetically, so the
-    fold join is an equi-join.
+def walk_forward(trades: DataFrame, cfg=DEFAULT.analytics):
+    """(folds, train rows, test rows) of the walk-forward split of settled trades.
+
+    T0 is midnight UTC of the earliest signal.  Fold k tests signals in
+    [T0 + train + k*step, + test) and trains on trades confirmed in the
+    ``train_days`` before that.  Folds come from a one-row aggregate exploded
+    into a sequence, and each trade is routed to its few folds
+    arithmetically, so no trade is paired with every fold.
     """
     day = DAY
-    t = trades.select("signal_time", "confirmed_at", "pnl_pct", "is_win",
-                      F.unix_seconds("signal_time").alias("_st"), F.unix_seconds("confirmed_at").alias("_ct"))
+    train, test, step = cfg.train_days * day, cfg.test_days * day, cfg.step_days * day
+    t = trades.withColumn("_st", F.unix_seconds("signal_time")).withColumn("_ct", F.unix_seconds("confirmed_at"))
     bounds = t.agg(F.min("_st").alias("_lo"), F.max("_st").alias("_hi"))
     t0 = F.floor(F.col("_lo") / day) * day
-    k_max = F.floor((F.col("_hi") - F.col("_t0") - cfg.train_days * day) / (cfg.step_days * day)).cast("long")
+    k_max = F.floor((F.col("_hi") - F.col("_t0") - train) / step).cast("long")
     folds = bounds.select(t0.alias("_t0"), "_hi").select(
         "_t0", F.explode(F.when(k_max >= 0, F.sequence(F.lit(0).cast("long"), k_max))).alias("fold"))
+    folds = folds.select("fold", (F.col("_t0") + train + F.col("fold") * step).alias("test_start_s"))
     t0s = bounds.select(t0.alias("_t0")).scalar()
-    rel_s = (F.col("_st") - t0s - cfg.train_days * day)
-    test_fold = F.floor(rel_s / (cfg.step_days * day)).cast("long")
-    test_ok = (rel_s >= 0) & ((rel_s - test_fold * cfg.step_days * day) < cfg.test_days * day)
-    tests = t.where(test_ok).select(test_fold.alias("fold"), "pnl_pct", "is_win")
+    rel_s = F.col("_st") - t0s - train
+    test_fold = F.floor(rel_s / step).cast("long")
+    tests = t.where((rel_s >= 0) & ((rel_s - test_fold * step) < test)).withColumn("fold", test_fold)
     rel_c = F.col("_ct") - t0s
-    k_hi = F.floor(rel_c / (cfg.step_days * day)).cast("long")
+    k_hi = F.floor(rel_c / step).cast("long")
     cands = F.sequence(k_hi - F.lit((cfg.train_days + cfg.step_days - 1) // cfg.step_days), k_hi)
-    trains = (t.select(rel_c.alias("_rc"), F.explode(cands).alias("fold"), "pnl_pct", "is_win")
-              .where((F.col("fold") >= 0) & (F.col("_rc") >= F.col("fold") * cfg.step_days * day)
-                     & (F.col("_rc") < F.col("fold") * cfg.step_days * day + cfg.train_days * day)))
+    trains = (t.withColumn("_rc", rel_c).withColumn("fold", F.explode(cands))
+              .where((F.col("fold") >= 0) & (F.col("_rc") >= F.col("fold") * step)
+                     & (F.col("_rc") < F.col("fold") * step + train)))
+    return folds, trains.drop("_st", "_ct", "_rc"), tests.drop("_st", "_ct")
+
+
+def rolling_validation(trades: DataFrame, cfg=DEFAULT.analytics) -> DataFrame:
+    """In-sample and out-of-sample win rate and expectancy per walk-forward fold."""
+    folds, trains, tests = walk_forward(trades, cfg)
     tr = trains.groupBy("fold").agg(F.count(F.lit(1)).alias("train_trades"),
                                     F.avg(F.col("is_win").cast("double")).alias("train_win_rate"),
                                     F.avg("pnl_pct").alias("train_expectancy"))
@@ -210,8 +218,6 @@ def rolling_validation(trades: DataFrame, cfg=DEFAULT.analytics) -> DataFrame:
                                    F.avg(F.col("is_win").cast("double")).alias("test_win_rate"),
                                    F.avg("pnl_pct").alias("test_expectancy"))
     out = folds.join(tr, "fold", "left").join(te, "fold", "left")
-    return out.select(F.col("fold").cast("int").alias("fold"),
-                      F.timestamp_seconds(F.col("_t0") + cfg.train_days * day + F.col("fold") * cfg.step_days * day)
-                      .alias("test_start"),
+    return out.select(F.col("fold").cast("int").alias("fold"), F.timestamp_seconds("test_start_s").alias("test_start"),
                       F.coalesce("train_trades", F.lit(0)).alias("train_trades"), "train_win_rate", "train_expectancy",
                       F.coalesce("test_trades", F.lit(0)).alias("test_trades"), "test_win_rate", "test_expectancy")

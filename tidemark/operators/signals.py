@@ -91,8 +91,12 @@ def guard_no_trade(cfg=DEFAULT.signals) -> Column:
     return F.col("atr14").isNull() | w.isNull() | (w < F.lit(cfg.squeeze_width))
 
 
-def signal_generate(scores: DataFrame, wide: DataFrame, cfg=DEFAULT.signals) -> DataFrame:
-    """One deterministic signal per scored bar; the first matching guard forces SIDEWAY."""
+def signal_generate(scores: DataFrame, wide: DataFrame, cfg=DEFAULT.signals, keep=()) -> DataFrame:
+    """One deterministic signal per scored bar; the first matching guard forces SIDEWAY.
+
+    ``keep`` names extra columns of ``scores`` carried to the output (for
+    example a fold or weighting label when several score sets are stacked).
+    """
     bar = wide.select("symbol_id", "interval_id", F.col("close_time").alias("calculating_at"), "close", "atr14",
                       "bb_width")
     f = edge_confidence(scores).join(bar, list(BAR), "left")
@@ -104,7 +108,7 @@ def signal_generate(scores: DataFrame, wide: DataFrame, cfg=DEFAULT.signals) ->
     sign = side_sign("signal_type")
     entry = F.when(sign.isNotNull(), F.col("close"))
     return f.select(
-        "symbol_id", "interval_id", F.col("calculating_at").alias("signal_time"), "signal_type", "guard_reason",
+        *keep, "symbol_id", "interval_id", F.col("calculating_at").alias("signal_time"), "signal_type", "guard_reason",
         b.cast("double").alias("buy_score"), s.cast("double").alias("sell_score"), entry.alias("entry_price"),
         (entry + sign * F.lit(cfg.take_profit_atr) * F.col("atr14")).alias("take_profit_price"),
         (entry - sign * F.lit(cfg.stop_loss_atr) * F.col("atr14")).alias("stop_loss_price"),
