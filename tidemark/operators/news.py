@@ -143,22 +143,23 @@ def sentiment_asof(rows: DataFrame, windows: DataFrame, time_col: str,
                    tolerance: int = DEFAULT.news.asof_tolerance_seconds) -> DataFrame:
     """Latest finished window with time - tolerance <= window_end <= time, per row.
 
-    Windows sit on a fixed grid, so each row has at most tolerance / size + 1
-    candidate starts.  Expanding those and equi-joining on (symbol,
-    window_start) keeps the as-of join parallel even for a hot coin.
+    Window ends sit on a fixed grid.  A window is the latest one for every
+    time from its end up to the next window's end of the same coin (one
+    ``lead`` over that coin's windows), clipped to ``tolerance``; so each
+    window is expanded into the grid slots it covers and rows equi-join on
+    (symbol, slot).  Rows are never multiplied, no row-level aggregation is
+    needed, and a hot coin's rows spread over many slots.
     """
-    k = tolerance // seconds
+    step = F.lit(seconds).cast("long")
+    end_s = F.unix_seconds("window_end")
+    nxt = F.lead(end_s).over(Window.partitionBy("symbol_id").orderBy("window_start"))
+    last_slot = F.least(F.coalesce(nxt - step, end_s + F.lit(tolerance)), end_s + F.lit(tolerance))
+    covered = (windows.select("symbol_id", "window_start", "window_end", "news_count", "sentiment",
+                              end_s.alias("_end"), last_slot.alias("_last"))
+               .select("*", F.explode(F.sequence(F.col("_end"), F.col("_last"), step)).alias("_slot")))
     t = F.unix_seconds(F.col(time_col))
-    latest = F.floor((t - F.lit(seconds)) / F.lit(seconds)) * F.lit(seconds)
-    cand = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("_k")) \
-        .withColumn("_start", F.timestamp_seconds(latest - F.col("_k") * F.lit(seconds)))
-    w = windows.select("symbol_id", F.col("window_start").alias("_start"), "window_start", "window_end",
-                       "news_count", "sentiment")
-    j = cand.join(w, ["symbol_id", "_start"], "left")
-    ok = ((F.col("window_end") <= F.col(time_col))
-          & (F.unix_seconds("window_end") >= t - F.lit(tolerance)))
-    key_cols = [c for c in rows.columns]
-    best = F.max(F.when(ok, F.struct("window_end", "window_start", "news_count", "sentiment")))
-    g = j.groupBy(*key_cols).agg(best.alias("_w"))
-    return g.select(*key_cols, F.col("_w.window_start").alias("window_start"), F.col("_w.news_count").alias("news_count"),
-                    F.col("_w.sentiment").alias("sentiment"))
+    keyed = rows.withColumn("_slot", F.floor(t / step) * step)
+    j = keyed.join(covered.select("symbol_id", "_slot", "_end", "window_start", "news_count", "sentiment"),
+                   ["symbol_id", "_slot"], "left")
+    ok = F.col("_end").isNotNull() & (t <= F.col("_end") + F.lit(tolerance))
+    return j.select(*rows.columns, *[F.when(ok, F.col(c)).alias(c) for c in ("window_start", "news_count", "sentiment")])

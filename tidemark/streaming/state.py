@@ -12,6 +12,7 @@ import json
 import math
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 
 from tidemark.config import DEFAULT, INDICATOR_TYPES
@@ -71,7 +72,12 @@ class SeriesState:
         vol_dec = [Decimal(str(v)) for v in bars["volume"].tolist()]
         close = [float(v) for v in close_dec]
         rec = self.recursive.advance(high, low, close)
-        rows = []
+        n = len(close)
+        table = np.full((n, len(INDICATOR_TYPES)), np.nan)
+        col = {name: i for i, name in enumerate(INDICATOR_TYPES)}
+        for name in rec:
+            if name.upper() in col:
+                table[:, col[name.upper()]] = rec[name]
         keep = max(cfg.sma_period, cfg.bb_period, cfg.stoch_period)
         for i in range(len(close)):
             c = close[i]
@@ -97,12 +103,14 @@ class SeriesState:
                 lo, hi = min(self.rsis), max(self.rsis)
                 if hi != lo:
                     stoch = (r - lo) / (hi - lo)
-            values = {"SMA14": sma, "BB_UP14": up, "BB_DOWN14": down, "BB_WIDTH": width, "STOCH_RSI": stoch,
-                      "OBV": float(self.obv), "PRICE": c}
-            values.update({name.upper(): rec[name][i] for name in rec})
-            stamp = bars["close_time"].iloc[i]
-            for type_id, name in enumerate(INDICATOR_TYPES, start=1):
-                v = values.get(name, NAN)
-                rows.append((type_id, name, stamp, None if v != v else float(v)))
+            for name, v in (("SMA14", sma), ("BB_UP14", up), ("BB_DOWN14", down), ("BB_WIDTH", width),
+                            ("STOCH_RSI", stoch), ("OBV", float(self.obv)), ("PRICE", c)):
+                table[i, col[name]] = v
         self.last_open = int(key.iloc[-1])
-        return pd.DataFrame(rows, columns=["type_id", "type_name", "timestamp", "value"])
+        k = len(INDICATOR_TYPES)
+        return pd.DataFrame({
+            "type_id": np.tile(np.arange(1, k + 1, dtype="int32"), n),
+            "type_name": np.tile(np.asarray(INDICATOR_TYPES, dtype=object), n),
+            "timestamp": np.repeat(bars["close_time"].to_numpy(), k),
+            "value": table.ravel(),
+        })
