@@ -39,6 +39,16 @@ class Inputs:
         """Every stored candle with all indicator columns."""
         return indicator_frame(self.table("kline_bar"))
 
+    def wide_for(self, keyed: DataFrame) -> DataFrame:
+        """Indicator frame of only the series present in ``keyed``, over their full history.
+
+        The semi-join runs before the kernel's shuffle, so series without
+        any row of interest never reach Python; values are unchanged because
+        each kept series keeps all of its bars.
+        """
+        series = keyed.select("symbol_id", "interval_id").distinct()
+        return indicator_frame(self.table("kline_bar").join(series, ["symbol_id", "interval_id"], "left_semi"))
+
     @cached_property
     def rules(self):
         return load_rules(self.table("metric_rule"))

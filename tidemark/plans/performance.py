@@ -47,12 +47,12 @@ def market_regime(spark: SparkSession, root: str) -> DataFrame:
 
 def regime_radar(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return pf.regime_radar(inp.trade_signal, inp.wide)
+    return pf.regime_radar(inp.trade_signal, inp.wide_for(inp.trade_signal))
 
 
 def regime_performance(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return pf.regime_performance(inp.trades, inp.wide)
+    return pf.regime_performance(inp.trades, inp.wide_for(inp.trades))
 
 
 def price_regression(spark: SparkSession, root: str) -> DataFrame:

@@ -167,7 +167,7 @@ def reweight_validation(spark: SparkSession, root: str) -> DataFrame:
                .unionByName(bars.select("fold", *SERIES, "calculating_at", F.lit("reweighted").alias("weights"),
                                         F.col("fb").alias("buy_score"), F.col("fs").alias("sell_score"),
                                         F.col("fm").alias("max_score"))))
-    signals = sg.signal_generate(stacked, inp.wide, keep=("fold", "weights")).withColumn(
+    signals = sg.signal_generate(stacked, inp.wide_for(vals), keep=("fold", "weights")).withColumn(
         "signal_id", F.xxhash64("weights", *SERIES, "signal_time"))
     labelled = oc.trade_outcome(signals, inp.kline_bar).select("signal_id", "result_status", "pnl_pct")
     per = (signals.where(F.col("signal_type").isin(*SIDES)).join(labelled, "signal_id", "left")

@@ -61,7 +61,7 @@ SIGNAL_COLUMNS = ["symbol_id", "interval_id", "signal_time", "signal_type", "gua
 def signal_generate(spark: SparkSession, root: str) -> DataFrame:
     """One signal per scored bar, written to the signal table (series partitions overwritten)."""
     inp = Inputs(spark, root)
-    out = sg.signal_generate(scores(inp), inp.wide)
+    out = sg.signal_generate(scores(inp), inp.wide_for(inp.metric_value))
     path = inp.folder("signal_generate") + "/fact_prediction"
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out.write.mode("overwrite").partitionBy("interval_id", "signal_type").parquet(path)
@@ -70,7 +70,7 @@ def signal_generate(spark: SparkSession, root: str) -> DataFrame:
 
 def adaptive_tp_sl(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return sg.adaptive_tp_sl(inp.trade_signal, inp.wide)
+    return sg.adaptive_tp_sl(inp.trade_signal, inp.wide_for(inp.trade_signal))
 
 
 def sentiment_adjusted_score(spark: SparkSession, root: str, weight: float = 1.0) -> DataFrame:
