@@ -182,3 +182,10 @@ def test_written_jobs_return_unique_keys(spark, sf001, name):
             "signal_generate": ["symbol_id", "interval_id", "signal_time"],
             "news_ingest": ["symbol_id", "window_start"]}[name]
     assert df.count() == df.select(*keys).distinct().count()
+
+
+def test_stored_facts_pivot_back_to_the_feature_frame(spark, sf001):
+    bars = read_table(spark, sf001, "kline_bar")
+    wide = ind.indicator_frame(bars)
+    served = ind.features_from_facts(ind.indicator_facts(wide), bars)
+    assert_same(served, wide.drop("open_time").toPandas())

@@ -41,21 +41,12 @@ def side_sign(side) -> Column:
     return F.when(c == "BUY", F.lit(1.0)).when(c == "SELL", F.lit(-1.0))
 
 
-def safe_div(num, den) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(_col(num), _col(den))
-
-
 def clamp(c, low: float, high: float) -> Column:
     """Clamp that keeps NULL as NULL (greatest/least skip nulls)."""
     x = _col(c)
     return F.when(x.isNull(), F.lit(None)).otherwise(F.least(F.greatest(x, F.lit(low)), F.lit(high)))
 
 
-def as_double(c) -> Column:
-    return _col(c).cast("double")
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -21,10 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
-
-
 def latest_per_key(batch: DataFrame, key_cols, order_cols) -> DataFrame:
     """First row per key under ``order_cols`` (the in-batch dedup step)."""
     w = Window.partitionBy(*key_cols).orderBy(*order_cols)
