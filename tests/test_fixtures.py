@@ -210,3 +210,33 @@ def test_idempotent_append_twice(spark, tmp_path):
     again = wh.idempotent_append(spark, spark.createDataFrame([(5,)], "k long"), path, ["k"], ["k"], batch_id="same")
     assert [r.k for r in again.collect()] == [5]
     assert sorted(r.k for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_compounded_equity(spark):
+    rows = [(1, 1, 4, T0, T0 + dt.timedelta(hours=1), 10.0, 1), (2, 1, 4, T0, T0 + dt.timedelta(hours=2), -10.0, 0)]
+    trades = spark.createDataFrame(rows, "signal_id long, symbol_id long, interval_id long, signal_time timestamp, "
+                                         "confirmed_at timestamp, pnl_pct double, is_win int")
+    curve = pf.equity_curve(trades, compound=True).orderBy("seq").collect()
+    assert [round(r.equity, 9) for r in curve] == [10.0, -1.0]
+
+
+def test_stream_candles_close_windows_under_watermark(spark, tmp_path):
+    # made-up ticks of one symbol over four two-hour windows, one tick arriving far too late
+    ticks = [("AAAUSDT", T0 + dt.timedelta(minutes=m), i, Decimal(p), 1)
+             for i, (m, p) in enumerate([(5, "10.00"), (30, "12.00"), (90, "9.00"), (110, "11.00"), (130, "11.50"),
+                                         (250, "13.00"), (400, "14.00")])]
+    ticks.append(("AAAUSDT", T0 + dt.timedelta(minutes=20), 99, Decimal("50.00"), 1))
+    schema = "symbol string, ts timestamp, tick_id long, price decimal(20,2), quantity long"
+    src = tmp_path / "ticks"
+    for k, row in enumerate(ticks):
+        spark.createDataFrame([row], schema).write.parquet(str(src / f"part={k:02d}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+    q = (cd.stream_candle_build(stream, 7200, "30 minutes").writeStream.format("memory").queryName("live_bars")
+         .outputMode("append").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM live_bars ORDER BY open_time").collect()
+    assert len(got) == 3  # the window of the 06:40 tick is still open
+    first = got[0]
+    assert (float(first.open), float(first.high), float(first.low), float(first.close), first.ticks) == (10, 12, 9, 11, 4)
+    assert (float(got[1].open), got[1].ticks) == (11.5, 1)
+    assert (float(got[2].open), got[2].ticks) == (13.0, 1)

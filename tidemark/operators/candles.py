@@ -53,3 +53,21 @@ def latest_candles(bars: DataFrame, n: int = 20) -> DataFrame:
     return (bars.select("symbol_id", "interval_id", "open_time", "close_time", "close_price", "volume",
                         F.row_number().over(w).alias("rank"))
             .where(F.col("rank") <= n))
+
+
+def stream_candle_build(ticks: DataFrame, seconds: int = 7200, delay: str = "10 minutes") -> DataFrame:
+    """Tumbling-window OHLCV candles of a tick stream, emitted once a window closes.
+
+    The watermark on tick time bounds the state: a window is finalised and
+    appended when the watermark passes its end, and ticks later than
+    ``delay`` are dropped from the stream (a batch rebuild from the landed
+    ticks repairs them).  Open and close are the first and last tick under
+    (ts, tick_id), as in ``candle_build``.
+    """
+    order = F.struct("ts", "tick_id")
+    window = F.window("ts", f"{int(seconds)} seconds")
+    return (ticks.withWatermark("ts", delay).groupBy("symbol", window.alias("w")).agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"), F.sum("quantity").alias("volume"),
+        F.count(F.lit(1)).alias("ticks"))
+        .select("symbol", F.col("w.start").alias("open_time"), "open", "high", "low", "close", "volume", "ticks"))

@@ -27,12 +27,21 @@ def trade_window() -> Window:
     return Window.partitionBy(*SERIES).orderBy("confirmed_at", "signal_time", "signal_id")
 
 
-def equity_curve(trades: DataFrame) -> DataFrame:
-    """Running (uncompounded) sum of PnL, its running peak from 0 and the drawdown."""
+def equity_curve(trades: DataFrame, compound: bool = False) -> DataFrame:
+    """Running sum of PnL (or compounded growth), its running peak from 0 and the drawdown.
+
+    Trades overlap and carry no position size, so the default adds
+    percentages.  With ``compound`` the equity is the percentage growth of one
+    unit reinvested in every trade, exp(sum(log1p(r))) - 1, still a running
+    window aggregate.
+    """
     w = trade_window()
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    t = trades.select("*", F.row_number().over(w).cast("int").alias("seq"),
-                      F.sum("pnl_pct").over(run).alias("equity"))
+    if compound:
+        growth = (F.exp(F.sum(F.log1p(F.col("pnl_pct") / 100.0)).over(run)) - F.lit(1.0)) * F.lit(100.0)
+    else:
+        growth = F.sum("pnl_pct").over(run)
+    t = trades.select("*", F.row_number().over(w).cast("int").alias("seq"), growth.alias("equity"))
     t = t.withColumn("peak", F.greatest(F.lit(0.0), F.max("equity").over(run)))
     t = t.withColumn("drawdown", F.col("equity") - F.col("peak"))
     return t.withColumn("worst_drawdown", F.min("drawdown").over(run))
