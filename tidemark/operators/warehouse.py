@@ -27,8 +27,19 @@ def latest_per_key(batch: DataFrame, key_cols, order_cols) -> DataFrame:
     return batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def new_rows(batch: DataFrame, target: DataFrame, key_cols) -> DataFrame:
-    """Rows whose business key is not stored yet (batch must already be unique per key)."""
+def new_rows(batch: DataFrame, target: DataFrame, key_cols, range_col: str | None = None) -> DataFrame:
+    """Rows whose business key is not stored yet (batch must already be unique per key).
+
+    With ``range_col`` (a key column such as a candle's open time) the stored
+    side is first cut to the batch's [min, max] of that column as literal
+    predicates, which reach the Parquet scan; an incremental batch then
+    touches only the stored row groups (or time partitions) it can match.
+    """
+    if range_col is not None:
+        lo, hi = batch.agg(F.min(range_col), F.max(range_col)).first()
+        if lo is None:
+            return batch
+        target = target.where((F.col(range_col) >= F.lit(lo)) & (F.col(range_col) <= F.lit(hi)))
     return batch.join(target.select(*key_cols), list(key_cols), "left_anti")
 
 
@@ -36,7 +47,7 @@ BATCH = "batch"
 
 
 def idempotent_append(spark: SparkSession, batch: DataFrame, path: str, key_cols, order_cols=None,
-                      batch_id=None) -> DataFrame:
+                      batch_id=None, range_col: str | None = None) -> DataFrame:
     """Append the rows of ``batch`` whose key the table at ``path`` lacks; returns what was appended.
 
     The batch is deduplicated first (an anti-join alone keeps in-batch
@@ -54,7 +65,7 @@ def idempotent_append(spark: SparkSession, batch: DataFrame, path: str, key_cols
         stored = spark.read.parquet(path)
         if BATCH in stored.columns:
             stored = stored.where(F.col(BATCH).cast("string") != F.lit(batch_id))
-        batch = new_rows(batch, stored, key_cols)
+        batch = new_rows(batch, stored, key_cols, range_col)
     target = f"{path}/{BATCH}={batch_id}"
     batch.write.mode("overwrite").parquet(target)
     return spark.read.schema(batch.schema).parquet(target)

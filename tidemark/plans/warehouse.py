@@ -39,10 +39,9 @@ def append_closed_candles(inp: Inputs, batch: DataFrame, store_path: str) -> Dat
     The store is the stored candle table plus whatever this store path has
     appended, so a rerun or an overlapping replay finds every key present.
     """
-    candles = msg.closed_candles(msg.decode_messages(classified(inp, batch)))
-    stored = inp.kline_bar.select(*wh.CANDLE_KEY)
-    candidates = wh.new_rows(candles, stored, wh.CANDLE_KEY)
-    return wh.idempotent_append(inp.spark, candidates, store_path, wh.CANDLE_KEY)
+    candles = msg.closed_candles(msg.decode_messages(classified(inp, batch))).checkpoint(eager=True)
+    candidates = wh.new_rows(candles, inp.kline_bar, wh.CANDLE_KEY, range_col="open_time")
+    return wh.idempotent_append(inp.spark, candidates, store_path, wh.CANDLE_KEY, range_col="open_time")
 
 
 def candle_idempotent_append(spark: SparkSession, root: str) -> DataFrame:

@@ -130,13 +130,13 @@ def ingest_candles(stream: DataFrame, symbols: DataFrame, intervals: DataFrame,
     the earliest is taken by (received_at, msg_id).
     """
     spark = stream.sparkSession
-    stored_keys = stored.select(*wh.CANDLE_KEY)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         c = msg.classify_messages(df, symbols, intervals).checkpoint(eager=True)
         wh.idempotent_append(spark, msg.quarantine_messages(c), quarantine_path, ["msg_id"], batch_id=batch_id)
-        fresh = wh.new_rows(msg.closed_candles(msg.decode_messages(c)), stored_keys, wh.CANDLE_KEY)
-        wh.idempotent_append(spark, fresh, store_path, wh.CANDLE_KEY, batch_id=batch_id)
+        closed = msg.closed_candles(msg.decode_messages(c)).checkpoint(eager=True)
+        fresh = wh.new_rows(closed, stored, wh.CANDLE_KEY, range_col="open_time")
+        wh.idempotent_append(spark, fresh, store_path, wh.CANDLE_KEY, batch_id=batch_id, range_col="open_time")
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
