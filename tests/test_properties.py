@@ -189,3 +189,23 @@ def test_stored_facts_pivot_back_to_the_feature_frame(spark, sf001):
     wide = ind.indicator_frame(bars)
     served = ind.features_from_facts(ind.indicator_facts(wide), bars)
     assert_same(served, wide.drop("open_time").toPandas())
+
+
+def test_warehouse_write_keeps_rows_and_fills_audit_time(spark, sf001):
+    stored = read_table(spark, sf001, "metric_value")
+    written = warehouse.warehouse_write(spark, sf001)
+    assert written.count() == stored.count()
+    assert written.where(F.col("created_at").isNull()).count() == 0
+    kept = stored.where(F.col("created_at").isNotNull()).select("value_id", "created_at")
+    j = kept.join(written.select("value_id", F.col("created_at").alias("w")), "value_id")
+    assert j.count() == kept.count() and j.where("created_at <> w").count() == 0
+    same = stored.drop("created_at").exceptAll(written.drop("created_at"))
+    assert same.count() == 0
+
+
+def test_quarantine_job_is_the_complement_of_decode(spark, sf001):
+    bad = warehouse.candle_quarantine(spark, sf001)
+    good = warehouse.candle_decode(spark, sf001)
+    total = read_table(spark, sf001, "kline_update").count()
+    assert bad.count() + good.count() == total
+    assert bad.where(F.col("reason").isNull() | (F.length("reason") == 0)).count() == 0
