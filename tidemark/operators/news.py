@@ -1,7 +1,7 @@
 """News: extraction, dedup, tagging, lexicon scores, coin mapping and sentiment layers.
 
 Tokens are letter runs of title and body.  Tags and the polarity lexicon are
-fixed reference tables, collected once with a size bound and applied with
+fixed lookup tables, collected once with a size bound and applied with
 array functions inside each article's row (no token explode, no shuffle).
 Coin aliases grow with the symbol table, so mentions use an n-gram explode
 and an equi-join whose strategy Spark picks from the alias table's size.
@@ -16,13 +16,13 @@ from tidemark.config import DEFAULT
 from tidemark.functions.columns import add_seconds, clamp, floor_time, spread
 from tidemark.functions.text import element_text, letter_tokens, url_host
 
-MAX_REFERENCE_ROWS = 100_000
+MAX_LOOKUP_ROWS = 100_000
 
 
-def collect_small(df: DataFrame, max_rows: int = MAX_REFERENCE_ROWS) -> list:
+def collect_small(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> list:
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"reference table exceeds {max_rows} rows")
+        raise ValueError(f"lookup table exceeds {max_rows} rows")
     return rows
 
 

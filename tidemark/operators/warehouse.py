@@ -154,7 +154,7 @@ def full_history(stored: DataFrame, streamed: DataFrame, key_cols=CANDLE_KEY) ->
 def constraint_audit(kline: DataFrame, symbols: DataFrame, intervals: DataFrame, values: DataFrame,
                      rules: DataFrame, signals: DataFrame, results: DataFrame, articles: DataFrame,
                      tags: DataFrame) -> DataFrame:
-    """Violation counts of the stored tables' key, reference, enum and shape rules.
+    """Violation counts of the stored tables' key, foreign-key, enum and shape rules.
 
     Each table is scanned once with conditional counts; foreign keys are
     checked with broadcast left joins against the (small) parents.

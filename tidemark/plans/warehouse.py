@@ -146,7 +146,7 @@ def kline_archive(spark: SparkSession, root: str, cutoff=None, folder: str | Non
 
 
 def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts of key, reference, enumeration and candle-shape rules."""
+    """Violation counts of key, foreign-key, enumeration and candle-shape rules."""
     inp = Inputs(spark, root)
     return wh.constraint_audit(inp.kline_bar, inp.market_symbol, inp.bar_interval, inp.metric_value,
                                inp.metric_rule, inp.trade_signal, inp.trade_result, inp.news_article, inp.news_tag)
