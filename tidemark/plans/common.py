@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators.indicators import indicator_frame
 from tidemark.operators.metrics import load_rules
 from tidemark.operators.performance import settled_trades
-from tidemark.session import run_folder
+from tidemark.session import checkpoint_dir, run_folder
 from tidemark.sources.tables import read_table
 
 
 def ensure_utc(spark: SparkSession) -> None:
     """The engine's timestamps are UTC instants; pin the session zone to match."""
-    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+    if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC"):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
@@ -24,6 +24,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, root: str):
         ensure_utc(spark)
+        checkpoint_dir(spark)
         self.spark, self.root = spark, root
 
     def table(self, name: str) -> DataFrame:
