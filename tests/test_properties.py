@@ -209,3 +209,32 @@ def test_quarantine_job_is_the_complement_of_decode(spark, sf001):
     total = read_table(spark, sf001, "kline_update").count()
     assert bad.count() + good.count() == total
     assert bad.where(F.col("reason").isNull() | (F.length("reason") == 0)).count() == 0
+
+
+def run_in_two_parts(spark, sf001, tmp_path, start_query):
+    """Land the messages in four files, stream the first two, restart from the checkpoint, stream the rest."""
+    staging = tmp_path / "landing"
+    names = split_messages(spark, sf001, staging, 4)
+    live = staging / "live"
+    live.mkdir()
+    for step in (names[:2], names[2:]):
+        for n in step:
+            (staging / "staging" / n).rename(live / n)
+        jobs.run_to_end(start_query(jobs.landed_stream(spark, str(live), "*.parquet", jobs.MESSAGES, 1)))
+
+
+def test_stream_dedup_restart_equals_single_pass(spark, sf001, tmp_path):
+    out = tmp_path / "dedup"
+    run_in_two_parts(spark, sf001, tmp_path, lambda s: jobs.dedup_messages(s, str(out / "t"), str(out / "ck")))
+    got = spark.read.parquet(str(out / "t")).select("msg_id", "received_at", "payload")
+    assert_same(got, jobs.stream_dedup(spark, sf001).toPandas())
+    assert got.count() == got.select("payload").distinct().count()
+
+
+def test_stream_live_candles_restart_equals_single_pass(spark, sf001, tmp_path):
+    inp = warehouse.Inputs(spark, sf001)
+    out = tmp_path / "live"
+    run_in_two_parts(spark, sf001, tmp_path, lambda s: jobs.live_candles(
+        s, inp.market_symbol, inp.bar_interval, str(out / "t"), str(out / "ck")))
+    got = jobs.live_candle_view(spark, str(out / "t"))
+    assert_same(got, jobs.stream_live_candles(spark, sf001).toPandas())
