@@ -116,3 +116,27 @@ def symbol_candidates(messages: DataFrame) -> DataFrame:
     return (messages.select(F.when(_field_type(v, "symbol") == "STRING",
                                    F.try_variant_get(v, "$.symbol", "string")).alias("symbol_name"))
             .where(F.col("symbol_name").rlike(r"^[A-Z0-9]{2,20}$")).distinct())
+
+
+def kafka_messages(spark, options: dict, stream: bool = True, starting=None, ending=None):
+    """Candle messages from a Kafka topic, shaped like the landed message table.
+
+    ``options`` carries the connection settings (``kafka.bootstrap.servers``,
+    ``subscribe`` ...).  As a stream it feeds the ingest jobs directly; as a
+    batch with ``starting`` / ``ending`` offsets (JSON text) it replays a
+    bounded range.  msg_id packs the partition into the high bits above a
+    40-bit offset, so ids stay unique and ordered within a partition.  This
+    needs the Kafka connector on the classpath.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("kafka").options(**options)
+    if starting is not None:
+        reader = reader.option("startingOffsets", starting)
+    if ending is not None and not stream:
+        reader = reader.option("endingOffsets", ending)
+    raw = reader.load()
+    return raw.select(
+        (F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")).alias("msg_id"),
+        F.col("partition").cast("int").alias("topic_partition"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("payload"))
