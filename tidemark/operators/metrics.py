@@ -159,11 +159,11 @@ def evaluate_rules(wide: DataFrame, rules: list[Rule], families=None, with_squee
     extra = [(F.col("bb_width") < F.lit(squeeze_width)).alias("squeeze")] if with_squeeze else []
     out_cols = ["symbol_id", "interval_id", "calculating_at", "r.metric_id", "r.metric_value"]
     out_cols += ["squeeze"] if with_squeeze else []
-    arr = F.array(*cells) if cells else F.array().cast(
+    arr = F.filter(F.array(*cells), lambda c: c["applies"]) if cells else F.array().cast(
         "array<struct<metric_id:bigint,metric_value:decimal(8,4),applies:boolean>>")
     return (frame.select("symbol_id", "interval_id", F.col("close_time").alias("calculating_at"), *extra,
                          F.explode(arr).alias("r"))
-            .where("r.applies").select(*out_cols))
+            .select(*out_cols))
 
 
 def metric_features(values: DataFrame, rules: DataFrame, signals: DataFrame) -> DataFrame:
