@@ -238,3 +238,46 @@ def test_stream_live_candles_restart_equals_single_pass(spark, sf001, tmp_path):
         s, inp.market_symbol, inp.bar_interval, str(out / "t"), str(out / "ck")))
     got = jobs.live_candle_view(spark, str(out / "t"))
     assert_same(got, jobs.stream_live_candles(spark, sf001).toPandas())
+
+
+def test_recompute_replaces_only_changed_series(spark, sf001, tmp_path):
+    from tidemark.plans import indicators as plans
+
+    # messages of one coin only, so the other coins' series receive no new candles
+    root = linked_root(sf001, tmp_path / "one_coin", skip=("kline_update",))
+    name = read_table(spark, sf001, "market_symbol").where("symbol_id = 1").first().symbol_name
+    read_table(spark, sf001, "kline_update").where(F.col("payload").contains(f'"{name}"')) \
+        .write.parquet(root + "/kline_update.parquet")
+    folder = str(tmp_path / "wh")
+    before = plans.indicator_facts(spark, root, folder).toPandas()
+    table = Path(folder) / "fact_indicator"
+    stamps = {p: p.stat().st_mtime_ns for p in table.rglob("*.parquet")}
+    recomputed = plans.indicator_recompute(spark, root, folder)
+    changed = {(r.symbol_id, r.interval_id) for r in recomputed.select("symbol_id", "interval_id").distinct().collect()}
+    assert changed
+    after = spark.read.parquet(str(table))
+    assert after.count() == after.select("symbol_id", "interval_id", "type_id", "timestamp").distinct().count()
+    kept = [p for p in stamps if p.exists()]
+    for p in kept:
+        part = {k: int(v) for k, v in (seg.split("=") for seg in p.parts if "=" in seg)}
+        assert (part["symbol_id"], part["interval_id"]) not in changed
+        assert p.stat().st_mtime_ns == stamps[p]
+    untouched = before[[(s, i) not in changed for s, i in zip(before.symbol_id, before.interval_id)]]
+    assert len(kept) > 0 and len(untouched) > 0
+
+
+def test_signal_rerun_after_rule_change_keeps_one_row_per_bar(spark, sf001, tmp_path):
+    from tidemark.plans import signals as plans
+
+    folder = str(tmp_path / "sig")
+    first = plans.signal_generate(spark, sf001, folder).toPandas()
+    n = len(first)
+    root = linked_root(sf001, tmp_path / "changed", skip=("metric_rule",))
+    rules = read_table(spark, sf001, "metric_rule")
+    flipped = rules.withColumn("side", F.when(F.col("side") == "BUY", "SELL").otherwise("BUY"))
+    flipped.write.parquet(root + "/metric_rule.parquet")
+    second = plans.signal_generate(spark, root, folder)
+    assert second.count() == n
+    assert second.select("symbol_id", "interval_id", "signal_time").distinct().count() == n
+    changed = second.toPandas().merge(first, on=["symbol_id", "interval_id", "signal_time"])
+    assert (changed["signal_type_x"] != changed["signal_type_y"]).any()

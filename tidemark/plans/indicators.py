@@ -63,16 +63,21 @@ def write_facts(facts: DataFrame, path: str) -> None:
     facts.write.mode("overwrite").partitionBy("interval_id", "symbol_id").parquet(path)
 
 
-def indicator_facts(spark: SparkSession, root: str) -> DataFrame:
-    """All 20 indicator types of every stored candle, written as the indicator table."""
+def indicator_facts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All 20 indicator types of every stored candle, written as the indicator table.
+
+    Each series is its own partition and the write replaces whole
+    partitions, so a rerun replaces rows instead of duplicating them.
+    """
     inp = Inputs(spark, root)
     facts = ind.indicator_facts(inp.wide)
-    path = inp.folder("indicator_facts") + "/fact_indicator"
+    path = (folder or inp.folder("indicator_facts")) + "/fact_indicator"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     write_facts(facts, path)
     return read_back(spark, path, facts, FACT_COLUMNS)
 
 
-def indicator_recompute(spark: SparkSession, root: str) -> DataFrame:
+def indicator_recompute(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Indicators of the series whose candles changed, over their whole history.
 
     Only the changed series reach the kernel (a semi-join before the
@@ -82,10 +87,11 @@ def indicator_recompute(spark: SparkSession, root: str) -> DataFrame:
     changed = closed_stream_candles(inp).select(*SERIES).distinct()
     history = full_history_frame(inp).join(changed, list(SERIES), "left_semi")
     facts = ind.indicator_facts(ind.indicator_frame(history))
-    path = inp.folder("indicator_recompute") + "/fact_indicator"
+    path = (folder or inp.folder("indicator_recompute")) + "/fact_indicator"
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     write_facts(facts, path)
-    return read_back(spark, path, facts, FACT_COLUMNS)
+    written = spark.read.schema(facts.schema).parquet(path).join(changed, list(SERIES), "left_semi")
+    return written.select(*FACT_COLUMNS)
 
 
 def ema_overlap_chunks(spark: SparkSession, root: str) -> DataFrame:

@@ -57,13 +57,18 @@ SIGNAL_COLUMNS = ["symbol_id", "interval_id", "signal_time", "signal_type", "gua
                   "entry_price", "take_profit_price", "stop_loss_price", "market_score", "market_bias", "status"]
 
 
-def signal_generate(spark: SparkSession, root: str) -> DataFrame:
-    """One signal per scored bar, written to the signal table (series partitions overwritten)."""
+def signal_generate(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One signal per scored bar, written to the signal table.
+
+    The table is partitioned by interval and each run replaces the interval
+    partitions it produces (dynamic overwrite), so a rerun after a rule
+    change leaves exactly one signal per bar, whatever its new type.
+    """
     inp = Inputs(spark, root)
     out = sg.signal_generate(scores(inp), inp.wide_for(inp.metric_value))
-    path = inp.folder("signal_generate") + "/fact_prediction"
+    path = (folder or inp.folder("signal_generate")) + "/fact_prediction"
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.write.mode("overwrite").partitionBy("interval_id", "signal_type").parquet(path)
+    out.write.mode("overwrite").partitionBy("interval_id").parquet(path)
     return read_back(spark, path, out, SIGNAL_COLUMNS)
 
 
