@@ -281,3 +281,35 @@ def test_signal_rerun_after_rule_change_keeps_one_row_per_bar(spark, sf001, tmp_
     assert second.select("symbol_id", "interval_id", "signal_time").distinct().count() == n
     changed = second.toPandas().merge(first, on=["symbol_id", "interval_id", "signal_time"])
     assert (changed["signal_type_x"] != changed["signal_type_y"]).any()
+
+
+def test_settle_rerun_creates_nothing(spark, sf001, tmp_path):
+    from tidemark.plans import backtest
+
+    folder = str(tmp_path / "settle")
+    first = backtest.prediction_settle(spark, sf001, folder).toPandas()
+    assert first["new_result"].sum() > 0
+    second = backtest.prediction_settle(spark, sf001, folder).toPandas()
+    assert second["new_result"].sum() == 0
+    merged = first.merge(second, on="signal_id")
+    assert len(merged) == len(first) and (merged["derived_status_x"] == merged["derived_status_y"]).all()
+    results = spark.read.parquet(folder + "/trade_result_new")
+    assert results.count() == first["new_result"].sum() == results.select("signal_id").distinct().count()
+
+
+def test_news_ingest_rerun_with_recrawls_adds_nothing(spark, sf001, tmp_path):
+    from tidemark.plans import news
+
+    folder = str(tmp_path / "news")
+    first = news.news_ingest(spark, sf001, folder).toPandas()
+    layers = ("news_fact", "news_coin_fact", "news_sentiment_weighted_fact")
+    counts = {t: spark.read.parquet(f"{folder}/{t}").count() for t in layers}
+    # made-up re-crawls: the same URLs crawled again later under new ids
+    root = linked_root(sf001, tmp_path / "recrawl", skip=("news_article",))
+    art = read_table(spark, sf001, "news_article")
+    again = art.limit(25).withColumn("article_id", F.col("article_id") + 10_000_000) \
+        .withColumn("crawled_at", F.col("crawled_at") + F.expr("INTERVAL 3 DAYS"))
+    art.unionByName(again).write.parquet(root + "/news_article.parquet")
+    second = news.news_ingest(spark, root, folder)
+    assert {t: spark.read.parquet(f"{folder}/{t}").count() for t in layers} == counts
+    assert_same(second, first)
