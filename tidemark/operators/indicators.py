@@ -42,6 +42,27 @@ class Smoother:
         self.value = self.value + self.a * (x - self.value)
         return self.value
 
+    def run(self, xs) -> list:
+        """push() over a whole sequence in one tight loop; returns the outputs."""
+        n, a, count, total, e = self.n, self.a, self.count, self.total, self.value
+        out = [NAN] * len(xs)
+        for i, x in enumerate(xs):
+            if x != x:
+                if e is not None:
+                    out[i] = e
+                continue
+            if e is None:
+                count += 1
+                total += x
+                if count == n:
+                    e = total / n
+                    out[i] = e
+            else:
+                e = e + a * (x - e)
+                out[i] = e
+        self.count, self.total, self.value = count, total, e
+        return out
+
     def state(self) -> list:
         return [self.count, self.total, self.value]
 
@@ -79,53 +100,56 @@ class RecursiveState:
         return {"smoothers": {k: v.state() for k, v in self.smoothers.items()}, "prev": self.prev}
 
     def advance(self, high, low, close) -> dict:
-        """Recursive indicator values for bars that follow the saved state, in order."""
+        """Recursive indicator values for bars that follow the saved state, in order.
+
+        Bar-to-bar inputs (gains, true range, directional moves) are array
+        expressions; each smoother then runs once over its input sequence.
+        """
         cfg, sm = self.cfg, self.smoothers
-        n = len(close)
-        names = [f"ema{p}" for p in cfg.ema_periods] + [c for c in RECURSIVE_COLUMNS if not c.startswith("ema")]
-        out = {k: [NAN] * n for k in names}
-        periods = sorted({*cfg.ema_periods, cfg.macd_fast, cfg.macd_slow})
-        emas = [(p, sm[f"ema{p}"]) for p in periods]
-        shown = set(cfg.ema_periods)
-        for i in range(n):
-            h, lo, c = high[i], low[i], close[i]
-            ema = {p: s.push(c) for p, s in emas}
-            for p in shown:
-                out[f"ema{p}"][i] = ema[p]
-            e_fast, e_slow = ema[cfg.macd_fast], ema[cfg.macd_slow]
-            if self.prev is None:
-                gain = loss = tr = pdm = mdm = NAN
-            else:
-                ph, pl, pc = self.prev
-                d = c - pc
-                gain = d if d > 0 else 0.0
-                loss = -d if d < 0 else 0.0
-                tr = max(h - lo, abs(h - pc), abs(lo - pc))
-                up, down = h - ph, pl - lo
-                pdm = up if (up > down and up > 0) else 0.0
-                mdm = down if (down > up and down > 0) else 0.0
-            g, l_ = sm["gain"].push(gain), sm["loss"].push(loss)
-            if g == g and l_ == l_:
-                out["rsi14"][i] = 50.0 if (g == 0 and l_ == 0) else 100.0 * g / (g + l_)
-            atr = sm["tr"].push(tr)
-            out["atr14"][i] = atr
-            sp, sn = sm["pdm"].push(pdm), sm["mdm"].push(mdm)
-            dx = NAN
-            if atr == atr and sp == sp and sn == sn:
-                if atr == 0:
-                    dx = 0.0
-                else:
-                    p_di, m_di = 100.0 * sp / atr, 100.0 * sn / atr
-                    out["plus_di14"][i], out["minus_di14"][i] = p_di, m_di
-                    total = p_di + m_di
-                    dx = 0.0 if total == 0 else 100.0 * abs(p_di - m_di) / total
-            out["adx14"][i] = sm["dx"].push(dx)
-            macd = e_fast - e_slow
-            out["macd"][i] = macd
-            sig = sm["signal"].push(macd)
-            out["macd_signal"][i] = sig
-            out["macd_hist"][i] = macd - sig
-            self.prev = [h, lo, c]
+        h, lo, c = (np.asarray(v, dtype="float64") for v in (high, low, close))
+        n = len(c)
+        out = {}
+        if n == 0:
+            return {k: [] for k in [f"ema{p}" for p in cfg.ema_periods] + list(RECURSIVE_COLUMNS[5:])}
+        ph, pl, pc = (np.empty(n) for _ in range(3))
+        ph[1:], pl[1:], pc[1:] = h[:-1], lo[:-1], c[:-1]
+        ph[0], pl[0], pc[0] = self.prev if self.prev is not None else (NAN, NAN, NAN)
+        with np.errstate(invalid="ignore"):
+            d = c - pc
+            gain = np.where(d > 0, d, 0.0)
+            loss = np.where(d < 0, -d, 0.0)
+            tr = np.maximum(np.maximum(h - lo, np.abs(h - pc)), np.abs(lo - pc))
+            up, down = h - ph, pl - lo
+            pdm = np.where((up > down) & (up > 0), up, 0.0)
+            mdm = np.where((down > up) & (down > 0), down, 0.0)
+        first = np.isnan(pc)
+        for arr in (gain, loss, tr, pdm, mdm):
+            arr[first] = NAN
+        ema = {p: np.asarray(sm[f"ema{p}"].run(c.tolist())) for p in sorted({*cfg.ema_periods, cfg.macd_fast,
+                                                                              cfg.macd_slow})}
+        for p in cfg.ema_periods:
+            out[f"ema{p}"] = ema[p]
+        g = np.asarray(sm["gain"].run(gain.tolist()))
+        ls = np.asarray(sm["loss"].run(loss.tolist()))
+        atr = np.asarray(sm["tr"].run(tr.tolist()))
+        sp = np.asarray(sm["pdm"].run(pdm.tolist()))
+        sn = np.asarray(sm["mdm"].run(mdm.tolist()))
+        with np.errstate(invalid="ignore", divide="ignore"):
+            both_zero = (g == 0) & (ls == 0)
+            out["rsi14"] = np.where(both_zero, 50.0, 100.0 * g / (g + ls))
+            known = ~(np.isnan(atr) | np.isnan(sp) | np.isnan(sn))
+            live = known & (atr != 0)
+            p_di = np.where(live, 100.0 * sp / atr, NAN)
+            m_di = np.where(live, 100.0 * sn / atr, NAN)
+            total = p_di + m_di
+            dx = np.where(live, np.where(total == 0, 0.0, 100.0 * np.abs(p_di - m_di) / total), NAN)
+            dx = np.where(known & (atr == 0), 0.0, dx)
+        out["atr14"], out["plus_di14"], out["minus_di14"] = atr, p_di, m_di
+        out["adx14"] = np.asarray(sm["dx"].run(dx.tolist()))
+        macd = ema[cfg.macd_fast] - ema[cfg.macd_slow]
+        sig = np.asarray(sm["signal"].run(macd.tolist()))
+        out["macd"], out["macd_signal"], out["macd_hist"] = macd, sig, macd - sig
+        self.prev = [float(h[-1]), float(lo[-1]), float(c[-1])]
         return out
 
 
