@@ -286,8 +286,7 @@ def ema_overlap_chunks(bars: DataFrame, period: int = 200, chunk_bars: int = 280
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx").reset_index(drop=True)
-        s = Smoother(period, alpha)
-        vals = [s.push(x) for x in pdf["close"].tolist()]
+        vals = Smoother(period, alpha).run(pdf["close"].tolist())
         pdf["ema"] = np.asarray(vals, dtype="float64")
         return pdf[["symbol_id", "interval_id", "close_time", "chunk", "idx", "is_warmup", "ema"]]
 
