@@ -57,13 +57,13 @@ def _byte_ids(model: Model) -> dict[int, int]:
 
 
 def _viterbi(edges: Column, n: Column) -> Column:
-    """Ids of the path over all ``n`` characters with the highest sum of scores."""
-    first = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
+    """Ids of the path over all ``n`` characters with the highest sum of scores; of equal ones that with the later last cut."""
+    first = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.array().cast("array<int>").alias("ids")))
 
     def to(best, j):
         ends = F.filter(edges, lambda e: e["end"] == j)
         return F.concat(best, F.array(F.array_max(F.transform(ends, lambda e: F.struct(
-            (F.element_at(best, e["start"] + 1)["score"] + e["score"]).alias("score"), F.concat(F.element_at(best, e["start"] + 1)["ids"], e["ids"]).alias("ids"))))))
+            (F.element_at(best, e["start"] + 1)["score"] + e["score"]).alias("score"), e["start"].alias("start"), F.concat(F.element_at(best, e["start"] + 1)["ids"], e["ids"]).alias("ids"))))))
     return F.aggregate(F.sequence(F.lit(1), n), first, to, lambda best: F.element_at(best, -1)["ids"])
 
 
