@@ -35,7 +35,7 @@ from tidemark.llm.components import components
 from tidemark.llm.tables import sized, stored, without_rows
 
 #: N-grams of a family that one task may hold; larger families are joined block by block.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
 _CHECK_EVERY = 8
 
 
@@ -193,7 +193,9 @@ def _join_families(threshold: Fraction):
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(n, pa.int64())], ["set_key", "least", "n_links"])
 
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("group", "set_key", "copies", "tokens", "block", "apart"))):
+            columns = [batch[c] for c in ("group", "set_key", "copies", "tokens", "block", "apart")]
+            for k in range(batch.num_rows):  # one row at a time: a batch may hold many families
+                row = tuple(c[k].as_py() for c in columns)
                 if row[0] != now:
                     yield from flush()
                     now, rows = row[0], []
