@@ -142,8 +142,7 @@ def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | N
     order = np.lexsort((where, path_of))
     holders = np.split(where[order], np.flatnonzero(np.diff(path_of[order])) + 1)
     in_set = np.lexsort((path_of, where))
-    edges = np.searchsorted(where[in_set], np.arange(n_sets + 1))
-    paths = [path_of[in_set][a:b] for a, b in zip(edges, edges[1:])]
+    paths = np.split(path_of[in_set], np.cumsum(np.bincount(where, minlength=n_sets))[:-1])
     p, q = threshold.numerator, threshold.numerator + threshold.denominator
     overlap = np.zeros(n_sets, np.int64)
     above: np.ndarray = np.zeros(0, np.int64)  # the path whose n-grams are counted in overlap
