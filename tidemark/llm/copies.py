@@ -23,7 +23,10 @@ from tidemark.llm.tables import sized, stored
 
 _SPACE = b" \t\n\x0b\x0c\r"
 _PRINT = "doc_id long, n_points long, digest binary, file string, at long"
-_STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition reserves disk for logs that stay small
+}
 
 
 def sha256(body: bytes) -> bytes:
