@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import sized
-from tidemark.llm.units import UnitTable, encoded
+from tidemark.llm.units import Ids, UnitTable, encoded, flattened
 
 BLOCK = 256
 CHUNK_IDS = 1 << 20
@@ -33,17 +33,30 @@ COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 
 
+_SMALL = np.searchsorted(1 << WIDTHS[1:], np.arange(1 << 17), "right").astype(np.uint8) + np.uint8(1)
+
+
+def _narrowest(ids: np.ndarray) -> np.ndarray:
+    """The selector of the smallest width that holds each id; one past the last for an id that needs the escape."""
+    if len(ids) and ids.max() < len(_SMALL):
+        return _SMALL[ids]
+    return np.searchsorted(np.uint64(1) << WIDTHS[1:].astype(np.uint64), ids, "right").astype(np.uint8) + np.uint8(1)
+
+
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of some ids, and the word at which each block of ``BLOCK`` ids starts."""
-    ids = ids.astype(np.uint64)
     n = len(ids)
+    ids = ids.astype(np.uint64)
     block_end = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)
-    chosen = np.zeros(n, np.int8)
-    for k in range(len(COUNTS) - 1, 0, -1):  # ever more ids a word, as long as some fit
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(WIDTHS[k]) != 0)])
-        last = np.arange(n) + COUNTS[k]
-        fits = (last <= block_end) & (wide[np.minimum(last, n)] == wide[:-1])
-        chosen[fits] = k
+    narrow = _narrowest(ids)
+    chosen = np.where(narrow < len(COUNTS), len(COUNTS) - 1, 0).astype(np.int8)
+    widest, size, at = narrow.copy(), 1, np.flatnonzero(chosen)
+    for k in range(len(COUNTS) - 2, 0, -1):  # ever more ids a word, as long as some fit
+        while size < COUNTS[k]:
+            np.maximum(widest[:n - size], narrow[size:], out=widest[:n - size])
+            size += 1
+        at = at[(at + size <= block_end[at]) & (widest[at] <= k)]
+        chosen[at] = k
     step = np.maximum(COUNTS[chosen], 1)
     at, starts = np.arange(0, n, BLOCK), np.zeros(n, dtype=bool)
     while len(at):
@@ -90,6 +103,36 @@ def unpack_range(words: np.ndarray, offsets: np.ndarray, start: int, end: int) -
     return unpack(part)[start - a * BLOCK:end - a * BLOCK]
 
 
+def _encoder(tokenizer):
+    """Encode units through few long texts.
+
+    Units that start with a space and end with a plain character may follow each
+    other in one text: its ids are theirs, and the bytes that the ids stand for
+    tell where each unit ends.
+    """
+    spelled = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        spelled[i] = len(token)  # byte-level vocabularies have one character for each byte
+
+    def encode(units: list[str]) -> Ids:
+        plain = np.array([u[0] == " " and "!" <= u[-1] <= "~" for u in units])
+        joined, rest = np.flatnonzero(plain), np.flatnonzero(~plain)
+        alone = [x.ids for x in tokenizer.encode_batch_fast([units[i] for i in rest], add_special_tokens=False)]
+        flat, starts, sizes = flattened(alone)
+        parts, start, size = [flat], np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        start[rest], size[rest], before = starts, sizes, len(flat)
+        for a in range(0, len(joined), 5000):
+            own = joined[a:a + 5000]
+            ids = np.array(tokenizer.encode_batch_fast(["".join([units[i] for i in own])], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.searchsorted(np.cumsum(spelled[ids]), np.cumsum([len(units[i].encode()) for i in own])) + 1
+            size[own] = np.diff(ends, prepend=0)
+            start[own] = before + ends - size[own]
+            parts.append(ids)
+            before += len(ids)
+        return np.concatenate(parts), start, size
+    return encode
+
+
 def _library(shared, cache: dict = {}) -> UnitTable:
     """The worker's unit table over a tokenizer of the tokenizers library."""
     key = hash(shared.value)
@@ -97,9 +140,8 @@ def _library(shared, cache: dict = {}) -> UnitTable:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(shared.value)
         cache.clear()
-        cache[key] = UnitTable(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        cache[key] = UnitTable(_encoder(Tokenizer.from_str(shared.value)))
     return cache[key]
 
 

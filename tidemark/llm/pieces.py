@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays as ar
-from tidemark.llm.units import UnitTable, gather
+from tidemark.llm.units import UnitTable, flattened, gather
 
 SPACE = "▁"
 #: Words in the shared table (about 50 bytes each) and the longest that the lattice takes.
@@ -196,8 +196,8 @@ def _table_of(shared, cache: dict = {}) -> tuple[UnitTable, np.ndarray, np.ndarr
     if key not in cache:
         model, hashes, ids = shared.value
         rule = Segmenter(model)
-        table = UnitTable(lambda texts: [rule.ids(t) for t in texts], cut=before_space_runs)
-        table.add(hashes, ids)
+        table = UnitTable(lambda texts: flattened([rule.ids(t) for t in texts]), cut=before_space_runs)
+        table.add(hashes, *flattened(ids))
         spelled = [bytes([int(p[3:5], 16)]) if k == "byte" else p.replace(SPACE, " ").encode() if k == "text" else b"" for p, k in zip(model.pieces, model.kinds)]
         size = np.array([len(b) for b in spelled])
         cache.clear()

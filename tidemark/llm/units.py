@@ -38,21 +38,30 @@ def gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return flat[np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+#: Ids of some units in one array, and where each unit's start and how many they are.
+Ids = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def flattened(ids: list) -> Ids:
+    """Ids of some units, given as one sequence for each."""
+    size = np.array([len(x) for x in ids], np.int64)
+    return np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32), np.cumsum(size) - size, size
+
+
 class UnitTable:
     """Ids of units by the hash of their bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = MOST_UNITS, cut=before_spaces):
+    def __init__(self, encode: Callable[[list[str]], Ids], most: int = MOST_UNITS, cut=before_spaces):
         self.encode, self.most, self.cut = encode, most, cut
         self._clear()
 
     def _clear(self) -> None:
         self.hashes, self.start, self.size, self.flat = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def add(self, hashes: np.ndarray, ids: list) -> None:
-        size = np.array([len(x) for x in ids], np.int64)
-        start = len(self.flat) + np.cumsum(size) - size
-        self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), np.int32, int(size.sum()))])
-        at = np.searchsorted(self.hashes, hashes)
+    def add(self, hashes: np.ndarray, flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+        """New units by ascending hash, with where each one's ids start in ``flat``."""
+        at, start = np.searchsorted(self.hashes, hashes), start + len(self.flat)
+        self.flat = np.concatenate([self.flat, flat.astype(np.int32)])
         self.hashes, self.start, self.size = np.insert(self.hashes, at, hashes), np.insert(self.start, at, start), np.insert(self.size, at, size)
 
     def ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +77,7 @@ class UnitTable:
         new = ~np.isin(unique, self.hashes, assume_unique=True)
         if new.any():
             raw = data.tobytes()
-            self.add(unique[new], self.encode([raw[start[i]:end[i]].decode() for i in first[new]]))
+            self.add(unique[new], *self.encode([raw[start[i]:end[i]].decode() for i in first[new]]))
         at = np.searchsorted(self.hashes, unique)[which]
         sizes = self.size[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
@@ -78,6 +87,6 @@ class UnitTable:
 
 def encoded(batches, table: UnitTable) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Batches of documents with the ids of each text."""
-    for batch in ar.slices(batches):
+    for batch in ar.slices(batches, most=4 << 20):  # larger slices repeat more units
         flat, sizes = table.ids(batch["text"])
         yield batch, np.split(flat, np.cumsum(sizes)[:-1])
