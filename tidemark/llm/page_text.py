@@ -90,7 +90,10 @@ def _shares(batches) -> Iterator[pa.RecordBatch]:
 
 
 def learn(pages: DataFrame, sample: int = SAMPLE) -> Costs:
-    """Costs from at most ``sample`` pages that mark their content; without any, every tag costs one word."""
+    """Costs from at most ``sample`` pages that mark their content.
+
+    An element of a kind not seen there costs one word if it has a class, id or role, else nothing.
+    """
     marked = pages.where(F.lower("html").rlike(r"<(article|main)\b")).select("html").limit(sample)
     found = marked.mapInArrow(_shares, "kind string, inside long, total long").groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("total").alias("total")).collect()
     cost = {r.kind: 20.0 * (1 - r.inside / r.total) for r in found}
@@ -109,12 +112,12 @@ def main_text(page: str | None, costs: Costs) -> str:
         if tag and tag not in _INLINE:
             own = " ".join(entities.unescape(text).split())
             if own:
-                blocks.append((sum(costs.cost.get(kind, 1.0) for name, kind, _ in around_block if name not in ("html", "body")), own))
+                blocks.append((sum(costs.cost.get(kind, float(" " in kind)) for name, kind, _ in around_block if name not in ("html", "body")), own))
             text = ""
         elif tag == "br":
             text += " "
     if own := " ".join(entities.unescape(text).split()):
-        blocks.append((1.0, own))
+        blocks.append((0.0, own))
     best, total, start, run = 0.0, 0.0, 0, (0, 0)
     for i, (cost, own) in enumerate(blocks):
         if total <= 0:
