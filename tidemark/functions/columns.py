@@ -49,18 +49,3 @@ def clamp(c, low: float, high: float) -> Column:
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
-
-
-def spread(df):
-    """Round-robin a frame that arrives in fewer partitions than the session has cores.
-
-    A large file stored as one row group scans as a single task; heavy
-    per-row work (JSON parsing, tokenising) would then run on one core.  At
-    cluster scale scans already have many splits and this is a no-op.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -50,7 +50,8 @@ def side_scores(values: DataFrame, rules_df: DataFrame, rules: list[Rule], by_ca
 
 def edge_confidence(scores: DataFrame) -> DataFrame:
     b, s, m = (F.col(c).cast("double") for c in ("buy_score", "sell_score", "max_score"))
-    return scores.withColumn("edge", F.abs(b - s)).withColumn(
+    exact = F.abs(F.col("buy_score").cast(SCORE) - F.col("sell_score").cast(SCORE))  # 2.05 - 1.05 is 1, not just below
+    return scores.withColumn("edge", exact.cast("double")).withColumn(
         "confidence", F.when(m != 0, F.greatest(b, s) / m))
 
 

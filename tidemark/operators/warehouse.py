@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked of whatever store holds it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    return found.exists(hadoop) and found.getFileStatus(hadoop).isDirectory()
+
+
 def latest_per_key(batch: DataFrame, key_cols, order_cols) -> DataFrame:
     """First row per key under ``order_cols`` (the in-batch dedup step)."""
     w = Window.partitionBy(*key_cols).orderBy(*order_cols)

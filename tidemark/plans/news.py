@@ -52,7 +52,7 @@ def news_tagging(spark: SparkSession, root: str) -> DataFrame:
 
 def news_lexicon_sentiment(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return nw.lexicon_sentiment(inp.news_article, inp.sentiment_lexicon)
+    return nw.lexicon_sentiment(articles(inp), inp.sentiment_lexicon)
 
 
 def news_coin_map(spark: SparkSession, root: str) -> DataFrame:

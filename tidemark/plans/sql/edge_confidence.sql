@@ -17,7 +17,7 @@ mx AS (
     GROUP BY s.symbol_id, s.interval_id),
 scores AS (
     SELECT sc.*, mx.max_score,
-           abs(sc.buy_score::DOUBLE - sc.sell_score::DOUBLE) AS edge,
+           abs(sc.buy_score::DECIMAL(18,4) - sc.sell_score::DECIMAL(18,4))::DOUBLE AS edge,
            CASE WHEN mx.max_score = 0 THEN NULL ELSE greatest(sc.buy_score, sc.sell_score)::DOUBLE / mx.max_score::DOUBLE END AS confidence
     FROM sc JOIN mx ON mx.symbol_id = sc.symbol_id AND mx.interval_id = sc.interval_id)
 SELECT symbol_id, interval_id, calculating_at, edge, confidence FROM scores

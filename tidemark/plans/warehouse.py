@@ -132,7 +132,7 @@ def kline_archive(spark: SparkSession, root: str, cutoff=None, folder: str | Non
         bars.write.mode("overwrite").parquet(current_path)
     current = spark.read.schema(bars.schema).parquet(current_path)
     if cutoff is None:
-        edge = add_seconds(current.select(F.min("close_time")).scalar(), 30 * 86400)
+        edge = add_seconds(bars.select(F.min("close_time")).scalar(), 30 * 86400)
     else:
         edge = F.lit(cutoff).cast("timestamp")
     _, moving = wh.archive_split(current, edge)

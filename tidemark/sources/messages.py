@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import add_seconds, spread
+from tidemark.functions.columns import add_seconds
 
 MESSAGE_SCHEMA = "msg_id bigint, topic_partition int, received_at timestamp, payload string"
 PRICE = "decimal(20,10)"
 VOLUME = "decimal(38,18)"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 STRING_FIELDS = ("symbol", "interval", "open", "high", "low", "close", "volume")
 NUMBER_FIELDS = ("open", "high", "low", "close", "volume")
 
@@ -26,14 +26,25 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
+def _one_value(payload: Column) -> Column:
+    """The only JSON value of a text, null if there is none or anything follows it.
+
+    The parser stops after one value, so the text is parsed inside an array that
+    something known follows.
+    """
+    v = F.try_parse_json(F.concat(F.lit('{"p":['), payload, F.lit('],"end":1}')))
+    whole = (F.try_variant_get(v, "$.end", "int") == 1) & F.try_variant_get(v, "$.p[1]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(v, "$.p[0]", "variant"))
+
+
 def classify_messages(messages: DataFrame, symbols: DataFrame, intervals: DataFrame) -> DataFrame:
     """Every message with its decoded values and ``reason`` (null when valid).
 
     The interval dimension is fixed (six rows) and broadcast; the symbol
     dimension grows, so Spark picks the join from its measured size.
     """
-    v = F.try_parse_json(F.col("payload"))
-    parsed = spread(messages).select(
+    v = _one_value(F.col("payload"))
+    parsed = messages.select(
         "msg_id", "received_at", "payload",
         F.schema_of_variant(v).alias("_shape"),
         *[_field_type(v, f).alias(f"_t_{f}") for f in (*STRING_FIELDS, "open_time", "closed")],
@@ -112,10 +123,10 @@ def closed_candles(decoded: DataFrame) -> DataFrame:
 
 def symbol_candidates(messages: DataFrame) -> DataFrame:
     """Distinct well-formed symbol strings seen in message payloads."""
-    v = F.try_parse_json(F.col("payload"))
+    v = _one_value(F.col("payload"))
     return (messages.select(F.when(_field_type(v, "symbol") == "STRING",
                                    F.try_variant_get(v, "$.symbol", "string")).alias("symbol_name"))
-            .where(F.col("symbol_name").rlike(r"^[A-Z0-9]{2,20}$")).distinct())
+            .where(F.col("symbol_name").rlike(r"^[A-Z0-9]{2,20}\z")).distinct())
 
 
 def kafka_messages(spark, options: dict, stream: bool = True, starting=None, ending=None):

@@ -36,12 +36,15 @@ FACTS = T.StructType([
     T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.DoubleType())])
 
 
-def landed_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_trigger: int | None = None):
-    """A file stream over the Parquet files of ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def landed_stream(spark: SparkSession, folder: str, table: str, schema, files_per_trigger: int | None = None):
+    """A file stream over a Parquet table in ``folder``: a folder of part files, or one file."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    path = f"{folder.rstrip('/')}/{table}"
+    if wh.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", table).parquet(folder)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -162,11 +165,9 @@ def _advance_series(key, frames, state):
 
     saved = state.get[0] if state.exists else None
     s = SeriesState(saved)
-    outs = [s.advance(pdf) for pdf in frames]
-    outs = [o for o in outs if not o.empty]
+    out = s.advance(pd.concat(list(frames), ignore_index=True))  # a long series arrives in several frames, in any order
     state.update((s.dump(),))
-    if outs:
-        out = pd.concat(outs, ignore_index=True)
+    if not out.empty:
         out.insert(0, "interval_id", key[1])
         out.insert(0, "symbol_id", key[0])
         yield out
