@@ -29,6 +29,8 @@ from tidemark.llm.units import UnitTable, flattened, gather
 SPACE = "▁"
 #: Words in the shared table (about 50 bytes each) and the longest that the lattice takes.
 MOST_WORDS, MOST_CHARS = 200_000, 24
+#: Tasks that share the lattice: its words are few bytes and much work, so they are not left to be merged by size.
+LATTICE_TASKS = 64
 
 
 class Model(NamedTuple):
@@ -94,7 +96,7 @@ def encode_words(words: DataFrame, model: Model) -> DataFrame:
     bytes_of = F.transform(F.sequence(F.lit(1), F.octet_length("part")), lambda i: F.element_at(
         F.lit([_byte_ids(model).get(b, 0) for b in range(256)]), F.conv(F.hex(F.substring(F.col("part").cast("binary"), i, F.lit(1))), 16, 10).cast("int") + 1))
     n = F.length("word")
-    spans = (words.select("word").distinct().withColumn("text", F.translate("word", " ", SPACE))
+    spans = (words.select("word").repartition(LATTICE_TASKS, "word").distinct().withColumn("text", F.translate("word", " ", SPACE))
              .select("word", "text", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
              .select("word", "text", "start", F.explode(F.sequence(F.col("start") + 1, F.least(n, F.col("start") + longest))).alias("end"))
              .select("word", "start", "end", F.expr("substring(text, start + 1, end - start)").alias("part")))
