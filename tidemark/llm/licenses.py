@@ -43,6 +43,15 @@ SAMPLE = 3_000
 LEAST_SHARED, FALSE_RATE = 0.5, 0.001
 
 
+def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` with a column that is computed once for each row.
+
+    A plain column is copied into every later filter and column that uses it,
+    with the whole chain of models below it; the output of ``explode`` is not.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _words(text: Column) -> Column:
     """Lower-case words of ASCII letters and digits with inner dots, hyphens and slashes."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.\-/][a-z0-9]+)*"), F.lit(0))
@@ -55,7 +64,7 @@ def _pairs(words: Column) -> Column:
 def paragraphs(docs: DataFrame) -> DataFrame:
     """doc_id, position, start (in code points) and words of every line of text that has a word."""
     lines = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.select("doc_id", "position", _words(F.col("line")).alias("words")).where("size(words) > 1")
+    return _once(lines, _words(F.col("line")), "words").drop("line").where("size(words) > 1")
 
 
 def _training(spark: SparkSession, corpus: DataFrame, sample: int) -> DataFrame:
@@ -77,16 +86,15 @@ class Licences:
 
 
 def _predicted(model: PipelineModel, labels: list[str], rows: DataFrame) -> DataFrame:
-    p = vector_to_array("probability")
-    scored = model.transform(rows).withColumn("p", F.array_max(p)).withColumn("family", F.element_at(F.lit(labels), F.array_position(p, F.array_max(p)).cast("int")))
-    return scored.drop("pairs", "grams", "all_grams", "features", "rawPrediction", "probability", "prediction")
+    scored = _once(model.transform(rows), vector_to_array("probability"), "all_p").select(*rows.columns, "all_p", F.array_max("all_p").alias("p"))
+    return scored.withColumn("family", F.element_at(F.lit(labels), F.array_position("all_p", F.col("p")).cast("int"))).drop("all_p")
 
 
 def fit(spark: SparkSession, corpus: DataFrame, sample: int = SAMPLE) -> Licences:
     """Train on the notices and at most ``sample`` paragraphs of ``corpus``."""
     labels = sorted([*NOTICES, UNKNOWN])
     rows = _training(spark, corpus, sample).withColumn("class", F.array_position(F.lit(labels), F.col("label")).cast("double") - 1)
-    rows = rows.withColumn("back", F.pmod(F.xxhash64("words"), F.lit(4)) == 0).cache()
+    rows = rows.withColumn("back", F.pmod(F.xxhash64("words"), F.lit(4)) == 0).coalesce(4).cache()
     grams = [NGram(n=2, inputCol="words", outputCol="pairs"), SQLTransformer(statement="SELECT *, concat(words, pairs) AS grams FROM __THIS__"),
              CountVectorizer(inputCol="grams", outputCol="features", minDF=2, binary=True),
              LogisticRegression(labelCol="class", regParam=1e-3, elasticNetParam=0.5, maxIter=60, family="multinomial")]
