@@ -9,6 +9,9 @@ threshold.  The join finds every such link in four steps:
    into more parts than two linked sets can differ in, so linked sets have a
    part in common, whole.  Unlike a common n-gram, a whole common part is rare
    between unrelated texts, so frequent passages and words make no hot groups.
+   Nearly all signatures have one holder.  They are shuffled packed, in 6 bytes,
+   and only those held twice are joined to their sets.  Packing keeps 44 bits or
+   more of a signature; a chance match only makes a family larger.
 3. Sets connected by signatures form a family, which meets in one task, or, if
    it is large, in one task for each pair of its blocks.
 4. In a family the sets are paths of a prefix tree whose order puts the most
@@ -24,9 +27,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +42,8 @@ from tidemark.llm.tables import sized, stored, without_rows
 
 #: N-grams of a family that one task may hold; larger families are joined block by block.
 BLOCK_TOKENS = 500_000
+#: Signatures that a task gathers before it packs them (about 50 bytes of memory each).
+CHUNK_SIGNATURES = 1_000_000
 _CHECK_EVERY = 8
 
 
@@ -96,23 +104,88 @@ def _key(tokens: np.ndarray) -> int:
     return int(ar.mix(ar.mix(tokens ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
 
 
-def _describe(threshold: Fraction, size: int):
-    """Map batches of (doc_id, text_key, text) to set sizes, set keys and signatures."""
+def _buckets(chunk: int, keys: list[int], signatures: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
+    """A chunk's links between sets with a common signature, and one holder of each signature, packed by bucket."""
+    owner = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(s) for s in signatures])
+    found = np.concatenate(signatures)
+    order = np.argsort(found)
+    found, owner, key = found[order], owner[order], np.array(keys, np.int64)
+    new = np.append(True, found[1:] != found[:-1])[:len(found)]
+    holder = owner[new][np.cumsum(new) - 1]
+    pairs = np.unique(owner[~new].astype(np.int64) << 16 | holder[~new])
+    yield _rows(set_key=key[pairs >> 16], hub=key[pairs & 0xFFFF])
+    found, owner = found[new], owner[new]
+    bucket = (found >> np.uint64(64 - bits)).astype(np.int64)
+    edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)]), len(bucket))
+
+    def packed(values: np.ndarray) -> pa.Array:
+        offsets = (edges * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    rest = (found >> np.uint64(32 - bits)).astype(np.uint32)
+    yield _rows(bucket=bucket[edges[:-1]], chunk=np.full(len(edges) - 1, chunk), rests=packed(rest), places=packed(owner))
+
+
+_DESCRIBED = {"doc_id": pa.int64(), "text_key": pa.int64(), "n_shingles": pa.int64(), "set_key": pa.int64(), "chunk": pa.int64(),
+              "place": pa.int64(), "hub": pa.int64(), "bucket": pa.int64(), "rests": pa.binary(), "places": pa.binary()}
+
+_SCHEMA = ", ".join(f"{c} {'binary' if t == pa.binary() else 'long'}" for c, t in _DESCRIBED.items())
+
+
+def _rows(**columns) -> pa.RecordBatch:
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in _DESCRIBED.items()], list(_DESCRIBED))
+
+
+def _describe(threshold: Fraction, size: int, bits: int):
+    """Map batches of (doc_id, text_key, text) to three kinds of rows.
+
+    Documents: set size, set key and, for the first of a set in a chunk of
+    the task's rows, its place there.  Links inside a chunk: set_key and hub.
+    Signatures: the rests and places of those that fall in a bucket.
+    """
 
     def run(batches) -> Iterator[pa.RecordBatch]:
-        sign = Signatures(threshold)
+        sign, chunk, held = Signatures(threshold), TaskContext.get().partitionId() << 32, 0
+        places: dict[int, int] = {}
+        signatures: list[np.ndarray] = []
         for batch in ar.slices(batches):
             sets = _sets(batch, size)
-            signs = [sign.of(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
-            edges = np.concatenate([[0], np.cumsum([len(s) for s in signs])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], batch["text_key"], pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_key(s) if len(s) else None for s in sets], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(signs)))],
-                ["doc_id", "text_key", "n_shingles", "set_key", "signatures"])
+            keys = [_key(s) if len(s) else None for s in sets]
+            at: list[tuple] = []
+            for tokens, key in zip(sets, keys):
+                if key is None or key in places:
+                    at.append((None, None))
+                    continue
+                if held > CHUNK_SIGNATURES or len(places) == 1 << 16:
+                    yield from _buckets(chunk, list(places), signatures, bits)
+                    chunk, held, places, signatures = chunk + 1, 0, {}, []
+                at.append((chunk, len(places)))
+                places[key] = len(places)
+                signatures.append(sign.of(tokens))
+                held += len(signatures[-1])
+            yield _rows(doc_id=batch["doc_id"], text_key=batch["text_key"], n_shingles=[len(s) for s in sets], set_key=keys,
+                        chunk=[c for c, _ in at], place=[p for _, p in at])
+        if places:
+            yield from _buckets(chunk, list(places), signatures, bits)
     return run
 
 
+def _repeated(batches) -> Iterator[pa.RecordBatch]:
+    """Map rows sorted by bucket to the signatures that several chunks hold, with each holder's chunk and place."""
+    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("bucket", "chunk", "rests", "places"))))
+    for bucket, same in groupby(rows, key=itemgetter(0)):
+        _, chunks, rests, places = zip(*same)
+        rest = np.frombuffer(b"".join(rests), np.uint32)
+        order = np.argsort(rest)
+        equal = rest[order][1:] == rest[order][:-1]
+        held = order[np.append(equal, False) | np.append(False, equal)]
+        if len(held):
+            chunk = np.repeat(np.array(chunks), [len(r) // 4 for r in rests])[held]
+            place = np.frombuffer(b"".join(places), np.uint16)[held].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(chunk), pa.array(place), pa.array(bucket << 32 | rest[held].astype(np.int64))], ["chunk", "place", "signature"])
+
+
 def _tokens_of(size: int):
     """Map batches of wanted documents to their sets, as bytes of 64-bit hashes."""
 
@@ -221,12 +294,18 @@ def similar_documents(docs: DataFrame, folder: str, threshold: Fraction = Fracti
     takes intermediate tables.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    marks = stored(rows.mapInArrow(_describe(threshold, size), "doc_id long, text_key long, n_shingles long, set_key long, signatures array<long>"), f"{folder}/marks")
+    bits = min(30, 12 + max(0, docs.count() >> 20).bit_length())  # buckets grow with the documents, so their size does not
+    described = stored(rows.mapInArrow(_describe(threshold, size, bits), _SCHEMA), f"{folder}/marks")
+    marks = described.where("n_shingles is not null").select("doc_id", "text_key", "n_shingles", "set_key")
     sets = marks.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
 
-    signed = marks.select("set_key", F.explode("signatures").alias("signature"))
-    met = signed.groupBy("signature").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("other")).where("hub <> other").select("signature", "hub")
-    families = stored(components(signed.join(met, "signature").where("set_key <> hub").select("set_key", "hub").distinct(), f"{folder}/families"), f"{folder}/family")
+    packed = described.where("bucket is not null").select("bucket", "chunk", "rests", "places")
+    repeated = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "chunk long, place long, signature long")
+    signed = stored(repeated.join(described.where("place is not null").select("chunk", "place", "set_key"), ["chunk", "place"]).select("set_key", "signature"), f"{folder}/signed")
+    hubs = signed.groupBy("signature").agg(F.min("set_key").alias("hub"))
+    met = signed.join(hubs, "signature").where("set_key <> hub").select("set_key", "hub")
+    near = described.where("hub is not null").select("set_key", "hub")
+    families = stored(components(met.unionByName(near).distinct(), f"{folder}/families"), f"{folder}/family")
 
     members = (marks.where("set_key is not null").groupBy("set_key")
                .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"))
