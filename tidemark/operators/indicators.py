@@ -29,38 +29,21 @@ class Smoother:
     def __init__(self, n: int, a: float, count: int = 0, total: float = 0.0, value=None):
         self.n, self.a, self.count, self.total, self.value = n, a, count, total, value
 
-    def push(self, x: float) -> float:
-        if x != x:
-            return NAN if self.value is None else self.value
+    def run(self, xs) -> np.ndarray:
+        """Outputs for inputs that follow the saved state; a missing input repeats the last output."""
+        x = np.asarray(xs, dtype="float64")
+        out, start = np.full(len(x), NAN), 0
         if self.value is None:
-            self.count += 1
-            self.total += x
-            if self.count == self.n:
-                self.value = self.total / self.n
-                return self.value
-            return NAN
-        self.value = self.value + self.a * (x - self.value)
-        return self.value
-
-    def run(self, xs) -> list:
-        """push() over a whole sequence in one tight loop; returns the outputs."""
-        n, a, count, total, e = self.n, self.a, self.count, self.total, self.value
-        out = [NAN] * len(xs)
-        for i, x in enumerate(xs):
-            if x != x:
-                if e is not None:
-                    out[i] = e
-                continue
-            if e is None:
-                count += 1
-                total += x
-                if count == n:
-                    e = total / n
-                    out[i] = e
-            else:
-                e = e + a * (x - e)
-                out[i] = e
-        self.count, self.total, self.value = count, total, e
+            seed = np.flatnonzero(~np.isnan(x))[:self.n - self.count]
+            self.count += len(seed)
+            self.total += float(x[seed].sum())
+            if self.count < self.n:
+                return out
+            self.value, start = self.total / self.n, int(seed[-1]) + 1
+            out[start - 1] = self.value
+        steps = pd.Series(np.concatenate(([self.value], x[start:])))
+        smoothed = steps.ewm(alpha=self.a, adjust=False, ignore_na=True).mean().to_numpy()
+        out[start:], self.value = smoothed[1:], float(smoothed[-1])
         return out
 
     def state(self) -> list:
@@ -125,15 +108,15 @@ class RecursiveState:
         first = np.isnan(pc)
         for arr in (gain, loss, tr, pdm, mdm):
             arr[first] = NAN
-        ema = {p: np.asarray(sm[f"ema{p}"].run(c.tolist())) for p in sorted({*cfg.ema_periods, cfg.macd_fast,
+        ema = {p: sm[f"ema{p}"].run(c) for p in sorted({*cfg.ema_periods, cfg.macd_fast,
                                                                               cfg.macd_slow})}
         for p in cfg.ema_periods:
             out[f"ema{p}"] = ema[p]
-        g = np.asarray(sm["gain"].run(gain.tolist()))
-        ls = np.asarray(sm["loss"].run(loss.tolist()))
-        atr = np.asarray(sm["tr"].run(tr.tolist()))
-        sp = np.asarray(sm["pdm"].run(pdm.tolist()))
-        sn = np.asarray(sm["mdm"].run(mdm.tolist()))
+        g = sm["gain"].run(gain)
+        ls = sm["loss"].run(loss)
+        atr = sm["tr"].run(tr)
+        sp = sm["pdm"].run(pdm)
+        sn = sm["mdm"].run(mdm)
         with np.errstate(invalid="ignore", divide="ignore"):
             both_zero = (g == 0) & (ls == 0)
             out["rsi14"] = np.where(both_zero, 50.0, 100.0 * g / (g + ls))
@@ -145,9 +128,9 @@ class RecursiveState:
             dx = np.where(live, np.where(total == 0, 0.0, 100.0 * np.abs(p_di - m_di) / total), NAN)
             dx = np.where(known & (atr == 0), 0.0, dx)
         out["atr14"], out["plus_di14"], out["minus_di14"] = atr, p_di, m_di
-        out["adx14"] = np.asarray(sm["dx"].run(dx.tolist()))
+        out["adx14"] = sm["dx"].run(dx)
         macd = ema[cfg.macd_fast] - ema[cfg.macd_slow]
-        sig = np.asarray(sm["signal"].run(macd.tolist()))
+        sig = sm["signal"].run(macd)
         out["macd"], out["macd_signal"], out["macd_hist"] = macd, sig, macd - sig
         self.prev = [float(h[-1]), float(lo[-1]), float(c[-1])]
         return out
@@ -286,8 +269,8 @@ def ema_overlap_chunks(bars: DataFrame, period: int = 200, chunk_bars: int = 280
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx").reset_index(drop=True)
-        vals = Smoother(period, alpha).run(pdf["close"].tolist())
-        pdf["ema"] = np.asarray(vals, dtype="float64")
+        vals = Smoother(period, alpha).run(pdf["close"])
+        pdf["ema"] = vals
         return pdf[["symbol_id", "interval_id", "close_time", "chunk", "idx", "is_warmup", "ema"]]
 
     out = exploded.groupBy(*SERIES, "chunk").applyInPandas(run, schema)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tidemark.config import CROSS_DIRECTIONS, DEFAULT, THRESHOLD_DIRECTIONS, TREND_DIRECTIONS
 from tidemark.functions.columns import series_window
 
-MAX_RULES = 10_000
 RULE_COLUMNS = ("metric_id", "metric_code", "indicator_name", "direction", "threshold_start", "threshold_end",
                 "window_size", "metric_weight", "side", "category", "inclusive", "symbol_id", "interval_id")
 
@@ -78,11 +77,9 @@ class Rule:
 
 
 def load_rules(rules: DataFrame, active_only: bool = True) -> list[Rule]:
-    """Collect the (small, bounded) catalog as Rule objects."""
+    """Collect the catalog, a table of fixed size, as Rule objects."""
     src = active_rules(rules) if active_only else rules
-    rows = src.select(*RULE_COLUMNS).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule catalog exceeds {MAX_RULES} rows")
+    rows = src.select(*RULE_COLUMNS).collect()
     return [Rule(r.metric_id, r.metric_code, r.indicator_name, r.direction, r.threshold_start, r.threshold_end,
                  int(r.window_size or 1), r.metric_weight, r.side, r.category,
                  True if r.inclusive is None else bool(r.inclusive), r.symbol_id, r.interval_id)

@@ -1,10 +1,8 @@
 """News: extraction, dedup, tagging, lexicon scores, coin mapping and sentiment layers.
 
-Tokens are letter runs of title and body.  Tags and the polarity lexicon are
-fixed lookup tables, collected once with a size bound and applied with
-array functions inside each article's row (no token explode, no shuffle).
-Coin aliases grow with the symbol table, so mentions use an n-gram explode
-and an equi-join whose strategy Spark picks from the alias table's size.
+Tokens are letter runs of title and body.  Tags, the polarity lexicon and coin
+aliases meet them in equi-joins whose strategy Spark picks from the size of the
+lookup table; counts are aggregated before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,16 +14,6 @@ from tidemark.config import DEFAULT
 from tidemark.functions.columns import add_seconds, clamp, floor_time
 from tidemark.functions.text import element_text, letter_tokens, url_host
 
-MAX_LOOKUP_ROWS = 100_000
-
-
-def collect_small(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lookup table exceeds {max_rows} rows")
-    return rows
-
-
 def news_extract(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", element_text("html", "title").alias("title"),
                         element_text("html", "article").alias("body"))
@@ -41,32 +29,25 @@ def with_tokens(articles: DataFrame) -> DataFrame:
     return articles.withColumn("tokens", letter_tokens(F.concat_ws(" ", F.col("title"), F.col("body"))))
 
 
+def token_rows(articles: DataFrame) -> DataFrame:
+    """One row for each token of an article, and one with a null token for an article without any."""
+    return with_tokens(articles).select("article_id", F.explode_outer("tokens").alias("token"))
+
+
 def news_tagging(articles: DataFrame, tags: DataFrame) -> DataFrame:
     """Best tag by keyword hits (ties to the lowest tag id); null tag and 0 hits without any."""
-    rows = collect_small(tags.select("tag_id", "keywords"))
-    hits = []
-    for r in sorted(rows, key=lambda r: r.tag_id):
-        words = sorted({w for w in (r.keywords or []) if w is not None})
-        cnt = F.size(F.filter("tokens", lambda t: t.isin(words))) if words else F.lit(0)
-        hits.append(F.struct(cnt.cast("long").alias("hits"), F.lit(-int(r.tag_id)).alias("neg_id")))
-    best = F.array_max(F.array(*hits)) if hits else F.lit(None)
-    t = with_tokens(articles).select("article_id", best.alias("b"))
-    found = F.coalesce(F.col("b.hits"), F.lit(0)) > 0
-    return t.select("article_id", F.when(found, -F.col("b.neg_id")).cast("long").alias("tag_id"),
-                    F.when(found, F.col("b.hits")).otherwise(F.lit(0)).cast("long").alias("hits"))
+    keywords = tags.select("tag_id", F.explode("keywords").alias("token")).distinct()
+    hits = (token_rows(articles).join(keywords, "token", "left")
+            .groupBy("article_id", "tag_id").agg(F.count("tag_id").alias("hits")))
+    best = F.max(F.when(F.col("hits") > 0, F.struct("hits", (-F.col("tag_id")).alias("neg_id"))))
+    return hits.groupBy("article_id").agg(best.alias("b")).select(
+        "article_id", (-F.col("b.neg_id")).cast("long").alias("tag_id"), F.coalesce("b.hits", F.lit(0)).cast("long").alias("hits"))
 
 
 def lexicon_sentiment(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean polarity of the tokens found in the lexicon, 0 when none match."""
-    rows = collect_small(lexicon.select("token", "polarity"))
-    if not rows:
-        return articles.select("article_id", F.lit(0).cast("long").alias("matched"), F.lit(0.0).alias("lexicon_score"))
-    m = F.create_map(*[x for r in rows for x in (F.lit(r.token), F.lit(float(r.polarity)))])
-    t = with_tokens(articles).select("article_id", F.filter("tokens", lambda x: F.try_element_at(m, x).isNotNull()).alias("hit"))
-    total = F.aggregate("hit", F.lit(0.0), lambda acc, x: acc + F.try_element_at(m, x))
-    n = F.size("hit")
-    return t.select("article_id", n.cast("long").alias("matched"),
-                    F.when(n > 0, total / n).otherwise(F.lit(0.0)).alias("lexicon_score"))
+    return (token_rows(articles).join(lexicon.select("token", "polarity"), "token", "left").groupBy("article_id")
+            .agg(F.count("polarity").alias("matched"), F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("lexicon_score")))
 
 
 def sentiment_label(score, threshold: float = DEFAULT.news.label_threshold) -> Column:
@@ -84,25 +65,18 @@ def alias_grams(symbols: DataFrame) -> DataFrame:
 def news_coin_map(articles: DataFrame, symbols: DataFrame, sources: DataFrame) -> DataFrame:
     """Mentions per article and coin, the coin's share of mentions and the source-weighted confidence."""
     grams = alias_grams(symbols)
-    longest = grams.agg(F.max("n")).collect()[0][0] or 0
-    t = with_tokens(articles).select(F.col("article_id").alias("news_id"), "url", "tokens")
-    parts = []
-    for n in range(1, int(longest) + 1):
-        seq = F.when(F.size("tokens") >= n, F.sequence(F.lit(1), F.size("tokens") - n + 1))
-        g = F.transform(seq, lambda i: F.array_join(F.slice("tokens", i, n), " "))
-        parts.append(t.select("news_id", F.posexplode(g).alias("pos", "gram"), F.lit(n).alias("n")))
-    if not parts:
-        return t.select("news_id", F.lit(None).cast("long").alias("symbol_id"), F.lit(0).cast("long").alias("mentions"),
-                        F.lit(None).cast("double").alias("share"), F.lit(None).cast("double").alias("confidence")).limit(0)
-    pos = parts[0]
-    for p in parts[1:]:
-        pos = pos.unionByName(p)
-    hits = pos.join(grams, ["gram", "n"]).select("news_id", "symbol_id", "pos").distinct()
-    counts = hits.groupBy("news_id", "symbol_id").agg(F.count(F.lit(1)).alias("mentions"))
-    share = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("news_id"))
+    longest = grams.agg(F.max("n")).scalar()
     rel = F.broadcast(sources.select(F.lower("host").alias("host"), "reliability"))
-    hosts = t.select("news_id", url_host("url").alias("host")).join(rel, "host", "left")
-    return (counts.withColumn("share", share).join(hosts, "news_id", "left")
+    t = (with_tokens(articles).withColumn("host", url_host("url")).join(rel, "host", "left")
+         .select(F.col("article_id").alias("news_id"), "reliability", "tokens", F.explode(F.sequence(F.lit(1), longest)).alias("n")))
+    starts = F.when(F.size("tokens") >= F.col("n"), F.sequence(F.lit(1), F.size("tokens") - F.col("n") + 1))
+    gram = F.transform(starts, lambda i: F.array_join(F.slice("tokens", i, F.col("n")), " "))
+    found = t.select("news_id", "reliability", "n", F.posexplode(gram).alias("pos", "gram")).join(grams, ["gram", "n"])
+    # one shuffle by article serves the distinct, the counts and the shares
+    hits = found.select("news_id", "reliability", "symbol_id", "pos").repartition("news_id").distinct()
+    counts = hits.groupBy("news_id", "symbol_id", "reliability").agg(F.count(F.lit(1)).alias("mentions"))
+    share = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("news_id"))
+    return (counts.withColumn("share", share)
             .select("news_id", "symbol_id", "mentions", "share",
                     (F.col("share") * F.coalesce("reliability", F.lit(1.0))).alias("confidence")))
 

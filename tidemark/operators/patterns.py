@@ -73,16 +73,17 @@ def outcome_rules(baskets: DataFrame, min_support: float = DEFAULT.mining.min_su
     Itemsets come from FP-Growth over all baskets (their freq is the trade
     count).  Wins are counted with a containment join keyed on each set's
     first item: a basket item row meets only the sets that start with it.
+    Equal baskets are counted first and meet the sets once.
     """
     baskets = baskets.checkpoint(eager=True)
     sets = frequent_itemsets(baskets, min_support)
     base = baskets.agg(F.avg(F.col("is_win").cast("double")).alias("b")).scalar()
-    wins = baskets.where(F.col("is_win") == 1).select(F.col("items").alias("basket"),
-                                                      F.explode("items").alias("first"))
+    wins = (baskets.where(F.col("is_win") == 1).groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+            .select(F.col("items").alias("basket"), "n", F.explode("items").alias("first")))
     heads = sets.select("items_hash", "items", F.element_at("items", 1).alias("first"))
     contained = (wins.join(heads, "first")
                  .where(F.size(F.array_except("items", "basket")) == 0)
-                 .groupBy("items_hash").agg(F.count(F.lit(1)).alias("wins")))
+                 .groupBy("items_hash").agg(F.sum("n").alias("wins")))
     out = sets.join(contained, "items_hash", "left").select(
         "items_hash", "items", F.col("freq").cast("long").alias("trades"),
         F.coalesce("wins", F.lit(0)).cast("long").alias("wins"))

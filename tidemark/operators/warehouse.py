@@ -98,7 +98,7 @@ def fact_key(*cols) -> "F.Column":
 
 def dim_lookup(facts: DataFrame, symbols: DataFrame, intervals: DataFrame) -> DataFrame:
     """Names beside candle facts; unmatched ids keep their row with a null name."""
-    return (facts.join(F.broadcast(symbols.select("symbol_id", "symbol_name")), "symbol_id", "left")
+    return (facts.join(symbols.select("symbol_id", "symbol_name"), "symbol_id", "left")
             .join(F.broadcast(intervals.select("interval_id", "interval_name")), "interval_id", "left"))
 
 
@@ -106,13 +106,18 @@ def dim_upsert(dim: DataFrame, candidates: DataFrame, id_col: str = "symbol_id",
                name_col: str = "symbol_name") -> DataFrame:
     """Existing rows unchanged plus new names with ids max+1.. in byte order of name.
 
-    The numbering window runs over distinct new names only, which is a
-    dimension-sized set.
+    Names are numbered within blocks of equal first letters, after the number
+    of names in the blocks before, so no task orders them all.
     """
     existing = dim.select(id_col, name_col, F.lit(False).alias("is_new"))
     fresh = candidates.select(name_col).distinct().join(dim.select(name_col), name_col, "left_anti")
     top = dim.select(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
-    numbered = (fresh.withColumn("_n", F.row_number().over(Window.orderBy(name_col)))
+    fresh = fresh.withColumn("_block", F.substring(name_col, 1, 3))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = fresh.groupBy("_block").agg(F.count(F.lit(1)).alias("_size")) \
+        .select("_block", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(name_col))
+    numbered = (fresh.join(blocks, "_block").withColumn("_n", F.col("_before") + place)
                 .select((F.col("_n") + top.scalar()).cast("long").alias(id_col), name_col,
                         F.lit(True).alias("is_new")))
     return existing.unionByName(numbered)
@@ -164,10 +169,10 @@ def constraint_audit(kline: DataFrame, symbols: DataFrame, intervals: DataFrame,
     """Violation counts of the stored tables' key, foreign-key, enum and shape rules.
 
     Each table is scanned once with conditional counts; foreign keys are
-    checked with broadcast left joins against the (small) parents.
+    checked with left joins against the parents.
     """
     itv = F.broadcast(intervals.select("interval_id", F.col("seconds").alias("_sec"), F.lit(1).alias("_itv")))
-    sym = F.broadcast(symbols.select("symbol_id", F.lit(1).alias("_sym")))
+    sym = symbols.select("symbol_id", F.lit(1).alias("_sym"))
     o, h, l, c = (F.col(x) for x in ("open_price", "high_price", "low_price", "close_price"))
     k = (kline.join(sym, "symbol_id", "left").join(itv, "interval_id", "left")
          .agg(F.count_if((l > F.least(o, c)) | (h < F.greatest(o, c)) | (l > h)).alias("kline_bar.ohlc_order"),

@@ -122,20 +122,25 @@ def news_ingest(spark: SparkSession, root: str, folder: str | None = None) -> Da
     Articles, mappings and weighted rows are keyed and appended with an
     anti-join, so rerunning on the same input, or on input that only adds
     re-crawls, adds no rows.  Windows are rebuilt only for the days that
-    received new weighted rows.
+    received new weighted rows.  A batch of articles counts as done once its
+    windows are written; the next run completes one that was interrupted.
     """
     inp = Inputs(spark, root)
     folder = folder or inp.folder("news_ingest")
-    new_articles = wh.idempotent_append(spark, inp.news_article, folder + "/news_fact", ["url"],
-                                        ["crawled_at", "article_id"])
-    mapping = wh.idempotent_append(spark, coin_map(inp, new_articles), folder + "/news_coin_fact",
-                                   ["news_id", "symbol_id"])
-    weighted = nw.sentiment_weight(mapping, new_articles, inp.news_tag).select(*WEIGHT_COLUMNS)
-    fresh = wh.idempotent_append(spark, weighted, folder + "/news_sentiment_weighted_fact", ["news_id", "symbol_id"])
+    wh.idempotent_append(spark, inp.news_article, folder + "/news_fact", ["url"], ["crawled_at", "article_id"])
+    pending, done = spark.read.parquet(folder + "/news_fact"), folder + "/news_done"
+    if wh.exists(spark, done):
+        pending = pending.join(spark.read.parquet(done), wh.BATCH, "left_anti")
+    ids = pending.select(F.col("article_id").alias("news_id"))
+    wh.idempotent_append(spark, coin_map(inp, pending), folder + "/news_coin_fact", ["news_id", "symbol_id"])
+    mapping = spark.read.parquet(folder + "/news_coin_fact").join(ids, "news_id", "left_semi")
+    weighted = nw.sentiment_weight(mapping, pending, inp.news_tag).select(*WEIGHT_COLUMNS)
+    wh.idempotent_append(spark, weighted, folder + "/news_sentiment_weighted_fact", ["news_id", "symbol_id"])
     window_path = folder + "/news_sentiment_agg_fact"
     stored = spark.read.schema(weighted.schema).parquet(folder + "/news_sentiment_weighted_fact")
-    touched = fresh.select("symbol_id", nw.window_start("event_time").alias("window_start"))
+    touched = stored.join(ids, "news_id", "left_semi").select("symbol_id", nw.window_start("event_time").alias("window_start"))
     windows = rewrite_window_days(spark, stored, touched, window_path)
+    pending.select(wh.BATCH).distinct().write.mode("append").parquet(done)
     return read_back(spark, window_path, windows.withColumn("day", F.current_date()), WINDOW_COLUMNS)
 
 

@@ -28,7 +28,7 @@ def scheduled_strategy_run(spark: SparkSession, root: str, folder: str | None =
     candles only the stream carries).  The indicator frame feeds four stages,
     so it is checkpointed once into the shared folder.  Each stage writes its
     table into the run folder; signals get key-derived ids so a rerun
-    reproduces them, and results are appended once per signal.  Returns one
+    reproduces them, and results are replaced with their signals.  Returns one
     summary row per series.
     """
     inp = Inputs(spark, root)
@@ -49,7 +49,7 @@ def scheduled_strategy_run(spark: SparkSession, root: str, folder: str | None =
 
     outcomes = oc.trade_outcome(signals, candles)
     new_results = outcomes.select("signal_id", "result_status", "exit_price", "pnl_pct", "confirmed_at", "bars_used")
-    wh.idempotent_append(spark, new_results, folder + "/fact_prediction_result", ["signal_id"])
+    new_results.write.mode("overwrite").parquet(folder + "/fact_prediction_result")
     _, stored_new = oc.prediction_settle(inp.trade_signal, inp.trade_result, candles)
     settled_stored = wh.idempotent_append(
         spark, stored_new.select("signal_id", "result_status", "exit_price", "pnl_pct", "confirmed_at", "bars_used"),

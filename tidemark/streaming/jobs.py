@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.columns import SERIES
+from tidemark.operators import indicators as ind
 from tidemark.operators import news as nw
 from tidemark.operators import warehouse as wh
 from tidemark.plans.common import Inputs
 from tidemark.sources import messages as msg
-from tidemark.streaming.state import SeriesState
+from tidemark.streaming.state import LATE, SeriesState
 
 MESSAGES = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("topic_partition", T.IntegerType()),
@@ -183,6 +184,15 @@ def stream_indicator_facts(candles: DataFrame, out_path: str, checkpoint: str,
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def indicator_view(spark: SparkSession, out_path: str, candles: DataFrame) -> DataFrame:
+    """The stream's indicator rows; series that got a candle late are computed anew from ``candles``, their history."""
+    facts = spark.read.schema(FACTS).parquet(out_path)
+    late = facts.where(F.col("type_name") == LATE).select(*SERIES).distinct()
+    kept = facts.where(F.col("type_name") != LATE).join(late, list(SERIES), "left_anti")
+    redone = ind.indicator_facts(ind.indicator_frame(candles.join(late, list(SERIES), "left_semi")))
+    return kept.select(*FACTS.fieldNames()).unionByName(redone)
+
+
 def stream_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Indicators of the full candle history, produced by the stateful stream."""
     from tidemark.plans.warehouse import full_history_frame
@@ -193,7 +203,7 @@ def stream_indicators(spark: SparkSession, root: str) -> DataFrame:
     full_history_frame(inp).select(*CANDLES.fieldNames()).write.mode("overwrite").parquet(landed)
     src = spark.readStream.schema(CANDLES).parquet(landed)
     run_to_end(stream_indicator_facts(src, folder + "/fact_indicator", folder + "/_checkpoint"))
-    return spark.read.schema(FACTS).parquet(folder + "/fact_indicator")
+    return indicator_view(spark, folder + "/fact_indicator", spark.read.schema(CANDLES).parquet(landed))
 
 
 # ---- sentiment -------------------------------------------------------------------------------------

@@ -18,6 +18,8 @@ import pandas as pd
 from tidemark.config import DEFAULT, INDICATOR_TYPES
 from tidemark.operators.indicators import NAN, RecursiveState
 
+LATE = "LATE"
+
 
 def _mean(values) -> float:
     s = 0.0
@@ -57,13 +59,20 @@ class SeriesState:
                            "last_open": self.last_open})
 
     def advance(self, bars: pd.DataFrame) -> pd.DataFrame:
-        """Long-form indicator rows for bars newer than the last one seen, in order."""
+        """Long-form indicator rows for bars newer than the last one seen, in order.
+
+        An older bar cannot be added to smoothed values any more; it gives one
+        row of type ``LATE``, which marks its series for recomputation.
+        """
         cfg = self.cfg
         bars = bars.sort_values("open_time", kind="stable")
         key = bars["open_time"].astype("int64") // 1000
-        if self.last_open is not None:
-            bars = bars[key.to_numpy() > self.last_open]
-            key = key[key > self.last_open]
+        if self.last_open is not None and (key <= self.last_open).any():
+            late = bars[key <= self.last_open]
+            marks = pd.DataFrame({"type_id": np.zeros(len(late), dtype="int32"), "type_name": LATE,
+                                  "timestamp": late["close_time"].to_numpy(), "value": NAN})
+            newer = bars[key > self.last_open]
+            return marks if newer.empty else pd.concat([marks, self.advance(newer)], ignore_index=True)
         if bars.empty:
             return pd.DataFrame()
         high = bars["high_price"].astype(float).tolist()
