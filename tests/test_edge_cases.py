@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import indicators as ind
 from tidemark.operators import signals as sg
 from tidemark.sources import messages as msg
 from tidemark.streaming import jobs
@@ -62,3 +63,16 @@ def test_stream_indicators_keep_series_of_many_batches(spark, tmp_path):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     found = spark.read.schema(jobs.FACTS).parquet(str(tmp_path / "out"))
     assert found.select("timestamp").distinct().count() == 300
+
+
+def test_late_candle_recomputes_its_series(spark, tmp_path):
+    start = dt.datetime(2025, 1, 1)
+    rows = [(1, 3, start + dt.timedelta(hours=i), start + dt.timedelta(hours=i + 1), *[Decimal(100 + i % 7)] * 4, Decimal(1)) for i in range(40)]
+    for part in (rows[:20] + rows[21:], rows[20:21]):
+        spark.createDataFrame(part, jobs.CANDLES).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(jobs.CANDLES).parquet(str(tmp_path / "in"))
+        jobs.run_to_end(jobs.stream_indicator_facts(stream, str(tmp_path / "out"), str(tmp_path / "state")))
+    candles = spark.read.schema(jobs.CANDLES).parquet(str(tmp_path / "in"))
+    order = ["timestamp", "type_id"]
+    found = jobs.indicator_view(spark, str(tmp_path / "out"), candles).orderBy(*order).collect()
+    assert len(found) == 800 and found == ind.indicator_facts(ind.indicator_frame(candles)).orderBy(*order).collect()
