@@ -183,8 +183,21 @@ def test_language_quality_and_licences_on_labelled_documents(spark, sf001, tmp_p
     scored = quality.assess(docs, labels.where("doc_id % 3 <> 0"), str(tmp_path)).join(labels.where("doc_id % 3 = 0").withColumnRenamed("quality", "label"), "doc_id").toPandas()
     assert ((scored.quality >= 0.5) == (scored.label == 1)).mean() > 0.93
 
-    wanted = docs.where("text rlike 'Apache License|MIT License|GNU General|CC BY-NC'")
-    assert {r.doc_id for r in find_licences(docs, fit_licences(spark, docs)).collect()} == {r.doc_id for r in wanted.collect()}
+
+
+def test_every_licence_line_is_found(spark, sf001):
+    docs = spark.read.parquet(sf001 + "/documents.parquet")
+    model = fit_licences(spark, docs)
+    family = {"Apache License": "Apache", "MIT License": "MIT", "GNU General": "GPL", "CC BY-NC": "CC-BY-NC", "All rights reserved": "All rights reserved"}
+    wanted = sorted((r.doc_id, i, f) for r in docs.where("text is not null").collect() for i, line in enumerate(r.text.split("\n")) for k, f in family.items() if k in line)
+    assert sorted((r.doc_id, r.position, r.family) for r in find_licences(docs, model).collect()) == wanted
+
+    lines = {"// SPDX-License-Identifier: MIT": ["MIT"], "# SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache", "MIT"], "Released under CC0": ["CC0"],
+             "Copyright 2020 A. Writer. All rights reserved. SPDX-License-Identifier: ISC": ["All rights reserved", "ISC"], "Komm doch bitte mit": [],
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": ["ISC"],
+             "Permission is hereby granted, free of charge, to any person obtaining a copy": ["MIT"]}
+    found = find_licences(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), model).collect()
+    assert [sorted(r.family for r in found if r.doc_id == i) for i in range(len(lines))] == list(lines.values())
 
 
 def test_main_text_leaves_out_what_surrounds_it():

@@ -35,7 +35,31 @@ NOTICES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License 2.0"],
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3", "Licensed under the AGPL",
+             "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "All rights reserved": ["All rights reserved"],
+    "Boost": ["Distributed under the Boost Software License, Version 1.0", "Licensed under the Boost Software License 1.0"],
+    "CC-BY-ND": ["Licensed under CC BY-ND 4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC0": ["Licensed under CC0 1.0", "Released under CC0", "Released under the CC0 1.0 Universal Public Domain Dedication",
+            "has waived all copyright and related or neighboring rights to this work", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide"],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "Licensed under the Eclipse Public License"],
+    "ISC": ["Licensed under the ISC License", "Released under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain", "Released under the Unlicense"],
+    "Zlib": ["Licensed under the zlib License", "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"],
 }
+#: SPDX identifiers of each family, as they follow "SPDX-License-Identifier:".
+SPDX = {
+    "AGPL": "AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later", "Apache": "Apache-1.1 Apache-2.0", "BSD": "0BSD BSD-2-Clause BSD-3-Clause BSD-4-Clause", "Boost": "BSL-1.0",
+    "CC-BY": "CC-BY-3.0 CC-BY-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0", "CC-BY-NC": "CC-BY-NC-3.0 CC-BY-NC-4.0 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0 CC-BY-NC-ND-3.0 CC-BY-NC-ND-4.0",
+    "CC-BY-ND": "CC-BY-ND-3.0 CC-BY-ND-4.0", "CC0": "CC0-1.0", "EPL": "EPL-1.0 EPL-2.0",
+    "GPL": "GPL-2.0 GPL-2.0+ GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0+ GPL-3.0-only GPL-3.0-or-later", "ISC": "ISC",
+    "LGPL": "LGPL-2.0 LGPL-2.0-only LGPL-2.0-or-later LGPL-2.1 LGPL-2.1+ LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0+ LGPL-3.0-only LGPL-3.0-or-later",
+    "MIT": "MIT MIT-0", "MPL": "MPL-1.1 MPL-2.0", "Unlicense": "Unlicense", "Zlib": "Zlib",
+}
+_TEMPLATES = [(k, t) for k, texts in NOTICES.items() for t in texts] + [(k, f"SPDX-License-Identifier: {i}") for k, ids in SPDX.items() for i in ids.split()]
+#: An SPDX tag with its expression: identifiers, joined by operators.
+_TAG = r"(?i)SPDX-License-Identifier:[ \t]*([(]*[a-z0-9.+-]+[)]*(?:[ \t]+(?:or|and|with)[ \t]+[(]*[a-z0-9.+-]+[)]*)*)"
 UNKNOWN = "unknown"
 #: Paragraphs of the corpus that stand for all other text in training.
 SAMPLE = 3_000
@@ -58,24 +82,52 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b)))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def _notices(spark: SparkSession) -> DataFrame:
+    """family and notices: the word pairs of each of its notices."""
+    rows = spark.createDataFrame(_TEMPLATES, "family string, notice string").select("family", _pairs(_words(F.col("notice"))).alias("notice"))
+    return rows.groupBy("family").agg(F.collect_list("notice").alias("notices"))
+
+
+def _shared(notices: str, own: Column) -> Column:
+    """The largest share of a notice's word pairs that are among ``own``."""
+    return F.array_max(F.transform(notices, lambda n: F.size(F.array_intersect(n, own)) / F.size(n)))
+
+
+def _statements(line: Column) -> Column:
+    """The words of a line; each identifier of an SPDX tag stands by itself, since a tag can name several licences."""
+    ids = F.flatten(F.transform(F.regexp_extract_all(line, F.lit(_TAG), F.lit(1)), lambda x: _words(x)))
+    ids = F.filter(ids, lambda w: ~w.isin("or", "and", "with"))
+    tagged = F.concat(F.array(_words(F.regexp_replace(line, _TAG, " "))), F.transform(ids, lambda w: F.array(F.lit("spdx-license-identifier"), w)))
+    return F.when(F.lower(line).contains("spdx-license-identifier:"), tagged).otherwise(F.array(_words(line)))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, position, start (in code points) and words of every line of text that has a word."""
-    lines = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return _once(lines, _words(F.col("line")), "words").drop("line").where("size(words) > 1")
+def paragraphs(lines: DataFrame) -> DataFrame:
+    """The columns of ``lines`` with words instead of line, for every statement of two words or more."""
+    return lines.select("*", F.explode(_statements(F.col("line"))).alias("words")).drop("line").where("size(words) > 1")
 
 
 def _training(spark: SparkSession, corpus: DataFrame, sample: int) -> DataFrame:
-    notices = spark.createDataFrame([(k, t) for k, texts in NOTICES.items() for t in texts], "label string, text string").select("label", _words(F.col("text")).alias("words"))
-    # Each notice whole and in forty variants without about one word in seven, and after some words of other text.
+    notices = spark.createDataFrame(_TEMPLATES, "label string, text string").select("label", _words(F.col("text")).alias("words"))
+    # Each notice whole and in forty variants without about one word in seven; of three words or fewer, none can be missing.
     varied = notices.select("label", "words", F.explode(F.sequence(F.lit(0), F.lit(40))).alias("k"))
-    known = varied.select("label", F.when(F.col("k") == 0, F.col("words")).otherwise(F.filter("words", lambda w: F.pmod(F.xxhash64(w, "k"), F.lit(7)) > 0)).alias("words"))
-    others = paragraphs(corpus).limit(sample).select(F.lit(UNKNOWN).alias("label"), "words")
+    known = varied.select("label", F.when((F.col("k") == 0) | (F.size("words") <= 3), F.col("words")).otherwise(F.filter("words", lambda w: F.pmod(F.xxhash64(w, "k"), F.lit(7)) > 0)).alias("words"))
+    # Notices in the corpus are no other text.
+    every = _notices(spark).agg(F.flatten(F.collect_list("notices")).alias("every")).select("every", F.array_distinct(F.flatten("every")).alias("pairs"))
+    drawn = paragraphs(_lines(corpus)).limit(sample).crossJoin(F.broadcast(every))
+    drawn = _once(drawn, F.array_intersect("pairs", _pairs(F.col("words"))), "own").where(_shared("every", F.col("own")) < LEAST_SHARED)
+    others = drawn.select(F.lit(UNKNOWN).alias("label"), "words")
     plain = F.expr("filter(words, w -> not array_contains(array('license', 'licensed', 'gnu', 'apache', 'mit', 'bsd', 'cc', 'copyright', 'gpl'), w))")
-    near = known.select(F.lit(UNKNOWN).alias("label"), plain.alias("words"))
-    return known.unionByName(others.select("label", plain.alias("words"))).unionByName(near).where("size(words) > 0")
+    # A notice that names no licence stays as it is without these words, and is no example of other text.
+    near = known.where(F.size(plain) < F.size("words")).select(F.lit(UNKNOWN).alias("label"), plain.alias("words"))
+    rows = known.unionByName(near).withColumn("drawn", F.lit(False)).unionByName(others.select("label", plain.alias("words"), F.lit(True).alias("drawn")))
+    return rows.where("size(words) > 0")
 
 
 class Licences:
@@ -94,26 +146,23 @@ def fit(spark: SparkSession, corpus: DataFrame, sample: int = SAMPLE) -> Licence
     """Train on the notices and at most ``sample`` paragraphs of ``corpus``."""
     labels = sorted([*NOTICES, UNKNOWN])
     rows = _training(spark, corpus, sample).withColumn("class", F.array_position(F.lit(labels), F.col("label")).cast("double") - 1)
-    rows = rows.withColumn("back", F.pmod(F.xxhash64("words"), F.lit(4)) == 0).coalesce(4).cache()
+    rows = rows.withColumn("back", F.col("drawn") & (F.pmod(F.xxhash64("words"), F.lit(4)) == 0)).coalesce(4).cache()
     grams = [NGram(n=2, inputCol="words", outputCol="pairs"), SQLTransformer(statement="SELECT *, concat(words, pairs) AS grams FROM __THIS__"),
              CountVectorizer(inputCol="grams", outputCol="features", minDF=2, binary=True),
              LogisticRegression(labelCol="class", regParam=1e-3, elasticNetParam=0.5, maxIter=60, family="multinomial")]
-    model = Pipeline(stages=grams).fit(rows.where("not back or label <> 'unknown'"))
-    held = _predicted(model, labels, rows.where("back and label = 'unknown'").select("words"))
+    model = Pipeline(stages=grams).fit(rows.where("not back"))
+    held = _predicted(model, labels, rows.where("back").select("words"))
     least = held.agg(F.percentile(F.when(F.col("family") != UNKNOWN, F.col("p")).otherwise(0.0), F.lit(1 - FALSE_RATE)).alias("q")).first().q or 0.0
     rows.unpersist()
     return Licences(model, labels, max(0.5, min(least, 0.95)))
 
 
 def find_licences(docs: DataFrame, licences: Licences) -> DataFrame:
-    """One row for each paragraph that declares a licence: doc_id, position (line number), family, probability, shared.
+    """One row for each licence that a paragraph declares: doc_id, position (line number), family, probability, shared.
 
     ``docs`` needs doc_id and text; null and empty texts have no paragraphs.
     ``shared`` is the largest share of a notice's word pairs that the paragraph has.
     """
-    found = _predicted(licences.model, licences.labels, paragraphs(docs)).where((F.col("family") != UNKNOWN) & (F.col("p") >= licences.least))
-    notices = docs.sparkSession.createDataFrame([(k, t) for k, texts in NOTICES.items() for t in texts], "family string, notice string")
-    notices = notices.select("family", _pairs(_words(F.col("notice"))).alias("notice")).groupBy("family").agg(F.collect_list("notice").alias("notices"))
-    own = _pairs(F.col("words"))
-    shared = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, own)) / F.size(n)))
-    return found.join(F.broadcast(notices), "family").select("doc_id", "position", "family", F.col("p").alias("probability"), shared.alias("shared")).where(F.col("shared") >= LEAST_SHARED)
+    found = _predicted(licences.model, licences.labels, paragraphs(_lines(docs))).where((F.col("family") != UNKNOWN) & (F.col("p") >= licences.least))
+    found = found.join(F.broadcast(_notices(docs.sparkSession)), "family")
+    return found.select("doc_id", "position", "family", F.col("p").alias("probability"), _shared("notices", _pairs(F.col("words"))).alias("shared")).where(F.col("shared") >= LEAST_SHARED)
