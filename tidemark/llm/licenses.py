@@ -120,7 +120,9 @@ def _training(spark: SparkSession, corpus: DataFrame, sample: int) -> DataFrame:
     known = varied.select("label", F.when((F.col("k") == 0) | (F.size("words") <= 3), F.col("words")).otherwise(F.filter("words", lambda w: F.pmod(F.xxhash64(w, "k"), F.lit(7)) > 0)).alias("words"))
     # Notices in the corpus are no other text.
     every = _notices(spark).agg(F.flatten(F.collect_list("notices")).alias("every")).select("every", F.array_distinct(F.flatten("every")).alias("pairs"))
-    drawn = paragraphs(_lines(corpus)).limit(sample).crossJoin(F.broadcast(every))
+    # Drawn by a hash over all documents, so that neither the order of files nor one long document decides.
+    lines = _lines(corpus).where(F.col("line").rlike("[A-Za-z0-9][^A-Za-z0-9]+[A-Za-z0-9]")).orderBy(F.xxhash64("doc_id", "position"), "line").limit(sample)
+    drawn = paragraphs(lines).crossJoin(F.broadcast(every))
     drawn = _once(drawn, F.array_intersect("pairs", _pairs(F.col("words"))), "own").where(_shared("every", F.col("own")) < LEAST_SHARED)
     others = drawn.select(F.lit(UNKNOWN).alias("label"), "words")
     plain = F.expr("filter(words, w -> not array_contains(array('license', 'licensed', 'gnu', 'apache', 'mit', 'bsd', 'cc', 'copyright', 'gpl'), w))")
@@ -143,7 +145,7 @@ def _predicted(model: PipelineModel, labels: list[str], rows: DataFrame) -> Data
 
 
 def fit(spark: SparkSession, corpus: DataFrame, sample: int = SAMPLE) -> Licences:
-    """Train on the notices and at most ``sample`` paragraphs of ``corpus``."""
+    """Train on the notices and at most ``sample`` paragraphs drawn from all of ``corpus``; a quarter of these sets the least probability."""
     labels = sorted([*NOTICES, UNKNOWN])
     rows = _training(spark, corpus, sample).withColumn("class", F.array_position(F.lit(labels), F.col("label")).cast("double") - 1)
     rows = rows.withColumn("back", F.col("drawn") & (F.pmod(F.xxhash64("words"), F.lit(4)) == 0)).coalesce(4).cache()
