@@ -170,6 +170,14 @@ def test_secrets_alone_and_linked(spark, tmp_path):
     assert found == {1: "assign:2:23", 2: "access:0:20,linked:26:50", 3: "", 4: "", 5: "", 6: "hex:0:48", 7: "access:0:20", 8: ""}
 
 
+def test_secrets_in_endpoints(spark, tmp_path):
+    # All credentials here are made up for the test.
+    weak = "q7RtYp2LmZx9Kc4VbN8sWd3F"
+    rows = {f"postgres://app:{weak}@db.example.com/x": "linked:15:39", f"redis://:{weak}@db.example.com": "linked:9:33", f"https://a.example.com/x?sig={weak}": "linked:28:52",
+            f"https://a.example.com/{weak}/x": "", f"https://a.example.com:8080/{weak}/@x": ""}
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), str(tmp_path)).collect()
+    assert [r.spans for r in sorted(found)] == list(rows.values())
+
 def test_language_quality_and_licences_on_labelled_documents(spark, sf001, tmp_path):
     docs = spark.read.parquet(sf001 + "/documents.parquet")
     model = languages.fit(docs.where("doc_id % 5 <> 0"))

@@ -25,8 +25,10 @@ BASE = {
     "hex": (r"[0-9a-f]+", 0, 32),
 }
 #: Parts of credentials that need each other: candidates for secrets, and what completes them.
-CANDIDATE = r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{20,}={0,2}"
-ENDPOINT = r"(?:https?|s3|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[A-Za-z0-9][^\s\"'<>]{3,}"
+CANDIDATE = r"(?:(?<![A-Za-z0-9+/])(?!(?<=:)//)|(?<=://))(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{20,}={0,2}"
+ENDPOINT = r"(?:https?|s3|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://(?::[^\s\"'<>@]+@)?[A-Za-z0-9][^\s\"'<>]{3,}"
+#: What stands before an endpoint's host: the scheme and user-info, whose password may hold a slash if no port number can be meant.
+BEFORE_HOST = r"^[a-z0-9]+://(?:(?:[^/?#]*|[^/?#:@]*:(?![0-9]*/)[^?#@]*)@)?"
 SCOPE = 400
 
 _SPAN = "array<struct<start:int,end:int>>"
@@ -52,6 +54,15 @@ def _spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column
     return F.when(F.size(found) > 0, F.aggregate(each, start, step, lambda done: done["spans"])).otherwise(F.array().cast(_SPAN))
 
 
+def _places(text: Column, endpoints: Column) -> Column:
+    """Host and path of each endpoint; user-info before them and query and fragment behind can hold secrets."""
+    def place(span, url):
+        before = F.length(F.regexp_extract(url, BEFORE_HOST, 0))
+        size = F.length(F.regexp_extract(F.substr(url, before + 1), r"^[^?#]*", 0))
+        return F.struct((span["start"] + before).alias("start"), (span["start"] + before + size).alias("end"))
+    return F.zip_with(endpoints, F.regexp_extract_all(text, F.lit(ENDPOINT), F.lit(0)), place)
+
+
 def _listed(kinds: list[tuple[str, Column]]) -> Column:
     """kind:start:end of all spans by start, then in the order of the kinds."""
     def ranked(rank: int, kind: str):
@@ -72,12 +83,14 @@ def find_secrets(docs: DataFrame, folder: str, scope: int = SCOPE) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     parts = {k: _spans(text, *v) for k, v in BASE.items()} | {"candidate": _spans(text, CANDIDATE), "endpoint": _spans(text, ENDPOINT)}
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), *[v.alias(k) for k, v in parts.items()])
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text", *[v.alias(k) for k, v in parts.items()])
+    places = F.when((F.size("candidate") > 0) & (F.size("endpoint") > 0), _places(text, F.col("endpoint"))).otherwise(F.array().cast(_SPAN))
+    found = found.withColumn("place", places).drop("text")
     found = stored(found, f"{folder}/parts")
 
-    weak = found.where("size(candidate) > 0").select("row", F.explode("candidate").alias("c"), "assign", "access", "hex", "endpoint")
+    weak = found.where("size(candidate) > 0").select("row", F.explode("candidate").alias("c"), "assign", "access", "hex", "place")
     inside = lambda kind: F.exists(kind, lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
-    weak = weak.where(~(inside("assign") | inside("access") | inside("hex") | inside("endpoint"))).select("row", "c", F.floor(F.col("c.start") / scope).alias("cell"))
+    weak = weak.where(~(inside("assign") | inside("access") | inside("hex") | inside("place"))).select("row", "c", F.floor(F.col("c.start") / scope).alias("cell"))
     others = (found.where("size(candidate) > 0").select("row", F.explode(F.concat("access", "endpoint")).alias("o"))
               .select("row", "o", F.explode(F.sequence(F.floor((F.col("o.start") - scope) / scope) - 1, F.floor((F.col("o.end") + scope) / scope))).alias("cell")))
     near = (F.col("o.start") - F.col("c.end") <= scope) & (F.col("c.start") - F.col("o.end") <= scope)
