@@ -178,6 +178,15 @@ def test_secrets_in_endpoints(spark, tmp_path):
     found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), str(tmp_path)).collect()
     assert [r.spans for r in sorted(found)] == list(rows.values())
 
+
+@pytest.mark.parametrize("times", [1, 20, 60, 200])
+def test_long_secrets_are_linked_on_both_sides(spark, tmp_path, times):
+    # All credentials here are made up for the test.
+    weak, access = "q7RtYp2LmZx9Kc4VbN8sWd3F" * times, "AKIA" + "B2" * 8
+    rows = [(0, f"{weak} {access}"), (1, f"{access} {weak}"), (2, weak + " " * 400 + access), (3, weak + " " * 401 + access)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert [len(r.linked) for r in sorted(found)] == [1, 1, 1, 0]
+
 def test_language_quality_and_licences_on_labelled_documents(spark, sf001, tmp_path):
     docs = spark.read.parquet(sf001 + "/documents.parquet")
     model = languages.fit(docs.where("doc_id % 5 <> 0"))

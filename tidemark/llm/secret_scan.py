@@ -90,9 +90,11 @@ def find_secrets(docs: DataFrame, folder: str, scope: int = SCOPE) -> DataFrame:
 
     weak = found.where("size(candidate) > 0").select("row", F.explode("candidate").alias("c"), "assign", "access", "hex", "place")
     inside = lambda kind: F.exists(kind, lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
-    weak = weak.where(~(inside("assign") | inside("access") | inside("hex") | inside("place"))).select("row", "c", F.floor(F.col("c.start") / scope).alias("cell"))
+    weak = weak.where(~(inside("assign") | inside("access") | inside("hex") | inside("place")))
+    # A candidate can be longer than a cell, and what completes it lies before its start or behind its end.
+    weak = weak.select("row", "c", F.explode(F.array_distinct(F.array(F.floor(F.col("c.start") / scope), F.floor(F.col("c.end") / scope)))).alias("cell"))
     others = (found.where("size(candidate) > 0").select("row", F.explode(F.concat("access", "endpoint")).alias("o"))
-              .select("row", "o", F.explode(F.sequence(F.floor((F.col("o.start") - scope) / scope) - 1, F.floor((F.col("o.end") + scope) / scope))).alias("cell")))
+              .select("row", "o", F.explode(F.sequence(F.floor((F.col("o.start") - scope) / scope), F.floor((F.col("o.end") + scope) / scope))).alias("cell")))
     near = (F.col("o.start") - F.col("c.end") <= scope) & (F.col("c.start") - F.col("o.end") <= scope)
     linked = (weak.join(others, ["row", "cell"]).where(near).groupBy("row").agg(F.array_sort(F.collect_set("c")).alias("linked")))
     out = found.join(linked, "row", "left").withColumn("linked", F.coalesce("linked", F.array().cast(_SPAN)))
