@@ -224,3 +224,18 @@ def test_main_text_leaves_out_what_surrounds_it():
     costs = page_text.Costs({}, frozenset())
     assert page_text.main_text(page, costs) == "Head & tail\nFirst linked words\nSecond\nitem"
     assert page_text.main_text(None, costs) == page_text.main_text("", costs) == page_text.main_text("<p></p>", costs) == ""
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='elementor-widget-container'><article>{}</article></div>", "<div class='content-sidebar-wrap'><main>{}</main><div class='sidebar'>see also</div></div>",
+    "<form id='page'><div>{}</div></form>", "<div class='content-sidebar-wrap'><div>{}</div><div class='sidebar'>see also</div></div>",
+    "<article>{}</article><div id='comments'><article>" + "reader says much " * 9 + "</article></div>"])
+def test_wrappers_of_the_content_are_no_asides(page):
+    own = "The long story of the page has many more words than all that stands around it, and it goes on for some time until it ends here with a last word."
+    assert page_text.main_text("<nav>menu one two</nav>" + page.format(own) + "<footer>us</footer>", page_text.Costs({}, frozenset())) == own
+
+
+def test_content_in_many_widgets():
+    texts = [f"This is part {i} of the story" for i in range(5)]
+    page = "".join(f"<div class='elementor-widget-container'><p>{t}</p></div>" for t in texts)
+    assert page_text.main_text(page, page_text.Costs({}, frozenset())) == "\n".join(texts)

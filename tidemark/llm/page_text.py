@@ -6,7 +6,7 @@ highest sum, which one scan finds.  Tag costs come from labelled pages: pages
 that mark their content with an ``article`` or ``main`` element tell how much of
 the text under each kind of element belongs to the content.  Classes of elements
 that practically never hold content, and a list of usual ones, are left out
-wherever they stand.
+unless they enclose the page's content.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ _ASIDE = frozenset("head nav footer aside form button select dialog menu svg obj
 _ASIDE_MARKS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies consent disqus footer
     masthead menu modal nav navbar navigation newsletter notice notices notification popup promo related respond search share sharing sidebar
     skip social sponsor sponsored subscribe toolbar widget""".split())
+#: Share of the page's words above which an element is no aside: if only a part of a class or id is a listed word
+#: (or it is a form), if a whole class or id is, and for elements such as nav, which never are the content by their length.
+_PART, _WHOLE, _NEVER = 0.5, 0.9, 1.0
 
 
 class Costs(NamedTuple):
@@ -45,15 +48,30 @@ class Costs(NamedTuple):
     aside: frozenset[str]
 
 
-def _kind(name: str, more: str) -> tuple[str, bool]:
-    """An element's kind (name and class or id) and whether the usual lists leave it out."""
-    marks = [m[2] or m[3] or m[4] or "" for m in _MARKS.finditer(more)] if "=" in more else []
-    words = {w for m in marks for w in re.split(r"[^a-z]+", m.lower())}
-    out = name in _ASIDE or name == "header" and "article" not in words or bool(words & _ASIDE_MARKS) and name not in ("html", "body", "main", "article")
-    return " ".join([name, *sorted(m.lower() for m in marks)]), out
+class _Element(NamedTuple):
+    """An open element: its name, kind (name and class or id), listed words, and the share of words up to which it is an aside (0 if it is none)."""
 
+    name: str
+    kind: str
+    words: frozenset[str]
+    share: float
+    at: int
 
-def _walk(page: str) -> Iterator[tuple[str, list[tuple[str, str, bool]], str]]:
+
+def _element(name: str, more: str, at: int) -> _Element:
+    marks = [(m[2] or m[3] or m[4] or "").lower() for m in _MARKS.finditer(more)] if "=" in more else []
+    words = {w for m in marks for w in re.split(r"[^a-z]+", m)}
+    listed = words & _ASIDE_MARKS if name not in ("html", "body", "main", "article") else set()
+    if name in _ASIDE and name != "form" or name == "header" and "article" not in words:
+        share = _NEVER
+    elif listed:
+        share = _WHOLE if any(w in listed for m in marks for w in m.split()) else _PART
+    else:
+        share = _PART if name == "form" else 0.0
+    return _Element(name, " ".join([name, *sorted(marks)]), frozenset(listed), share, at)
+
+
+def _walk(page: str) -> Iterator[tuple[str, list[_Element], str]]:
     """The text pieces of a page, each with the open elements around it and the tag that ends it."""
     at, open_now = 0, []
     for tag in _TAG.finditer(page):
@@ -63,26 +81,62 @@ def _walk(page: str) -> Iterator[tuple[str, list[tuple[str, str, bool]], str]]:
         if not name or name in _VOID:
             continue
         if not tag["end"]:
-            if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_now and open_now[-1][0] == name:
+            if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_now and open_now[-1].name == name:
                 open_now = open_now[:-1]
-            open_now = [*open_now, (name, *_kind(name, tag["more"] or ""))]
+            open_now = [*open_now, _element(name, tag["more"] or "", at)]
         else:
             for k in range(len(open_now) - 1, -1, -1):
-                if open_now[k][0] == name:
+                if open_now[k].name == name:
                     open_now = open_now[:k]
                     break
     yield page[at:], open_now, ""
 
 
+def _pieces(page: str, learned: frozenset[str] = frozenset()) -> Iterator[tuple[str, list[_Element], str, bool]]:
+    """The pieces of ``_walk``, and whether each lies in an aside.
+
+    Page builders and themes name wrappers of the whole content like asides.  An
+    element is none if it encloses the longest article or main element or most of
+    the page's words; nor are parts of a class that together hold most of them.
+    """
+    pieces = list(_walk(page))
+    limit = lambda e: e.share or _WHOLE * (e.kind in learned)
+    counted = [(len(text.split()), around) for text, around, _ in pieces if text.strip()]
+    every = sum(n for n, _ in counted)
+    own, marked, above, total = defaultdict(int), defaultdict(int), {}, 0
+    for n, around in counted:
+        free = all(e.share < _NEVER for e in around)
+        total += n * free
+        for i, e in enumerate(around):
+            if e.name in ("article", "main"):
+                marked[e.name, e.at] += n
+                above[e.name, e.at] = around[:i]
+            elif free and limit(e):
+                own[e] += n
+    kept = {e.at for e, n in own.items() if n > limit(e) * total}
+    for name in ("article", "main"):
+        if longest := max((k for k in marked if k[0] == name), key=marked.get, default=None):
+            kept |= {e.at for e in above[longest] if e.share < _NEVER or 2 * marked[longest] > every}
+    by_word = defaultdict(int)
+    for n, around in counted:
+        if all(e.share < _NEVER for e in around):
+            for word in {w for e in around if e.share == _PART and e.at not in kept for w in e.words}:
+                by_word[word] += n
+    usual = {w for w, n in by_word.items() if n > _PART * total}
+    aside = lambda e: limit(e) and e.at not in kept and not (e.share == _PART and e.words and e.words <= usual)
+    for text, around, tag in pieces:
+        yield text, around, tag, any(aside(e) for e in around)
+
+
 def _shares(batches) -> Iterator[pa.RecordBatch]:
     """Words under each kind of element, inside and outside the marked content; what the usual lists leave out does not count."""
     inside, total = defaultdict(int), defaultdict(int)
     for batch in batches:
         for page in batch["html"].to_pylist():
-            for text, around, _ in _walk(page or ""):
-                n = 0 if any(out for *_, out in around) else len(text.split())
-                marked = any(name in ("article", "main") for name, _, _ in around)
-                for kind in {kind for _, kind, _ in around} if n else ():
+            for text, around, _, out in _pieces(page or ""):
+                n = 0 if out else len(text.split())
+                marked = any(e.name in ("article", "main") for e in around)
+                for kind in {e.kind for e in around} if n else ():
                     total[kind] += n
                     inside[kind] += n * marked
     kinds = list(total)
@@ -104,15 +158,15 @@ def main_text(page: str | None, costs: Costs) -> str:
     """The blocks of the best run, each with single spaces, joined by line feeds; empty if there is none."""
     blocks: list[tuple[float, str]] = []
     text, around_block = "", []
-    for piece, around, tag in _walk(page or ""):
-        if not any(out or kind in costs.aside for _, kind, out in around):
+    for piece, around, tag, out in _pieces(page or "", costs.aside):
+        if not out:
             text += piece
             if piece.strip():
                 around_block = around
         if tag and tag not in _INLINE:
             own = " ".join(entities.unescape(text).split())
             if own:
-                blocks.append((sum(costs.cost.get(kind, float(" " in kind)) for name, kind, _ in around_block if name not in ("html", "body")), own))
+                blocks.append((sum(costs.cost.get(kind, float(" " in kind)) for kind in (e.kind for e in around_block if e.name not in ("html", "body"))), own))
             text = ""
         elif tag == "br":
             text += " "
