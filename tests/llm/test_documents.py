@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import copies, decontamination, languages, packing, page_text, pieces, quality, secret_scan, similarity
 from tidemark.llm.components import components
@@ -77,6 +78,17 @@ def test_similar_documents_match_all_pairs(docs, texts, tmp_path, block_tokens):
     assert sorted((order(r.doc_id), r.n_shingles, r.n_links, order(r.component_id)) for r in found) == expected
 
 
+def test_sets_of_a_chained_family_only_go_where_partners_go(spark):
+    """200 pairs of near copies, chained into one family by one signature between neighbours."""
+    sets = spark.range(400).select(F.col("id").alias("set_key"), F.lit(0).cast("long").alias("family"), F.lit(50).alias("n"))
+    own = sets.selectExpr("set_key", "set_key div 2 as signature")
+    chain = sets.where("set_key % 2 = 1 and set_key < 399").selectExpr("set_key", "1000 + set_key as signature")
+    chained = own.union(chain).union(chain.selectExpr("set_key + 1", "signature"))
+    places = similarity.meeting_places(sets, chained, 1000).collect()
+    assert {r.blocks for r in places} == {1} and len(places) <= 800
+    assert {r.set_key for r in places} == set(range(400))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(9, 10)])
 def test_linked_sets_share_a_signature(threshold):
     rng, sign = np.random.default_rng(0), similarity.Signatures(threshold)

@@ -12,8 +12,11 @@ threshold.  The join finds every such link in four steps:
    Nearly all signatures have one holder.  They are shuffled packed, in 6 bytes,
    and only those held twice are joined to their sets.  Packing keeps 44 bits or
    more of a signature; a chance match only makes a family larger.
-3. Sets connected by signatures form a family, which meets in one task, or, if
-   it is large, in one task for each pair of its blocks.
+3. Sets connected by signatures form a family, which meets in one task.  Shared
+   passages can chain unrelated sets into a large family.  There a set only goes
+   where a possible partner goes: all holders of a signature meet at the smallest
+   of them, and two sets with several meeting places are compared at the first.
+   A meeting place that is still too large is joined in pairs of blocks.
 4. In a family the sets are paths of a prefix tree whose order puts the most
    frequent n-grams first.  A depth-first walk keeps the overlap of the current
    path with every other set, so sets under one node share the work above it.
@@ -40,7 +43,7 @@ from tidemark.llm import arrays as ar
 from tidemark.llm.components import components
 from tidemark.llm.tables import sized, stored, without_rows
 
-#: N-grams of a family that one task may hold; larger families are joined block by block.
+#: N-grams of a family or meeting place that one task may hold; larger ones are split.
 BLOCK_TOKENS = 500_000
 #: Signatures that a task gathers before it packs them (about 50 bytes of memory each).
 CHUNK_SIGNATURES = 1_000_000
@@ -186,6 +189,33 @@ def _repeated(batches) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(chunk), pa.array(place), pa.array(bucket << 32 | rest[held].astype(np.int64))], ["chunk", "place", "signature"])
 
 
+def _signatures_of(threshold: Fraction, size: int):
+    """Map batches of (set_key, text) to a row for each signature of each set."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        sign = Signatures(threshold)
+        for batch in ar.slices(batches):
+            found = [sign.of(s) if len(s) else s for s in _sets(batch, size)]
+            keys = np.repeat(np.asarray(batch["set_key"]), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(found).view(np.int64))], ["set_key", "signature"])
+    return run
+
+
+def meeting_places(members: DataFrame, signatures: DataFrame, most: int) -> DataFrame:
+    """Where each set is compared: set_key, place, blocks of the place, and the set's places before it.
+
+    ``members`` has set_key, family and n, the size of the set; ``signatures`` has
+    the signatures of the sets in families of more than ``most`` n-grams.
+    """
+    hubs = signatures.groupBy("signature").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    apart = signatures.join(hubs, "signature").groupBy("set_key").agg(F.sort_array(F.collect_set("hub")).alias("places"))
+    small = members.groupBy("family").agg(F.sum("n").alias("n")).where(F.col("n") <= most).select("family")
+    whole = members.join(small, "family").select("set_key", F.array("family").alias("places"))
+    each = whole.unionByName(apart).select("set_key", "places", F.explode("places").alias("place"))
+    blocks = each.join(members.select("set_key", "n"), "set_key").groupBy("place").agg(F.ceil(F.sum("n") / most).alias("blocks"))
+    return each.join(blocks, "place").select("set_key", "place", "blocks", F.filter("places", lambda p: p < F.col("place")).alias("earlier"))
+
+
 def _tokens_of(size: int):
     """Map batches of wanted documents to their sets, as bytes of 64-bit hashes."""
 
@@ -195,16 +225,23 @@ def _tokens_of(size: int):
             right = [i for i, k in enumerate(batch["set_key"].to_pylist()) if len(sets[i]) and _key(sets[i]) == k]
             part = batch.take(pa.array(right, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [part["family"], part["set_key"], part["blocks"], part["copies"], pa.array([sets[i].tobytes() for i in right], pa.binary())],
-                ["family", "set_key", "blocks", "copies", "tokens"])
+                [part["set_key"], part["copies"], part["places"], pa.array([sets[i].tobytes() for i in right], pa.binary())],
+                ["set_key", "copies", "places", "tokens"])
     return run
 
 
-def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | None = None,
+              earlier: list[list[int]] | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """Each set's number and the numbers of the sets it links with.
 
     ``block``: if given, only sets of different blocks are compared.
+    ``earlier``: if given, sets that have a value of it in common are not compared.
     """
+    met: dict[int, list[int]] = {}
+    for i, places in enumerate(earlier or []):
+        for place in places:
+            met.setdefault(place, []).append(i)
+    met_at = {place: np.array(found) for place, found in met.items() if len(found) > 1}
     n_sets, sizes = len(sets), np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(n_sets), sizes)
     token, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -230,6 +267,9 @@ def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | N
         need[i] = sizes.sum() + 1
         if block is not None:
             need[block == block[i]] = sizes.sum() + 1
+        for place in earlier[i] if earlier else ():
+            if place in met_at:
+                need[met_at[place]] = sizes.sum() + 1
         while (overlap + (len(path) - depth) >= need).any():
             if depth == len(path):
                 yield i, np.flatnonzero(overlap >= need)
@@ -241,7 +281,7 @@ def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | N
 
 
 def _join_families(threshold: Fraction):
-    """Map batches sorted by (family, block pair) to links: one row for each set that has any."""
+    """Map batches sorted by place and block pair to links: one row for each set that has any."""
 
     def links(rows: list[tuple]) -> tuple[list, list, list]:
         unique = {r[1]: r for r in rows}  # a repeated row brings its set again
@@ -250,7 +290,7 @@ def _join_families(threshold: Fraction):
         copies = np.array([r[2] for r in unique.values()])
         block = np.array([r[4] for r in unique.values()]) if rows[0][5] else None
         out: tuple[list, list, list] = ([], [], [])
-        for i, found in tree_join(sets, threshold, block):
+        for i, found in tree_join(sets, threshold, block, [r[6] for r in unique.values()]):
             out[0].append(keys[i])
             out[1].append(min(keys[i], *(keys[j] for j in found)))
             out[2].append(int(copies[found].sum()))
@@ -265,8 +305,8 @@ def _join_families(threshold: Fraction):
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(n, pa.int64())], ["set_key", "least", "n_links"])
 
         for batch in batches:
-            columns = [batch[c] for c in ("group", "set_key", "copies", "tokens", "block", "apart")]
-            for k in range(batch.num_rows):  # one row at a time: a batch may hold many families
+            columns = [batch[c] for c in ("group", "set_key", "copies", "tokens", "block", "apart", "earlier")]
+            for k in range(batch.num_rows):  # one row at a time: a batch may hold many groups
                 row = tuple(c[k].as_py() for c in columns)
                 if row[0] != now:
                     yield from flush()
@@ -311,16 +351,19 @@ def similar_documents(docs: DataFrame, folder: str, threshold: Fraction = Fracti
                .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"))
                .join(families.withColumnRenamed("node", "set_key"), "set_key"))
     members = stored(members.select("set_key", "copies", "n", F.col("component").alias("family"), "row.doc_id", "row.text_key"), f"{folder}/members")
-    volume = members.groupBy("family").agg(F.ceil(F.sum("n") / block_tokens).alias("blocks"))
-    wanted = members.join(volume, "family").drop("n")
-    picked = sized(wanted.withColumnsRenamed({"doc_id": "at_id", "text_key": "at_key"}), members.count())
-    texts = rows.join(picked, rows.doc_id.eqNullSafe(F.col("at_id")) & (rows.text_key == F.col("at_key")))
-    tokens = (texts.select("family", "set_key", "blocks", "copies", "text")
-              .mapInArrow(_tokens_of(size), "family long, set_key long, blocks long, copies long, tokens binary"))
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
-    met_in = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, own).alias("a"), F.greatest(b, own).alias("b"))))
-    placed = tokens.select("*", own.alias("block"), met_in.alias("pair")).withColumns({"group": F.xxhash64("family", "pair"), "apart": F.expr("pair.a <> pair.b")})
-    links = stored(placed.repartition("group").sortWithinPartitions("group").select("group", "set_key", "copies", "tokens", "block", "apart")
+    def texts(wanted: DataFrame, *columns: str) -> DataFrame:
+        picked = sized(wanted.withColumnsRenamed({"doc_id": "at_id", "text_key": "at_key"}))
+        return rows.join(picked, rows.doc_id.eqNullSafe(F.col("at_id")) & (rows.text_key == F.col("at_key"))).select(*columns, "text")
+
+    large = members.join(members.groupBy("family").agg(F.sum("n").alias("volume")).where(F.col("volume") > block_tokens), "family", "left_semi")
+    signatures = stored(texts(large.select("set_key", "doc_id", "text_key"), "set_key").mapInArrow(_signatures_of(threshold, size), "set_key long, signature long"), f"{folder}/signatures")
+    places = meeting_places(members, signatures, block_tokens).groupBy("set_key").agg(F.collect_list(F.struct("place", "blocks", "earlier")).alias("places"))
+    wanted = stored(members.join(places, "set_key").select("set_key", "copies", "places", "doc_id", "text_key"), f"{folder}/places")
+    tokens = texts(wanted, "set_key", "copies", "places").mapInArrow(_tokens_of(size), f"set_key long, copies long, places {wanted.schema['places'].dataType.simpleString()}, tokens binary")
+    each = tokens.select("set_key", "copies", "tokens", F.inline("places")).withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
+    met_in = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, "block").alias("a"), F.greatest(b, "block").alias("b"))))
+    placed = each.select("*", met_in.alias("pair")).withColumns({"group": F.xxhash64("place", "pair"), "apart": F.expr("pair.a <> pair.b")})
+    links = stored(placed.repartition("group").sortWithinPartitions("group").select("group", "set_key", "copies", "tokens", "block", "apart", "earlier")
                    .mapInArrow(_join_families(threshold), "set_key long, least long, n_links long"), f"{folder}/links")
 
     joined = components(links.select("set_key", "least"), f"{folder}/components").withColumnRenamed("node", "set_key")
