@@ -8,7 +8,6 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.llm import copies, decontamination, languages, packing, page_text, pieces, quality, secret_scan, similarity
 from tidemark.llm.components import components
@@ -27,7 +26,9 @@ def texts():
     words = [f"w{i}" for i in range(400)]
     base = [" ".join(rng.choices(words, k=60)) for _ in range(20)]
     near = [b.replace(b.split()[30], "changed", 1) for b in base[:8]]
-    return [*base, *near, base[0].replace(" ", "  \n"), base[0], None, "", " \t\n", "one", "one two", "ONE two", " ".join(rng.choices(words, k=9000))]
+    chain = rng.choices(words, k=200)  # each text links with its neighbours in the chain only
+    steps = [" ".join(chain[3 * k:3 * k + 100]) for k in range(20)]
+    return [*base, *near, base[0].replace(" ", "  \n"), base[0], None, "", " \t\n", "one", "one two", "ONE two", " ".join(rng.choices(words, k=9000)), *steps]
 
 
 @pytest.fixture(scope="module")
@@ -62,8 +63,8 @@ def test_without_copies_keeps_columns(docs, texts, tmp_path):
     assert kept.count() == len({re.sub(r"[ \t-\r]", "", t or "") for t in texts})
 
 
-@pytest.mark.parametrize("block_tokens", [500_000, 100])
-def test_similar_documents_match_all_pairs(docs, texts, tmp_path, block_tokens):
+@pytest.mark.parametrize("block_tokens, meeting_sets", [(500_000, 4_000), (100, 2)])
+def test_similar_documents_match_all_pairs(docs, texts, tmp_path, block_tokens, meeting_sets):
     rows, sets = rows_of(texts), []
     for _, t in rows:
         w = re.findall(r"[^ \t-\r]+", (t or "").lower())
@@ -74,21 +75,10 @@ def test_similar_documents_match_all_pairs(docs, texts, tmp_path, block_tokens):
         root = [min([root[i], *(root[j] for j in links[i])]) for i in range(len(rows))]
     least = {r: min(order(rows[i][0]) for i in range(len(rows)) if root[i] == r) for r in set(root)}
     expected = sorted((order(rows[i][0]), len(sets[i]), len(links[i]), least[root[i]]) for i in range(len(rows)))
-    found = similarity.similar_documents(docs, str(tmp_path), block_tokens=block_tokens).collect()
+    found = similarity.similar_documents(docs, str(tmp_path), block_tokens=block_tokens, meeting_sets=meeting_sets).collect()
     assert sorted((order(r.doc_id), r.n_shingles, r.n_links, order(r.component_id)) for r in found) == expected
 
 
-def test_sets_of_a_chained_family_only_go_where_partners_go(spark):
-    """200 pairs of near copies, chained into one family by one signature between neighbours."""
-    sets = spark.range(400).select(F.col("id").alias("set_key"), F.lit(0).cast("long").alias("family"), F.lit(50).alias("n"))
-    own = sets.selectExpr("set_key", "set_key div 2 as signature")
-    chain = sets.where("set_key % 2 = 1 and set_key < 399").selectExpr("set_key", "1000 + set_key as signature")
-    chained = own.union(chain).union(chain.selectExpr("set_key + 1", "signature"))
-    places = similarity.meeting_places(sets, chained, 1000).collect()
-    assert {r.blocks for r in places} == {1} and len(places) <= 800
-    assert {r.set_key for r in places} == set(range(400))
-
-
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(9, 10)])
 def test_linked_sets_share_a_signature(threshold):
     rng, sign = np.random.default_rng(0), similarity.Signatures(threshold)
@@ -99,6 +89,20 @@ def test_linked_sets_share_a_signature(threshold):
         both = len(np.intersect1d(a, b))
         if not np.array_equal(a, b) and Fraction(both, len(a) + len(b) - both) >= threshold:
             assert np.intersect1d(sign.of(a), sign.of(b)).size
+            first, other = dict(sign.sketches(a)), dict(sign.sketches(b))
+            assert any(sum(x != y for x, y in zip(first[at], other[at])) <= sign.differ(at) for at in first.keys() & other.keys())
+
+
+def test_a_shared_passage_does_not_make_a_family():
+    """Sets that have a quarter of their n-grams in common agree in too few bytes to go on."""
+    rng, sign = np.random.default_rng(1), similarity.Signatures(Fraction(4, 5))
+    passage = rng.integers(0, 2**63, size=100).astype(np.uint64)
+    sets = [np.unique(np.append(passage, rng.integers(0, 2**63, size=300).astype(np.uint64))) for _ in range(50)]
+    at = sign.sketches(sets[0])[0][0]
+    rows = np.array([np.frombuffer(dict(sign.sketches(s))[at], np.uint8) for s in sets])
+    assert not list(similarity.alike(rows, sign.differ(at)))
+    rows[7] = rows[3]
+    assert [(i, list(near)) for i, near in similarity.alike(rows, sign.differ(at))] == [(3, [7])]
 
 
 def test_components_of_a_long_chain(spark, tmp_path):

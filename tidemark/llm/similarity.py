@@ -10,13 +10,13 @@ threshold.  The join finds every such link in four steps:
    part in common, whole.  Unlike a common n-gram, a whole common part is rare
    between unrelated texts, so frequent passages and words make no hot groups.
    Nearly all signatures have one holder.  They are shuffled packed, in 6 bytes,
-   and only those held twice are joined to their sets.  Packing keeps 44 bits or
-   more of a signature; a chance match only makes a family larger.
-3. Sets connected by signatures form a family, which meets in one task.  Shared
-   passages can chain unrelated sets into a large family.  There a set only goes
-   where a possible partner goes: all holders of a signature meet at the smallest
-   of them, and two sets with several meeting places are compared at the first.
-   A meeting place that is still too large is joined in pairs of blocks.
+   and only sets with one held twice go on.  Packing keeps 44 bits or more of a
+   signature; a chance match only costs time.
+3. All holders of a signature meet at the smallest of them with a sketch: a byte
+   for each of many parts.  Shared passages may give a common signature, but only
+   sets that can link agree in most bytes.  Sets connected by such agreement form
+   a family, which meets in one task, or, if it is large, in one task for each
+   pair of its blocks.
 4. In a family the sets are paths of a prefix tree whose order puts the most
    frequent n-grams first.  A depth-first walk keeps the overlap of the current
    path with every other set, so sets under one node share the work above it.
@@ -43,10 +43,12 @@ from tidemark.llm import arrays as ar
 from tidemark.llm.components import components
 from tidemark.llm.tables import sized, stored, without_rows
 
-#: N-grams of a family or meeting place that one task may hold; larger ones are split.
+#: N-grams of a family that one task may hold; larger families are joined block by block.
 BLOCK_TOKENS = 500_000
 #: Signatures that a task gathers before it packs them (about 50 bytes of memory each).
 CHUNK_SIGNATURES = 1_000_000
+#: Sketches that meet in one task; a larger meeting is split into pairs of blocks.
+MEETING_SETS = 4_000
 _CHECK_EVERY = 8
 
 
@@ -63,22 +65,43 @@ class Signatures:
         self.t, self.ends = threshold, [1]
         self.widen = max(widen, 1 / float(threshold) + 0.01)
 
+    def _grow(self) -> None:
+        self.ends.append(int(self.ends[-1] * self.widen) + 1)
+
     def _range(self, n: int) -> int:
         while self.ends[-1] < n:
-            self.ends.append(int(self.ends[-1] * self.widen) + 1)
+            self._grow()
         return int(np.searchsorted(self.ends, n))
 
-    def of(self, tokens: np.ndarray) -> np.ndarray:
-        n = len(tokens)
+    def _ranges(self, n: int) -> list[int]:
         at = self._range(n)
-        out = [self._parts(tokens, at)]
-        if n >= self.t * (self.ends[at] + 1):  # a larger set of the next range can link with this one
-            self._range(self.ends[at] + 1)
-            out.append(self._parts(tokens, at + 1))
-        return np.concatenate(out)
+        if n < self.t * (self.ends[at] + 1):
+            return [at]
+        self._range(self.ends[at] + 1)  # a larger set of the next range can link with this one
+        return [at, at + 1]
+
+    def of(self, tokens: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._parts(tokens, at) for at in self._ranges(len(tokens))])
+
+    def differ(self, at: int) -> int:
+        """The most n-grams in which linked sets of a range differ."""
+        while len(self.ends) <= at:
+            self._grow()
+        return int(2 * self.ends[at] * (1 - self.t) / (1 + self.t))
+
+    def sketches(self, tokens: np.ndarray) -> list[tuple[int, bytes]]:
+        """For each range of the set a byte for each of 3 * differ parts; linked sets disagree in at most ``differ`` of them."""
+        out = []
+        for at in self._ranges(len(tokens)):
+            k = 3 * self.differ(at)
+            if k:
+                part = ((tokens >> np.uint64(9)) % np.uint64(k)).astype(np.int64)
+                sums = np.bincount(part, (ar.mix(tokens) & np.uint64(0xFFFF)).astype(float), k)
+                out.append((at, sums.astype(np.int64).astype(np.uint8).tobytes()))
+        return out
 
     def _parts(self, tokens: np.ndarray, at: int) -> np.ndarray:
-        differ = int(2 * self.ends[at] * (1 - self.t) / (1 + self.t))
+        differ = self.differ(at)
         if not differ:
             return np.zeros(0, np.uint64)  # only equal sets link
         spare = max(1, (differ + 1) // 4)
@@ -175,9 +198,9 @@ def _describe(threshold: Fraction, size: int, bits: int):
 
 
 def _repeated(batches) -> Iterator[pa.RecordBatch]:
-    """Map rows sorted by bucket to the signatures that several chunks hold, with each holder's chunk and place."""
+    """Map rows sorted by bucket to the chunk and place of every set with a signature that several chunks hold."""
     rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("bucket", "chunk", "rests", "places"))))
-    for bucket, same in groupby(rows, key=itemgetter(0)):
+    for _, same in groupby(rows, key=itemgetter(0)):
         _, chunks, rests, places = zip(*same)
         rest = np.frombuffer(b"".join(rests), np.uint32)
         order = np.argsort(rest)
@@ -186,34 +209,85 @@ def _repeated(batches) -> Iterator[pa.RecordBatch]:
         if len(held):
             chunk = np.repeat(np.array(chunks), [len(r) // 4 for r in rests])[held]
             place = np.frombuffer(b"".join(places), np.uint16)[held].astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(chunk), pa.array(place), pa.array(bucket << 32 | rest[held].astype(np.int64))], ["chunk", "place", "signature"])
+            found = np.unique(np.stack([chunk, place]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["chunk", "place"])
 
 
-def _signatures_of(threshold: Fraction, size: int):
-    """Map batches of (set_key, text) to a row for each signature of each set."""
+def _signed(threshold: Fraction, size: int):
+    """Map batches of (set_key, text) to rows of set_key and signature, and rows of set_key, range and sketch."""
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         sign = Signatures(threshold)
         for batch in ar.slices(batches):
-            found = [sign.of(s) if len(s) else s for s in _sets(batch, size)]
-            keys = np.repeat(np.asarray(batch["set_key"]), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(found).view(np.int64))], ["set_key", "signature"])
+            sets, keys = _sets(batch, size), np.asarray(batch["set_key"])
+            found = [sign.of(s) for s in sets]
+            own = [(key, *x) for key, s in zip(keys.tolist(), sets) for x in sign.sketches(s)]
+            n, m = sum(len(f) for f in found), len(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(np.repeat(keys, [len(f) for f in found]), np.array([o[0] for o in own], np.int64))),
+                 pa.concat_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.nulls(m, pa.int64())]),
+                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array([o[1] for o in own], pa.int64())]),
+                 pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([o[2] for o in own], pa.binary())])],
+                ["set_key", "signature", "at", "sketch"])
+    return run
+
+
+def _hubs(batches) -> Iterator[pa.RecordBatch]:
+    """Map rows sorted by signature and set to each set beside the first holder of its signature, without the first holder's own row."""
+    last, hub = None, None
+    for batch in batches:
+        sign, key = np.asarray(batch["signature"]), np.asarray(batch["set_key"])
+        if not len(sign):
+            continue
+        new = np.append(sign[0] != last, sign[1:] != sign[:-1])
+        first = np.where(new, np.arange(len(sign)), -1)
+        first = np.maximum.accumulate(first)
+        hubs = np.where(first < 0, hub if hub is not None else 0, key[first])
+        last, hub = sign[-1], hubs[-1]
+        pairs = np.unique(np.stack([key, hubs])[:, key != hubs], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["set_key", "hub"])
+
+
+def alike(sketches: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Connect rows that disagree in at most ``most`` columns: a row and rows that it reaches first, until all are reached."""
+    left = np.arange(len(sketches))
+    while len(left):
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            i = queue.pop()
+            near = (sketches[left] != sketches[i]).sum(axis=1) <= most
+            if near.any():
+                yield int(i), left[near]
+                queue.extend(left[near])
+                left = left[~near]
+
+
+def _candidates(threshold: Fraction):
+    """Map sketches sorted by meeting to links between sets whose sketches allow one."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        sign = Signatures(threshold)
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("group", "at", "set_key", "sketch"))))
+        for (_, at), same in groupby(rows, key=itemgetter(0, 1)):
+            held = dict(r[2:] for r in same)  # a repeated row brings its set again
+            keys, a, b = np.array(list(held)), [], []
+            for i, near in alike(np.frombuffer(b"".join(held.values()), np.uint8).reshape(len(keys), -1), sign.differ(at)):
+                a.append(keys[near])
+                b.append(np.full(len(near), keys[i]))
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["set_key", "hub"])
     return run
 
 
-def meeting_places(members: DataFrame, signatures: DataFrame, most: int) -> DataFrame:
-    """Where each set is compared: set_key, place, blocks of the place, and the set's places before it.
+def in_blocks(rows: DataFrame, place: str) -> DataFrame:
+    """Rows of a place dealt into its ``blocks`` blocks: one row for each pair of blocks that holds its own.
 
-    ``members`` has set_key, family and n, the size of the set; ``signatures`` has
-    the signatures of the sets in families of more than ``most`` n-grams.
+    Adds block, group (place and pair of blocks) and apart (whether the pair is of different blocks).
     """
-    hubs = signatures.groupBy("signature").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    apart = signatures.join(hubs, "signature").groupBy("set_key").agg(F.sort_array(F.collect_set("hub")).alias("places"))
-    small = members.groupBy("family").agg(F.sum("n").alias("n")).where(F.col("n") <= most).select("family")
-    whole = members.join(small, "family").select("set_key", F.array("family").alias("places"))
-    each = whole.unionByName(apart).select("set_key", "places", F.explode("places").alias("place"))
-    blocks = each.join(members.select("set_key", "n"), "set_key").groupBy("place").agg(F.ceil(F.sum("n") / most).alias("blocks"))
-    return each.join(blocks, "place").select("set_key", "place", "blocks", F.filter("places", lambda p: p < F.col("place")).alias("earlier"))
+    own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, "block").alias("a"), F.greatest(b, "block").alias("b")))
+    placed = rows.withColumn("block", own).withColumn("pair", F.explode(pairs))
+    return placed.withColumns({"group": F.xxhash64(place, "pair"), "apart": F.expr("pair.a <> pair.b")})
 
 
 def _tokens_of(size: int):
@@ -225,23 +299,16 @@ def _tokens_of(size: int):
             right = [i for i, k in enumerate(batch["set_key"].to_pylist()) if len(sets[i]) and _key(sets[i]) == k]
             part = batch.take(pa.array(right, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [part["set_key"], part["copies"], part["places"], pa.array([sets[i].tobytes() for i in right], pa.binary())],
-                ["set_key", "copies", "places", "tokens"])
+                [part["family"], part["set_key"], part["blocks"], part["copies"], pa.array([sets[i].tobytes() for i in right], pa.binary())],
+                ["family", "set_key", "blocks", "copies", "tokens"])
     return run
 
 
-def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | None = None,
-              earlier: list[list[int]] | None = None) -> Iterator[tuple[int, np.ndarray]]:
+def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """Each set's number and the numbers of the sets it links with.
 
     ``block``: if given, only sets of different blocks are compared.
-    ``earlier``: if given, sets that have a value of it in common are not compared.
     """
-    met: dict[int, list[int]] = {}
-    for i, places in enumerate(earlier or []):
-        for place in places:
-            met.setdefault(place, []).append(i)
-    met_at = {place: np.array(found) for place, found in met.items() if len(found) > 1}
     n_sets, sizes = len(sets), np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(n_sets), sizes)
     token, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -267,9 +334,6 @@ def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | N
         need[i] = sizes.sum() + 1
         if block is not None:
             need[block == block[i]] = sizes.sum() + 1
-        for place in earlier[i] if earlier else ():
-            if place in met_at:
-                need[met_at[place]] = sizes.sum() + 1
         while (overlap + (len(path) - depth) >= need).any():
             if depth == len(path):
                 yield i, np.flatnonzero(overlap >= need)
@@ -281,7 +345,7 @@ def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | N
 
 
 def _join_families(threshold: Fraction):
-    """Map batches sorted by place and block pair to links: one row for each set that has any."""
+    """Map batches sorted by (family, block pair) to links: one row for each set that has any."""
 
     def links(rows: list[tuple]) -> tuple[list, list, list]:
         unique = {r[1]: r for r in rows}  # a repeated row brings its set again
@@ -289,12 +353,14 @@ def _join_families(threshold: Fraction):
         sets = [np.frombuffer(r[3], np.uint64) for r in unique.values()]
         copies = np.array([r[2] for r in unique.values()])
         block = np.array([r[4] for r in unique.values()]) if rows[0][5] else None
-        out: tuple[list, list, list] = ([], [], [])
-        for i, found in tree_join(sets, threshold, block, [r[6] for r in unique.values()]):
-            out[0].append(keys[i])
-            out[1].append(min(keys[i], *(keys[j] for j in found)))
-            out[2].append(int(copies[found].sum()))
-        return out
+        linked, count, label = [], [], np.arange(len(keys))
+        for i, found in tree_join(sets, threshold, block):
+            linked.append(i)
+            count.append(int(copies[found].sum()))
+            joined = np.unique(label[np.append(found, i)])
+            if len(joined) > 1:
+                label[np.isin(label, joined)] = joined[0]
+        return [keys[i] for i in linked], [keys[label[i]] for i in linked], count
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         now, rows = None, []
@@ -302,11 +368,11 @@ def _join_families(threshold: Fraction):
         def flush():
             if len(rows) > 1:
                 a, b, n = links(rows)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(n, pa.int64())], ["set_key", "least", "n_links"])
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(n, pa.int64())], ["set_key", "root", "n_links"])
 
         for batch in batches:
-            columns = [batch[c] for c in ("group", "set_key", "copies", "tokens", "block", "apart", "earlier")]
-            for k in range(batch.num_rows):  # one row at a time: a batch may hold many groups
+            columns = [batch[c] for c in ("group", "set_key", "copies", "tokens", "block", "apart")]
+            for k in range(batch.num_rows):  # one row at a time: a batch may hold many families
                 row = tuple(c[k].as_py() for c in columns)
                 if row[0] != now:
                     yield from flush()
@@ -317,7 +383,7 @@ def _join_families(threshold: Fraction):
 
 
 def similar_documents(docs: DataFrame, folder: str, threshold: Fraction = Fraction(9, 10), size: int = 3,
-                      block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+                      block_tokens: int = BLOCK_TOKENS, meeting_sets: int = MEETING_SETS) -> DataFrame:
     """One row for each document with the component of linked documents it belongs to.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A word is
@@ -340,33 +406,37 @@ def similar_documents(docs: DataFrame, folder: str, threshold: Fraction = Fracti
     sets = marks.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
 
     packed = described.where("bucket is not null").select("bucket", "chunk", "rests", "places")
-    repeated = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "chunk long, place long, signature long")
-    signed = stored(repeated.join(described.where("place is not null").select("chunk", "place", "set_key"), ["chunk", "place"]).select("set_key", "signature"), f"{folder}/signed")
-    hubs = signed.groupBy("signature").agg(F.min("set_key").alias("hub"))
-    met = signed.join(hubs, "signature").where("set_key <> hub").select("set_key", "hub")
-    near = described.where("hub is not null").select("set_key", "hub")
-    families = stored(components(met.unionByName(near).distinct(), f"{folder}/families"), f"{folder}/family")
-
-    members = (marks.where("set_key is not null").groupBy("set_key")
-               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"))
-               .join(families.withColumnRenamed("node", "set_key"), "set_key"))
-    members = stored(members.select("set_key", "copies", "n", F.col("component").alias("family"), "row.doc_id", "row.text_key"), f"{folder}/members")
+    repeated = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "chunk long, place long").distinct()
+    near = described.where("hub is not null").select(F.explode(F.array("set_key", "hub")).alias("set_key"))
+    held = repeated.join(described.where("place is not null").select("chunk", "place", "set_key"), ["chunk", "place"]).select("set_key").unionByName(near).distinct()
+    members = stored(marks.where("set_key is not null").groupBy("set_key")
+                     .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"))
+                     .join(held, "set_key").select("set_key", "copies", "n", "row.doc_id", "row.text_key"), f"{folder}/members")
+
     def texts(wanted: DataFrame, *columns: str) -> DataFrame:
         picked = sized(wanted.withColumnsRenamed({"doc_id": "at_id", "text_key": "at_key"}))
         return rows.join(picked, rows.doc_id.eqNullSafe(F.col("at_id")) & (rows.text_key == F.col("at_key"))).select(*columns, "text")
 
-    large = members.join(members.groupBy("family").agg(F.sum("n").alias("volume")).where(F.col("volume") > block_tokens), "family", "left_semi")
-    signatures = stored(texts(large.select("set_key", "doc_id", "text_key"), "set_key").mapInArrow(_signatures_of(threshold, size), "set_key long, signature long"), f"{folder}/signatures")
-    places = meeting_places(members, signatures, block_tokens).groupBy("set_key").agg(F.collect_list(F.struct("place", "blocks", "earlier")).alias("places"))
-    wanted = stored(members.join(places, "set_key").select("set_key", "copies", "places", "doc_id", "text_key"), f"{folder}/places")
-    tokens = texts(wanted, "set_key", "copies", "places").mapInArrow(_tokens_of(size), f"set_key long, copies long, places {wanted.schema['places'].dataType.simpleString()}, tokens binary")
-    each = tokens.select("set_key", "copies", "tokens", F.inline("places")).withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
-    met_in = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, "block").alias("a"), F.greatest(b, "block").alias("b"))))
-    placed = each.select("*", met_in.alias("pair")).withColumns({"group": F.xxhash64("place", "pair"), "apart": F.expr("pair.a <> pair.b")})
-    links = stored(placed.repartition("group").sortWithinPartitions("group").select("group", "set_key", "copies", "tokens", "block", "apart", "earlier")
-                   .mapInArrow(_join_families(threshold), "set_key long, least long, n_links long"), f"{folder}/links")
-
-    joined = components(links.select("set_key", "least"), f"{folder}/components").withColumnRenamed("node", "set_key")
+    signed = stored(texts(members.select("set_key", "doc_id", "text_key"), "set_key").mapInArrow(_signed(threshold, size), "set_key long, signature long, at long, sketch binary"), f"{folder}/signed")
+    hubs = (signed.where("signature is not null").select("signature", "set_key").repartition("signature").sortWithinPartitions("signature", "set_key")
+            .mapInArrow(_hubs, "set_key long, hub long").distinct())
+    hubs = stored(hubs, f"{folder}/hubs")
+    met = hubs.unionByName(hubs.select(F.col("hub").alias("set_key"), "hub").distinct())
+    meetings = met.groupBy("hub").agg(F.ceil(F.count("*") / meeting_sets).alias("blocks"))
+    sketches = signed.where("sketch is not null").select("set_key", "at", "sketch").join(met.join(meetings, "hub"), "set_key")
+    agreed = (in_blocks(sketches, "hub").repartition("group").sortWithinPartitions("group", "at").select("group", "at", "set_key", "sketch")
+              .mapInArrow(_candidates(threshold), "set_key long, hub long"))
+    families = stored(components(agreed, f"{folder}/families"), f"{folder}/family")
+
+    members = members.join(families.select(F.col("node").alias("set_key"), F.col("component").alias("family")), "set_key")
+    volume = members.groupBy("family").agg(F.ceil(F.sum("n") / block_tokens).alias("blocks"))
+    wanted = stored(members.join(volume, "family").drop("n"), f"{folder}/wanted")
+    tokens = (texts(wanted, "family", "set_key", "blocks", "copies")
+              .mapInArrow(_tokens_of(size), "family long, set_key long, blocks long, copies long, tokens binary"))
+    links = stored(in_blocks(tokens, "family").repartition("group").sortWithinPartitions("group").select("group", "set_key", "copies", "tokens", "block", "apart")
+                   .mapInArrow(_join_families(threshold), "set_key long, root long, n_links long"), f"{folder}/links")
+
+    joined = components(links.select("set_key", "root"), f"{folder}/components").withColumnRenamed("node", "set_key")
     degree = links.groupBy("set_key").agg(F.sum("n_links").alias("n_links"))
     classes = sets.join(joined, "set_key", "left").join(degree, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     least = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
