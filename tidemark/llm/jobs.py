@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import copies, decontamination, languages, licenses, packing, page_text, pieces, quality, secret_scan, similarity
+from tidemark.llm import (centroids, copies, decontamination, importance, languages, licenses, minhash, packing, page_text, pieces, quality,
+                          secret_scan, similarity)
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
@@ -85,3 +86,20 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     found = similarity.similar_documents(read_table(spark, root, "documents"), run_folder(spark, "similar"))
     return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding among eight, with the inertia of the clusters and a checksum of each centroid."""
+    found = centroids.cluster_vectors(read_table(spark, root, "embeddings"), run_folder(spark, "vector-clusters"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much the words of each document resemble the benchmark's, and a draw of five in a hundred by that weight."""
+    found = importance.draw(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), run_folder(spark, "benchmark-like"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of each document by MinHash, and whether the document stays."""
+    return minhash.near_copies(read_table(spark, root, "documents"), run_folder(spark, "near-copies"))

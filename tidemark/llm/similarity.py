@@ -41,7 +41,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import arrays as ar
 from tidemark.llm.components import components
-from tidemark.llm.tables import sized, stored, without_rows
+from tidemark.llm.ngrams import in_blocks, ngram_sets, set_key, texts_of, tokens_of
+from tidemark.llm.tables import stored, without_rows
 
 #: N-grams of a family that one task may hold; larger families are joined block by block.
 BLOCK_TOKENS = 500_000
@@ -118,18 +119,6 @@ class Signatures:
         return sums[np.lexsort((sums, size[full]))[spare - empty:]]
 
 
-def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
-    data, offsets = ar.text_bytes(batch["text"])
-    data = ar.LOWER[data]
-    w = ar.words(data, offsets, ar.NOT_SPACE)
-    hashes, edges = ar.shingles(ar.span_hashes(data, w.start, w.end), w.doc, batch.num_rows, size)
-    return [np.unique(hashes[a:b]) for a, b in zip(edges, edges[1:])]
-
-
-def _key(tokens: np.ndarray) -> int:
-    return int(ar.mix(ar.mix(tokens ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
-
-
 def _buckets(chunk: int, keys: list[int], signatures: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
     """A chunk's links between sets with a common signature, and one holder of each signature, packed by bucket."""
     owner = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(s) for s in signatures])
@@ -176,8 +165,8 @@ def _describe(threshold: Fraction, size: int, bits: int):
         places: dict[int, int] = {}
         signatures: list[np.ndarray] = []
         for batch in ar.slices(batches):
-            sets = _sets(batch, size)
-            keys = [_key(s) if len(s) else None for s in sets]
+            sets = ngram_sets(batch, size)
+            keys = [set_key(s) if len(s) else None for s in sets]
             at: list[tuple] = []
             for tokens, key in zip(sets, keys):
                 if key is None or key in places:
@@ -219,7 +208,7 @@ def _signed(threshold: Fraction, size: int):
     def run(batches) -> Iterator[pa.RecordBatch]:
         sign = Signatures(threshold)
         for batch in ar.slices(batches):
-            sets, keys = _sets(batch, size), np.asarray(batch["set_key"])
+            sets, keys = ngram_sets(batch, size), np.asarray(batch["set_key"])
             found = [sign.of(s) for s in sets]
             own = [(key, *x) for key, s in zip(keys.tolist(), sets) for x in sign.sketches(s)]
             n, m = sum(len(f) for f in found), len(own)
@@ -279,31 +268,6 @@ def _candidates(threshold: Fraction):
     return run
 
 
-def in_blocks(rows: DataFrame, place: str) -> DataFrame:
-    """Rows of a place dealt into its ``blocks`` blocks: one row for each pair of blocks that holds its own.
-
-    Adds block, group (place and pair of blocks) and apart (whether the pair is of different blocks).
-    """
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, "block").alias("a"), F.greatest(b, "block").alias("b")))
-    placed = rows.withColumn("block", own).withColumn("pair", F.explode(pairs))
-    return placed.withColumns({"group": F.xxhash64(place, "pair"), "apart": F.expr("pair.a <> pair.b")})
-
-
-def _tokens_of(size: int):
-    """Map batches of wanted documents to their sets, as bytes of 64-bit hashes."""
-
-    def run(batches) -> Iterator[pa.RecordBatch]:
-        for batch in ar.slices(batches):
-            sets = _sets(batch, size)
-            right = [i for i, k in enumerate(batch["set_key"].to_pylist()) if len(sets[i]) and _key(sets[i]) == k]
-            part = batch.take(pa.array(right, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [part["family"], part["set_key"], part["blocks"], part["copies"], pa.array([sets[i].tobytes() for i in right], pa.binary())],
-                ["family", "set_key", "blocks", "copies", "tokens"])
-    return run
-
-
 def tree_join(sets: list[np.ndarray], threshold: Fraction, block: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """Each set's number and the numbers of the sets it links with.
 
@@ -413,11 +377,7 @@ def similar_documents(docs: DataFrame, folder: str, threshold: Fraction = Fracti
                      .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"))
                      .join(held, "set_key").select("set_key", "copies", "n", "row.doc_id", "row.text_key"), f"{folder}/members")
 
-    def texts(wanted: DataFrame, *columns: str) -> DataFrame:
-        picked = sized(wanted.withColumnsRenamed({"doc_id": "at_id", "text_key": "at_key"}))
-        return rows.join(picked, rows.doc_id.eqNullSafe(F.col("at_id")) & (rows.text_key == F.col("at_key"))).select(*columns, "text")
-
-    signed = stored(texts(members.select("set_key", "doc_id", "text_key"), "set_key").mapInArrow(_signed(threshold, size), "set_key long, signature long, at long, sketch binary"), f"{folder}/signed")
+    signed = stored(texts_of(rows, members.select("set_key", "doc_id", "text_key"), "set_key").mapInArrow(_signed(threshold, size), "set_key long, signature long, at long, sketch binary"), f"{folder}/signed")
     hubs = (signed.where("signature is not null").select("signature", "set_key").repartition("signature").sortWithinPartitions("signature", "set_key")
             .mapInArrow(_hubs, "set_key long, hub long").distinct())
     hubs = stored(hubs, f"{folder}/hubs")
@@ -431,8 +391,8 @@ def similar_documents(docs: DataFrame, folder: str, threshold: Fraction = Fracti
     members = members.join(families.select(F.col("node").alias("set_key"), F.col("component").alias("family")), "set_key")
     volume = members.groupBy("family").agg(F.ceil(F.sum("n") / block_tokens).alias("blocks"))
     wanted = stored(members.join(volume, "family").drop("n"), f"{folder}/wanted")
-    tokens = (texts(wanted, "family", "set_key", "blocks", "copies")
-              .mapInArrow(_tokens_of(size), "family long, set_key long, blocks long, copies long, tokens binary"))
+    tokens = (texts_of(rows, wanted, "family", "set_key", "blocks", "copies")
+              .mapInArrow(tokens_of(size), "family long, set_key long, blocks long, copies long, tokens binary"))
     links = stored(in_blocks(tokens, "family").repartition("group").sortWithinPartitions("group").select("group", "set_key", "copies", "tokens", "block", "apart")
                    .mapInArrow(_join_families(threshold), "set_key long, root long, n_links long"), f"{folder}/links")
 
