@@ -140,14 +140,14 @@ def test_stream_ingest_restart_equals_batch(spark, sf001, tmp_path):
     live = staging / "live"
     live.mkdir()
     out = tmp_path / "out"
-    for step in (names[:2], names[2:]):
+    for step in (names[2:], names[:2]):
         for n in step:
             (staging / "staging" / n).rename(live / n)
         q = jobs.ingest_candles(jobs.landed_stream(spark, str(live), "*.parquet", jobs.MESSAGES, 1), inp.market_symbol,
                                 inp.bar_interval, inp.kline_bar, str(out / "store"), str(out / "quarantine"),
                                 str(out / "checkpoint"))
         jobs.run_to_end(q)
-    got = spark.read.schema(jobs.CANDLES).parquet(str(out / "store")).select(*jobs.CANDLES.fieldNames())
+    got = jobs.ingested_candles(spark, str(out / "store"))
     assert_same(got, warehouse.candle_idempotent_append(spark, sf001).toPandas())
     quarantined = spark.read.parquet(str(out / "quarantine"))
     assert quarantined.count() == quarantined.select("msg_id").distinct().count()
@@ -212,12 +212,12 @@ def test_quarantine_job_is_the_complement_of_decode(spark, sf001):
 
 
 def run_in_two_parts(spark, sf001, tmp_path, start_query):
-    """Land the messages in four files, stream the first two, restart from the checkpoint, stream the rest."""
+    """Land the messages in four files, the later half first; stream it, restart from the checkpoint, stream the rest."""
     staging = tmp_path / "landing"
     names = split_messages(spark, sf001, staging, 4)
     live = staging / "live"
     live.mkdir()
-    for step in (names[:2], names[2:]):
+    for step in (names[2:], names[:2]):
         for n in step:
             (staging / "staging" / n).rename(live / n)
         jobs.run_to_end(start_query(jobs.landed_stream(spark, str(live), "*.parquet", jobs.MESSAGES, 1)))
@@ -226,7 +226,7 @@ def run_in_two_parts(spark, sf001, tmp_path, start_query):
 def test_stream_dedup_restart_equals_single_pass(spark, sf001, tmp_path):
     out = tmp_path / "dedup"
     run_in_two_parts(spark, sf001, tmp_path, lambda s: jobs.dedup_messages(s, str(out / "t"), str(out / "ck")))
-    got = spark.read.parquet(str(out / "t")).select("msg_id", "received_at", "payload")
+    got = jobs.first_messages(spark, str(out / "t"))
     assert_same(got, jobs.stream_dedup(spark, sf001).toPandas())
     assert got.count() == got.select("payload").distinct().count()
 

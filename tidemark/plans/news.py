@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import events
 from tidemark.operators import news as nw
 from tidemark.operators import warehouse as wh
 from tidemark.plans.common import Inputs, read_back
@@ -203,3 +204,10 @@ def symbol_dashboard(spark: SparkSession, root: str) -> DataFrame:
                     F.col("b.close_time").alias("last_close_time"), F.col("s.signal_type").alias("last_signal_type"),
                     F.col("s.signal_time").alias("last_signal_time"), F.col("w.sentiment").alias("sentiment"),
                     F.col("w.window_start").alias("sentiment_window_start")))
+
+
+def news_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly coins move in the hours after news of each category, beside their usual moves."""
+    inp = Inputs(spark, root)
+    finest = inp.kline_bar.where("interval_id = 1")
+    return events.news_event_study(weighted_frame(inp), inp.news_tag, finest)

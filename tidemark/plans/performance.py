@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.columns import SERIES
 from tidemark.operators import metrics as mt
+from tidemark.operators import evidence
 from tidemark.operators import performance as pf
 from tidemark.plans.common import Inputs
 
@@ -77,3 +78,15 @@ def metric_significance(spark: SparkSession, root: str) -> DataFrame:
 def metric_reweight(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return pf.metric_reweight(mt.metric_catalog(inp.metric_rule), contribution(inp), inp.trades)
+
+
+def win_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of a win of each later signal, learned from the rules that fired on trades settled before."""
+    inp = Inputs(spark, root)
+    return evidence.win_probability(inp.trade_signal, inp.trades, inp.metric_value)
+
+
+def metric_effect_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Each rule's effect on the win rate, with an interval that allows for trades overlapping in time."""
+    inp = Inputs(spark, root)
+    return evidence.metric_effect_interval(inp.trades, inp.metric_value)

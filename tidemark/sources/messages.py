@@ -29,12 +29,12 @@ def _field_type(v: Column, name: str) -> Column:
 def _one_value(payload: Column) -> Column:
     """The only JSON value of a text, null if there is none or anything follows it.
 
-    The parser stops after one value, so the text is parsed inside an array that
-    something known follows.
+    The parser stops after one value, so the text is parsed as the first element
+    of an array whose second is the text's own hash.  A text cannot contain its
+    hash, so one that closes the array itself, or holds more values, fails.
     """
-    v = F.try_parse_json(F.concat(F.lit('{"p":['), payload, F.lit('],"end":1}')))
-    whole = (F.try_variant_get(v, "$.end", "int") == 1) & F.try_variant_get(v, "$.p[1]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(v, "$.p[0]", "variant"))
+    v = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), F.md5(payload), F.lit('"]')))
+    return F.when(F.try_variant_get(v, "$[1]", "string") == F.md5(payload), F.try_variant_get(v, "$[0]", "variant"))
 
 
 def classify_messages(messages: DataFrame, symbols: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -107,18 +107,21 @@ def quarantine_messages(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "payload", "reason")
 
 
-def closed_candles(decoded: DataFrame) -> DataFrame:
-    """One candle per key from its earliest-received closed message (ties: lowest msg_id).
+def earliest(rows: DataFrame, *key: str) -> DataFrame:
+    """The earliest-received row of each key (ties: lowest msg_id).
 
-    ``min`` over a struct is a partial aggregate, so a hot symbol is combined
+    ``min`` over a struct is a partial aggregate, so a hot key is combined
     map-side before the shuffle.
     """
-    best = F.min(F.struct("received_at", "msg_id", *[c for c in CANDLE_COLUMNS if c not in
-                                                    ("symbol_id", "interval_id", "open_time")]))
-    return (decoded.where(F.col("closed"))
-            .groupBy("symbol_id", "interval_id", "open_time").agg(best.alias("m"))
-            .select("symbol_id", "interval_id", "open_time", "m.close_time", "m.open_price", "m.high_price",
-                    "m.low_price", "m.close_price", "m.volume"))
+    rest = [c for c in rows.columns if c not in (*key, "received_at", "msg_id")]
+    first = rows.groupBy(*key).agg(F.min(F.struct("received_at", "msg_id", *rest)).alias("m"))
+    return first.select(*key, "m.*").select(*rows.columns)
+
+
+def closed_candles(decoded: DataFrame) -> DataFrame:
+    """One candle per key from its earliest-received closed message."""
+    closed = decoded.where(F.col("closed")).select("received_at", "msg_id", *CANDLE_COLUMNS)
+    return earliest(closed, "symbol_id", "interval_id", "open_time").select(*CANDLE_COLUMNS)
 
 
 def symbol_candidates(messages: DataFrame) -> DataFrame:
@@ -129,6 +132,13 @@ def symbol_candidates(messages: DataFrame) -> DataFrame:
             .where(F.col("symbol_name").rlike(r"^[A-Z0-9]{2,20}\z")).distinct())
 
 
+def interval_candidates(messages: DataFrame) -> DataFrame:
+    """Distinct interval names in message payloads of the form 15m, 4h or 1d, known or not."""
+    v = _one_value(F.col("payload"))
+    name = F.when(_field_type(v, "interval") == "STRING", F.try_variant_get(v, "$.interval", "string"))
+    return messages.select(name.alias("name")).where(F.col("name").rlike(r"^[1-9][0-9]*[mhd]\z")).distinct()
+
+
 def kafka_messages(spark, options: dict, stream: bool = True, starting=None, ending=None):
     """Candle messages from a Kafka topic, shaped like the landed message table.
 

@@ -2,9 +2,10 @@
 
 Each job reads a landed table as a file stream with a declared schema and
 checkpoints its progress, so a restart neither loses nor repeats work.
-Sinks that must hold one row per key use ``foreachBatch`` with a keyed
-anti-join append: re-running a micro-batch after a failure finds its rows
-already stored and adds nothing.
+Files may land out of arrival order.  Sinks that must hold the earliest-received
+row of each key therefore write one folder for each micro-batch, which a retry
+replaces, and readers take the earliest row of each key over all folders; no
+batch reads what earlier ones wrote.
 """
 
 from __future__ import annotations
@@ -48,6 +49,17 @@ def landed_stream(spark: SparkSession, folder: str, table: str, schema, files_pe
     return reader.option("pathGlobFilter", table).parquet(folder)
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All micro-batches written under ``path``; no rows before the first."""
+    if not wh.is_folder(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch_id")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -57,25 +69,30 @@ def run_to_end(query: StreamingQuery) -> None:
 # ---- message dedup ---------------------------------------------------------------------------------
 
 def dedup_messages(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the earliest-received message of every distinct payload text (ties: lowest msg_id)."""
-    spark = stream.sparkSession
+    """Keep the earliest-received message of every distinct payload text (ties: lowest msg_id); see ``first_messages``."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        first = wh.latest_per_key(df.select("msg_id", "received_at", "payload"), ["payload"],
-                                  ["received_at", "msg_id"])
-        wh.idempotent_append(spark, first, out_path, ["payload"], batch_id=batch_id)
+        write_batch(msg.earliest(df.select(*FIRST), "payload"), out_path, batch_id)
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+FIRST = ("msg_id", "received_at", "payload")
+
+
+def first_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that ``dedup_messages`` keeps, whatever order they landed in."""
+    return msg.earliest(read_batches(spark, path, T.StructType([MESSAGES[c] for c in FIRST])), "payload")
+
+
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Raw candle messages with replays removed, maintained by a checkpointed stream."""
     inp = Inputs(spark, root)
     folder = inp.folder("stream_dedup")
     run_to_end(dedup_messages(landed_stream(spark, root, "kline_update.parquet", MESSAGES),
                               folder + "/kline_update_dedup", folder + "/_checkpoint"))
-    return spark.read.parquet(folder + "/kline_update_dedup").select("msg_id", "received_at", "payload")
+    return first_messages(spark, folder + "/kline_update_dedup")
 
 
 # ---- live candles ----------------------------------------------------------------------------------
@@ -127,25 +144,27 @@ def stream_live_candles(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_candles(stream: DataFrame, symbols: DataFrame, intervals: DataFrame, stored: DataFrame, store_path: str,
                    quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Validate messages, quarantine bad ones and append each new closed candle once.
-
-    The stream is in arrival order, so the first micro-batch holding a
-    closed message for a key holds its earliest-received one; inside a batch
-    the earliest is taken by (received_at, msg_id).
-    """
+    """Validate messages, quarantine bad ones and append new closed candles; ``ingested_candles`` reads them."""
     spark = stream.sparkSession
 
     def batch(df: DataFrame, batch_id: int) -> None:
         c = msg.classify_messages(df, symbols, intervals).checkpoint(eager=True)
         wh.idempotent_append(spark, msg.quarantine_messages(c), quarantine_path, ["msg_id"], batch_id=batch_id)
-        closed = msg.closed_candles(msg.decode_messages(c)).checkpoint(eager=True)
-        fresh = wh.new_rows(closed, stored, wh.CANDLE_KEY, range_col="open_time")
-        wh.idempotent_append(spark, fresh, store_path, wh.CANDLE_KEY, batch_id=batch_id, range_col="open_time")
+        closed = msg.decode_messages(c).where("closed").select(*RECEIVED.fieldNames())
+        write_batch(wh.new_rows(msg.earliest(closed, *wh.CANDLE_KEY), stored, wh.CANDLE_KEY, range_col="open_time"), store_path, batch_id)
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+RECEIVED = T.StructType([MESSAGES["received_at"], MESSAGES["msg_id"], *CANDLES])
+
+
+def ingested_candles(spark: SparkSession, path: str) -> DataFrame:
+    """Each candle that the stream added, from its earliest-received closed message."""
+    return msg.earliest(read_batches(spark, path, RECEIVED), *wh.CANDLE_KEY).select(*CANDLES.fieldNames())
+
+
 def candle_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Closed candles the stream added to the candle store, each exactly once."""
     inp = Inputs(spark, root)
@@ -153,7 +172,7 @@ def candle_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(ingest_candles(landed_stream(spark, root, "kline_update.parquet", MESSAGES), inp.market_symbol,
                               inp.bar_interval, inp.kline_bar, folder + "/kline_appended",
                               folder + "/kline_quarantine", folder + "/_checkpoint"))
-    return spark.read.schema(CANDLES).parquet(folder + "/kline_appended").select(*CANDLES.fieldNames())
+    return ingested_candles(spark, folder + "/kline_appended")
 
 
 # ---- indicators ------------------------------------------------------------------------------------
