@@ -120,15 +120,14 @@ class Signatures:
 
 
 def _buckets(chunk: int, keys: list[int], signatures: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
-    """A chunk's links between sets with a common signature, and one holder of each signature, packed by bucket."""
+    """A chunk's sets that have a signature in common with another, and one holder of each signature, packed by bucket."""
     owner = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(s) for s in signatures])
     found = np.concatenate(signatures)
     order = np.argsort(found)
     found, owner, key = found[order], owner[order], np.array(keys, np.int64)
     new = np.append(True, found[1:] != found[:-1])[:len(found)]
     holder = owner[new][np.cumsum(new) - 1]
-    pairs = np.unique(owner[~new].astype(np.int64) << 16 | holder[~new])
-    yield _rows(set_key=key[pairs >> 16], hub=key[pairs & 0xFFFF])
+    yield _rows(shared=key[np.unique(np.append(owner[~new], holder[~new]))])
     found, owner = found[new], owner[new]
     bucket = (found >> np.uint64(64 - bits)).astype(np.int64)
     edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)]), len(bucket))
@@ -142,7 +141,7 @@ def _buckets(chunk: int, keys: list[int], signatures: list[np.ndarray], bits: in
 
 
 _DESCRIBED = {"doc_id": pa.int64(), "text_key": pa.int64(), "n_shingles": pa.int64(), "set_key": pa.int64(), "chunk": pa.int64(),
-              "place": pa.int64(), "hub": pa.int64(), "bucket": pa.int64(), "rests": pa.binary(), "places": pa.binary()}
+              "place": pa.int64(), "shared": pa.int64(), "bucket": pa.int64(), "rests": pa.binary(), "places": pa.binary()}
 
 _SCHEMA = ", ".join(f"{c} {'binary' if t == pa.binary() else 'long'}" for c, t in _DESCRIBED.items())
 
@@ -156,7 +155,8 @@ def _describe(threshold: Fraction, size: int, bits: int):
     """Map batches of (doc_id, text_key, text) to three kinds of rows.
 
     Documents: set size, set key and, for the first of a set in a chunk of
-    the task's rows, its place there.  Links inside a chunk: set_key and hub.
+    the task's rows, its place there.  Sets that share a signature inside a chunk:
+    their key as shared.
     Signatures: the rests and places of those that fall in a bucket.
     """
 
@@ -371,7 +371,7 @@ def similar_documents(docs: DataFrame, folder: str, threshold: Fraction = Fracti
 
     packed = described.where("bucket is not null").select("bucket", "chunk", "rests", "places")
     repeated = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "chunk long, place long").distinct()
-    near = described.where("hub is not null").select(F.explode(F.array("set_key", "hub")).alias("set_key"))
+    near = described.where("shared is not null").select(F.col("shared").alias("set_key"))
     held = repeated.join(described.where("place is not null").select("chunk", "place", "set_key"), ["chunk", "place"]).select("set_key").unionByName(near).distinct()
     members = stored(marks.where("set_key is not null").groupBy("set_key")
                      .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"))
