@@ -91,11 +91,13 @@ def _sampled(batches) -> Iterator[pa.RecordBatch]:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from ``text`` and the non-null ``lang`` of all rows of ``labelled``.
 
-    ``sample`` bounds the rows that the regression itself sees; one in five of
-    them sets the temperature.  Without labelled rows the model knows no language.
+    The regression itself sees about ``sample`` distinct texts, drawn by their hash
+    in equal number for each language, or all of a language that has fewer; so a
+    text with many copies counts once there.  One in five of them sets the
+    temperature.  Without labelled rows the model knows no language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("text", F.col("lang").alias("label"))
-    counts = {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    counts = {r.label: r.n for r in labelled.groupBy("label").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
     languages = sorted(counts)
     if not languages:
         return Model([], np.zeros((N_FEATURES, 0), np.float32))
@@ -107,7 +109,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
 
     share = sample / len(languages)
     rate = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, share / counts[k]))]), F.col("label"))
-    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate * (1 << 30)).limit(sample)
+    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate * (1 << 30)).dropDuplicates(["label", "text"])
     drawn = rows.mapInArrow(_sampled, "label string, index binary, share binary").toPandas().sort_values(["label", "index"], ignore_index=True)
     index = [np.frombuffer(x, np.int32) for x in drawn["index"]]
     value = [np.frombuffer(x, np.float32) * idf[i] for x, i in zip(drawn["share"], index)]
