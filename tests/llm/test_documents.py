@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from fractions import Fraction
 
@@ -255,3 +256,32 @@ def test_content_in_many_widgets():
     texts = [f"This is part {i} of the story" for i in range(5)]
     page = "".join(f"<div class='elementor-widget-container'><p>{t}</p></div>" for t in texts)
     assert page_text.main_text(page, page_text.Costs({}, frozenset())) == "\n".join(texts)
+
+
+def test_short_first_and_last_blocks_of_an_article_stay():
+    page = "<div class='top'>Buy</div><article class='post x'><h1 class='t1'>Rain</h1><div class='b2'><p class='c'>It rained all day in the north.</p></div><p class='end'>Fin</p></article>"
+    assert page_text.main_text(page, page_text.Costs({"div class": 5.0}, frozenset())).endswith("Rain\nIt rained all day in the north.\nFin")
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<!", "<div class=x><p>w", "</p>", "<a title='"])
+def test_a_broken_long_page_takes_seconds(part):
+    began = time.monotonic()
+    page_text.main_text("<p>one two three</p>" + part * (1_000_000 // len(part)), page_text.Costs({}, frozenset()))
+    assert time.monotonic() - began < 20
+
+
+def test_languages_survive_a_text_with_many_copies(spark):
+    """Made-up words of three languages, a fifth of each held out, and one text of the first repeated 5,000 times."""
+    rng = random.Random(4)
+    stems = {"aa": "kalo mira teno suli".split(), "bb": "wrüst grönd schpat".split(), "cc": "qué llaño iñero".split()}
+    texts = [(k, " ".join(rng.choice(s) + rng.choice(["", "s", "n"]) for _ in range(20))) for k, s in stems.items() for _ in range(60)]
+    train = spark.createDataFrame(texts[::2] + [texts[0]] * 5000, "lang string, text string").repartition(4)
+    found = languages.predict(spark.createDataFrame(texts[1::2], "lang string, text string"), languages.fit(train, sample=60), ["lang"]).collect()
+    assert sum(r.lang == r.lang_pred for r in found) >= 0.95 * len(found)
+
+
+def test_quality_ignores_columns_with_its_own_names(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "some words here " * (i % 7), "s", "en", "clash", 1) for i in range(40)], "doc_id long, text string, source string, lang string, label string, quality int")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert quality.assess(docs, labels, str(tmp_path)).count() == 40
+    assert quality.good_documents(docs, labels, str(tmp_path / "b")).columns == docs.columns

@@ -36,6 +36,8 @@ _ASIDE = frozenset("head nav footer aside form button select dialog menu svg obj
 _ASIDE_MARKS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies consent disqus footer
     masthead menu modal nav navbar navigation newsletter notice notices notification popup promo related respond search share sharing sidebar
     skip social sponsor sponsored subscribe toolbar widget""".split())
+#: Elements nested deeper have no effect of their own.
+_DEEPEST = 256
 #: Share of the page's words above which an element is no aside: if only a part of a class or id is a listed word
 #: (or it is a form), if a whole class or id is, and for elements such as nav, which never are the content by their length.
 _PART, _WHOLE, _NEVER = 0.5, 0.9, 1.0
@@ -72,9 +74,14 @@ def _element(name: str, more: str, at: int) -> _Element:
 
 
 def _walk(page: str) -> Iterator[tuple[str, list[_Element], str]]:
-    """The text pieces of a page, each with the open elements around it and the tag that ends it."""
+    """The text pieces of a page, each with the open elements around it and the tag that ends it.
+
+    As in browsers, a tag that the page never closes takes the rest of it, and
+    elements nested deeper than ``_DEEPEST`` count as parts of the one above; both
+    keep the time in proportion to the page.
+    """
     at, open_now = 0, []
-    for tag in _TAG.finditer(page):
+    for tag in _TAG.finditer(page + ">"):
         name = (tag["name"] or "").lower()
         yield page[at:tag.start()], open_now, name
         at = tag.end()
@@ -83,7 +90,8 @@ def _walk(page: str) -> Iterator[tuple[str, list[_Element], str]]:
         if not tag["end"]:
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_now and open_now[-1].name == name:
                 open_now = open_now[:-1]
-            open_now = [*open_now, _element(name, tag["more"] or "", at)]
+            if len(open_now) < _DEEPEST:
+                open_now = [*open_now, _element(name, tag["more"] or "", at)]
         else:
             for k in range(len(open_now) - 1, -1, -1):
                 if open_now[k].name == name:
@@ -125,7 +133,7 @@ def _pieces(page: str, learned: frozenset[str] = frozenset()) -> Iterator[tuple[
     usual = {w for w, n in by_word.items() if n > _PART * total}
     aside = lambda e: limit(e) and e.at not in kept and not (e.share == _PART and e.words and e.words <= usual)
     for text, around, tag in pieces:
-        yield text, around, tag, any(aside(e) for e in around)
+        yield text, around, tag, bool(text.strip()) and any(aside(e) for e in around)
 
 
 def _shares(batches) -> Iterator[pa.RecordBatch]:
@@ -154,6 +162,13 @@ def learn(pages: DataFrame, sample: int = SAMPLE) -> Costs:
     return Costs(cost, frozenset(r.kind for r in found if " " in r.kind and r.total >= 20 and r.inside < 0.01 * r.total))
 
 
+def _cost(around: list[_Element], costs: Costs) -> float:
+    """Cost of a block: that of the elements around it, none inside an article or main element."""
+    if any(e.name in ("article", "main") for e in around):
+        return 0.0
+    return sum(costs.cost.get(e.kind, float(" " in e.kind)) for e in around if e.name not in ("html", "body"))
+
+
 def main_text(page: str | None, costs: Costs) -> str:
     """The blocks of the best run, each with single spaces, joined by line feeds; empty if there is none."""
     blocks: list[tuple[float, str]] = []
@@ -166,7 +181,7 @@ def main_text(page: str | None, costs: Costs) -> str:
         if tag and tag not in _INLINE:
             own = " ".join(entities.unescape(text).split())
             if own:
-                blocks.append((sum(costs.cost.get(kind, float(" " in kind)) for kind in (e.kind for e in around_block if e.name not in ("html", "body"))), own))
+                blocks.append((_cost(around_block, costs), own))
             text = ""
         elif tag == "br":
             text += " "

@@ -73,7 +73,8 @@ def fit(docs: DataFrame, labels: DataFrame, folder: str, sample: int = SAMPLE) -
     """
     drawn = labels.where("quality is not null").select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("label")).orderBy(F.xxhash64("_id")).limit(sample)
     drawn = stored(drawn, f"{folder}/labels")
-    rows = docs.join(F.broadcast(drawn), docs["doc_id"] == F.col("_id")).select("label", "text").limit(2 * sample).mapInArrow(_shapes, "label int, shape binary").toPandas()
+    own = docs.select(F.col("doc_id").alias("_doc"), "text")  # other columns may have the names used here
+    rows = own.join(F.broadcast(drawn), F.col("_doc") == F.col("_id")).select("label", "text").limit(2 * sample).mapInArrow(_shapes, "label int, shape binary").toPandas()
     rows = rows.sort_values(["shape", "label"], ignore_index=True).sample(frac=1, random_state=0)
     label, index = rows["label"].to_numpy(), [np.frombuffer(x, np.int32) for x in rows["shape"]]
     if len(np.unique(label)) < 2:
