@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import evidence, events, levels
+from tidemark.operators import evidence, events, levels, tone
 from tidemark.operators import outcomes as oc
 from tidemark.operators import signals as sg
 from tidemark.plans import backtest, news, performance
@@ -131,3 +131,15 @@ def test_moves_after_news_match_a_search_over_all_prices(spark, inp, sf001):
     assert got.keys() == found.keys() and got
     for k, rows in found.items():
         assert got[k][0] == len(rows) and np.allclose(got[k][1:], np.mean(rows, axis=0), atol=1e-12)
+
+
+def test_tone_of_held_out_extracts(spark, inp):
+    """Labels are learned from four texts in five and checked on the rest; copies of a text stay on one side."""
+    rows = inp.news_label.where("label is not null")
+    back = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    found = tone.tone_scores(rows.where(back), tone.fit_tone(rows.where(~back)), "label").collect()
+    right = sum(r.label == r.model_label for r in found) / len(found)
+    usual = max(sum(r.label == t for r in found) for t in tone.TONES) / len(found)
+    assert right > usual + 0.15, (right, usual)
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "word")], "id long, text string")
+    assert {-1 <= r.model_score <= 1 for r in tone.tone_scores(odd, tone.fit_tone(rows), "id").collect()} == {True}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import events
 from tidemark.operators import news as nw
+from tidemark.operators import tone
 from tidemark.operators import warehouse as wh
 from tidemark.plans.common import Inputs, read_back
 
@@ -211,3 +212,10 @@ def news_event_study(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     finest = inp.kline_bar.where("interval_id = 1")
     return events.news_event_study(weighted_frame(inp), inp.news_tag, finest)
+
+
+def sentiment_model_score(spark: SparkSession, root: str) -> DataFrame:
+    """Tone of every crawled article by a text model learned from labelled extracts."""
+    inp = Inputs(spark, root)
+    texts = inp.news_article.select("article_id", F.concat_ws(" ", "title", "body").alias("text"))
+    return tone.tone_scores(texts, tone.fit_tone(inp.news_label), "article_id")
