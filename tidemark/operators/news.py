@@ -66,7 +66,7 @@ def news_coin_map(articles: DataFrame, symbols: DataFrame, sources: DataFrame) -
     """Mentions per article and coin, the coin's share of mentions and the source-weighted confidence."""
     grams = alias_grams(symbols)
     longest = grams.agg(F.max("n")).scalar()
-    rel = F.broadcast(sources.select(F.lower("host").alias("host"), "reliability"))
+    rel = sources.select(F.lower("host").alias("host"), "reliability")
     t = (with_tokens(articles).withColumn("host", url_host("url")).join(rel, "host", "left")
          .select(F.col("article_id").alias("news_id"), "reliability", "tokens", F.explode(F.sequence(F.lit(1), longest)).alias("n")))
     starts = F.when(F.size("tokens") >= F.col("n"), F.sequence(F.lit(1), F.size("tokens") - F.col("n") + 1))
