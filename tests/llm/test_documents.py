@@ -204,6 +204,43 @@ def test_long_secrets_are_linked_on_both_sides(spark, tmp_path, times):
     found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
     assert [len(r.linked) for r in sorted(found)] == [1, 1, 1, 0]
 
+
+def plain_secrets(text: str, scope: int = secret_scan.SCOPE) -> str:
+    """All spans by a plain loop over the patterns, every candidate against every other span."""
+    spans = [(m.start(), i, m.end(), kind) for i, (kind, (pattern, group, least)) in enumerate(secret_scan.BASE.items())
+             for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    partners = [(a, b) for a, _, b, kind in spans if kind == "access"] + [m.span() for m in re.finditer(secret_scan.ENDPOINT, text)]
+    known = [(a, b) for a, _, b, _ in spans]
+    for m in re.finditer(secret_scan.ENDPOINT, text):
+        host = m.start() + len(re.match(secret_scan.BEFORE_HOST, m[0])[0])
+        known.append((host, host + len(re.match(r"[^?#]*", text[host:m.end()])[0])))
+    for m in re.finditer(secret_scan.CANDIDATE, text):
+        a, b = m.span()
+        if not any(x < b and y > a for x, y in known) and any(x - b <= scope and a - y <= scope for x, y in partners):
+            spans.append((a, len(secret_scan.BASE), b, "linked"))
+    return ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(spans))
+
+
+def test_secrets_equal_a_plain_search(spark, tmp_path):
+    # All credentials here are made up for the test.
+    rng = random.Random(5)
+    weak = "q7RtYp2LmZx9Kc4VbN8sWd3F"
+    parts = ["é", "word", "\n", weak, weak + "==", "AKIA" + "B2" * 8, "AKIAB2", "0123456789abcdef" * 2, "0123abc", "token: abcdefgh1", 'api_key="x"', f"password={weak}",
+             f"https://a.example.com/x?sig={weak}", f"redis://:{weak}@db.example.com", f"https://a.example.com/{weak}", " " * 150]
+    texts = [" ".join(rng.choices(parts, k=rng.choice([1, 5, 40, 600]))) for _ in range(60)]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path)).collect()
+    assert [r.spans for r in sorted(found)] == [plain_secrets(t) for t in texts]
+
+
+def test_many_secrets_in_one_text(spark, tmp_path):
+    # All credentials here are made up for the test.
+    text = " ".join(f"token={i:08d} q7RtYp2LmZx9Kc4V{i:06d} AKIA{i:016d}" for i in range(30_000))
+    begun = time.monotonic()
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), str(tmp_path)).first()
+    assert (len(found.assign), len(found.access), len(found.linked)) == (30_000, 30_000, 30_000)
+    assert time.monotonic() - begun < 60
+
+
 def test_language_quality_and_licences_on_labelled_documents(spark, sf001, tmp_path):
     docs = spark.read.parquet(sf001 + "/documents.parquet")
     model = languages.fit(docs.where("doc_id % 5 <> 0"))

@@ -32,6 +32,8 @@ BEFORE_HOST = r"^[a-z0-9]+://(?:(?:[^/?#]*|[^/?#:@]*:(?![0-9]*/)[^?#@]*)@)?"
 SCOPE = 400
 
 _SPAN = "array<struct<start:int,end:int>>"
+#: Appending copies an array, so spans are gathered in blocks of this many.
+BLOCK = 256
 
 
 def _spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -44,14 +46,23 @@ def _spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column
     between = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
     measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     each = F.arrays_zip(between.alias("gap"), F.transform(found, lambda x: F.length(x)).alias("size"), F.transform(measured, lambda x: F.length(x)).alias("own"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    none = F.array().cast(_SPAN)
 
     def step(done, x):
         begin = done["at"] + x["gap"]
         span = F.struct(begin.alias("start"), (begin + x["size"]).alias("end"))
         return F.struct((begin + F.coalesce(x["size"], F.lit(0))).alias("at"),
                         F.when(x["own"] >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(each, start, step, lambda done: done["spans"])).otherwise(F.array().cast(_SPAN))
+
+    def block(done, part):
+        return F.aggregate(part, F.struct(done["at"].alias("at"), none.alias("spans")), step,
+                           lambda own: F.struct(own["at"].alias("at"), F.concat(done["blocks"], F.array(own["spans"])).alias("blocks")))
+
+    def in_blocks(all_of):
+        parts = F.transform(F.sequence(F.lit(1), F.size(all_of), F.lit(BLOCK)), lambda i: F.slice(all_of, i, BLOCK))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("blocks")), block, lambda done: F.flatten(done["blocks"]))
+    # An array of one element gives the matches a name, so that they are searched once.
+    return F.when(F.size(found) > 0, F.get(F.transform(F.array(each), in_blocks), F.lit(0))).otherwise(none)
 
 
 def _places(text: Column, endpoints: Column) -> Column:
@@ -88,9 +99,14 @@ def find_secrets(docs: DataFrame, folder: str, scope: int = SCOPE) -> DataFrame:
     found = found.withColumn("place", places).drop("text")
     found = stored(found, f"{folder}/parts")
 
-    weak = found.where("size(candidate) > 0").select("row", F.explode("candidate").alias("c"), "assign", "access", "hex", "place")
-    inside = lambda kind: F.exists(kind, lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
-    weak = weak.where(~(inside("assign") | inside("access") | inside("hex") | inside("place")))
+    def in_cells(spans: str, name: str) -> DataFrame:
+        """One row for each span of the documents with candidates and each cell that it touches."""
+        cells = F.sequence(F.floor(F.col(f"{name}.start") / scope), F.floor((F.col(f"{name}.end") - 1) / scope))
+        return found.where("size(candidate) > 0").select("row", F.explode(F.expr(spans)).alias(name)).where(f"{name}.end > {name}.start").select("row", name, F.explode(cells).alias("cell"))
+
+    overlap = (F.col("s.start") < F.col("c.end")) & (F.col("s.end") > F.col("c.start"))
+    known = in_cells("candidate", "c").join(in_cells("concat(assign, access, hex, place)", "s"), ["row", "cell"]).where(overlap).select("row", "c").distinct()
+    weak = found.where("size(candidate) > 0").select("row", F.explode("candidate").alias("c")).join(known, ["row", "c"], "left_anti")
     # A candidate can be longer than a cell, and what completes it lies before its start or behind its end.
     weak = weak.select("row", "c", F.explode(F.array_distinct(F.array(F.floor(F.col("c.start") / scope), F.floor(F.col("c.end") / scope)))).alias("cell"))
     others = (found.where("size(candidate) > 0").select("row", F.explode(F.concat("access", "endpoint")).alias("o"))
