@@ -196,6 +196,20 @@ def indicator_frame(bars: DataFrame, cfg=DEFAULT.indicators) -> DataFrame:
     return wide.select(*WIDE_COLUMNS)
 
 
+def recursive_indicators(bars: DataFrame, *wanted: str, cfg=DEFAULT.indicators) -> DataFrame:
+    """Only the wanted recursive indicators of each candle; highs and lows are read only where they count."""
+    ranges = {"atr14", "plus_di14", "minus_di14", "adx14"} & set(wanted)
+    prices = [F.col(f"{c}_price").cast("double").alias(c) for c in (("high", "low", "close") if ranges else ("close",))]
+    keys = [*SERIES, "close_time"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        whole = pdf if ranges else pdf.assign(high=pdf["close"], low=pdf["close"])
+        return recursive_kernel(whole, cfg)[[*keys, *wanted]]
+    base = bars.select(*SERIES, "open_time", "close_time", *prices)
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in base.select(*keys).schema] + [f"{c} double" for c in wanted])
+    return base.groupBy(*SERIES).applyInPandas(run, schema)
+
+
 def indicator_facts(wide: DataFrame) -> DataFrame:
     """Long form: one row per candle and indicator type, stamped with close time."""
     cells = [F.struct(F.lit(i + 1).alias("type_id"), F.lit(name).alias("type_name"),

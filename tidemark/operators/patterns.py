@@ -8,12 +8,15 @@ own cut (ceil(support * N)) can drop sets that sit exactly on the threshold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT
 from tidemark.functions.columns import SERIES
+from tidemark.operators.performance import walk_forward
 
 RELAX = 1e-9
 
@@ -98,3 +101,41 @@ def top_patterns(rules: DataFrame, min_confidence: float = DEFAULT.mining.min_co
     best = rules.where((F.col("confidence") >= min_confidence) & (F.col("lift") >= min_lift)).orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "antecedent_hash",
                        "consequent_hash", "confidence", "lift")
+
+
+def pattern_validation(trades: DataFrame, values: DataFrame, rules: DataFrame, cfg=DEFAULT.analytics, share: int = 10) -> DataFrame:
+    """Patterns of each fold's train trades, beside how they do in the test trades that follow.
+
+    A pattern is in at least one of ``share`` train baskets.  Patterns of all
+    folds grow together, one code at a time in ascending order: each level
+    extends the patterns that are still frequent by the codes left in their
+    baskets.  Equal remainders are added up, so work follows the number of
+    different baskets and not of trades; there are as many levels as codes in
+    the longest pattern.
+    """
+    counts = ("train_trades", "train_wins", "test_trades", "test_wins")
+    tested, trains, tests = walk_forward(trades, cfg)
+    parts = [part.select("signal_id", F.col("fold").cast("int").alias("fold"), *[(n if c.startswith(name) else F.lit(0)).cast("long").alias(c) for c, n in zip(counts, (F.lit(1), F.col("is_win")) * 2)])
+             for name, part in (("train", trains), ("test", tests))]
+    items = trade_baskets(trades, values, rules).select("signal_id", "items")
+    total = [F.sum(c).alias(c) for c in counts]
+    kept = parts[0].unionByName(parts[1]).join(tested.select("fold"), "fold", "left_semi")  # the latest trades also fall into folds without a test
+    baskets = kept.join(items, "signal_id").groupBy("fold", "items").agg(*total).checkpoint()
+    folds = baskets.groupBy("fold").agg(*[F.sum(c).alias(f"all_{c}") for c in counts])
+
+    level = baskets.select("fold", F.array().cast("array<string>").alias("pattern"), F.col("items").alias("rest"), *counts)
+    found = []
+    while not found or not found[-1].isEmpty():
+        longer = level.select("fold", "pattern", "rest", *counts, F.posexplode("rest").alias("at", "code")).select(
+            "fold", F.concat("pattern", F.array("code")).alias("pattern"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), *counts)
+        longer = longer.groupBy("fold", "pattern", "rest").agg(*total).checkpoint()
+        sums = longer.groupBy("fold", "pattern").agg(*total).join(folds, "fold")
+        found.append(sums.where((F.col("train_trades") > 0) & (F.col("train_trades") * share >= F.col("all_train_trades"))).checkpoint())
+        level = longer.join(found[-1].select("fold", "pattern"), ["fold", "pattern"], "left_semi")
+
+    out = reduce(DataFrame.unionByName, found)
+    for name in ("train", "test"):
+        base = F.try_divide(f"all_{name}_wins", f"all_{name}_trades")
+        out = out.withColumn(f"{name}_p_win", F.try_divide(f"{name}_wins", f"{name}_trades")).withColumn(f"{name}_lift", F.try_divide(F.col(f"{name}_p_win"), base))
+    return out.select("fold", itemset_key("pattern").alias("items_hash"), F.col("pattern").alias("items"), "train_trades", "train_p_win", "train_lift", "test_trades", "test_p_win", "test_lift",
+                      F.when(F.col("train_lift").isNotNull() & F.col("test_lift").isNotNull(), (F.col("train_lift") > 1) & (F.col("test_lift") > 1)).alias("held"))

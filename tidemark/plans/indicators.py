@@ -13,8 +13,8 @@ KEY = ["symbol_id", "interval_id", "close_time"]
 FACT_COLUMNS = ["symbol_id", "interval_id", "type_id", "type_name", "timestamp", "value"]
 
 
-def _wide(spark: SparkSession, root: str, *cols) -> DataFrame:
-    return Inputs(spark, root).wide.select(*KEY, *cols)
+def _only(spark: SparkSession, root: str, *cols) -> DataFrame:
+    return ind.recursive_indicators(Inputs(spark, root).kline_bar, *cols)
 
 
 def indicator_sma(spark: SparkSession, root: str) -> DataFrame:
@@ -22,23 +22,23 @@ def indicator_sma(spark: SparkSession, root: str) -> DataFrame:
 
 
 def indicator_ema(spark: SparkSession, root: str) -> DataFrame:
-    return _wide(spark, root, "ema9", "ema20", "ema21", "ema50", "ema200")
+    return _only(spark, root, "ema9", "ema20", "ema21", "ema50", "ema200")
 
 
 def indicator_rsi(spark: SparkSession, root: str) -> DataFrame:
-    return _wide(spark, root, "rsi14")
+    return _only(spark, root, "rsi14")
 
 
 def indicator_macd(spark: SparkSession, root: str) -> DataFrame:
-    return _wide(spark, root, "macd", "macd_signal", "macd_hist")
+    return _only(spark, root, "macd", "macd_signal", "macd_hist")
 
 
 def indicator_stoch_rsi(spark: SparkSession, root: str) -> DataFrame:
-    return _wide(spark, root, "stoch_rsi")
+    return _only(spark, root, "stoch_rsi")
 
 
 def indicator_atr(spark: SparkSession, root: str) -> DataFrame:
-    return _wide(spark, root, "atr14")
+    return _only(spark, root, "atr14")
 
 
 def indicator_bollinger(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def indicator_bollinger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def indicator_directional(spark: SparkSession, root: str) -> DataFrame:
-    return _wide(spark, root, "plus_di14", "minus_di14", "adx14")
+    return _only(spark, root, "plus_di14", "minus_di14", "adx14")
 
 
 def indicator_obv(spark: SparkSession, root: str) -> DataFrame:

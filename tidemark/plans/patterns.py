@@ -54,3 +54,9 @@ def outcome_rules(spark: SparkSession, root: str, min_support: float = 0.10) ->
 
 def top_patterns(spark: SparkSession, root: str) -> DataFrame:
     return pt.top_patterns(rules_frame(Inputs(spark, root)))
+
+
+def pattern_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether rule patterns of past trades keep winning in the trades that follow."""
+    inp = Inputs(spark, root)
+    return pt.pattern_validation(inp.trades, inp.metric_value, inp.metric_rule)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import ablation
 from tidemark.operators import signals as sg
 from tidemark.plans.common import Inputs, read_back
 
@@ -77,13 +78,23 @@ def adaptive_tp_sl(spark: SparkSession, root: str) -> DataFrame:
     return sg.adaptive_tp_sl(inp.trade_signal, inp.wide_for(inp.trade_signal))
 
 
-def sentiment_adjusted_score(spark: SparkSession, root: str, weight: float = 1.0) -> DataFrame:
-    """Technical side scores plus the latest finished sentiment window of the coin."""
+def _with_sentiment(inp: Inputs, s: DataFrame, weight: float) -> DataFrame:
     from tidemark.plans.news import windows_frame
     from tidemark.operators.news import sentiment_asof
 
-    inp = Inputs(spark, root)
-    s = scores(inp)
-    bars = s.select(*BAR)
-    sent = sentiment_asof(bars, windows_frame(inp), "calculating_at").select(*BAR, "sentiment")
+    sent = sentiment_asof(s.select(*BAR), windows_frame(inp), "calculating_at").select(*BAR, "sentiment")
     return sg.sentiment_adjusted(s, sent, weight)
+
+
+def sentiment_adjusted_score(spark: SparkSession, root: str, weight: float = 1.0) -> DataFrame:
+    """Technical side scores plus the latest finished sentiment window of the coin."""
+    inp = Inputs(spark, root)
+    return _with_sentiment(inp, scores(inp), weight)
+
+
+def signal_ablation(spark: SparkSession, root: str, weight: float = 1.0) -> DataFrame:
+    """Backtest of the signal engine whole, without each guard, and with news sentiment."""
+    inp = Inputs(spark, root)
+    s = scores(inp).checkpoint()
+    trades = ablation.variant_trades(s, _with_sentiment(inp, s, weight), inp.wide_for(inp.metric_value))
+    return ablation.signal_ablation(trades, inp.kline_bar)
