@@ -47,6 +47,25 @@ def order(i):
     return float("inf") if i is None else i
 
 
+@pytest.mark.parametrize("digest", [copies.sha256, lambda b: bytes([len(b) % 3])])
+def test_copies_go_on_from_an_earlier_run(spark, tmp_path, digest):
+    """Two tables, one after the other, give what they give together; the same table twice changes nothing."""
+    first, second = [(1, "a b"), (2, "ab"), (3, "abcd"), (4, None), (5, "xyz")], [(6, "a  b"), (7, "q"), (8, ""), (9, "x y z"), (0, "abcd")]
+    tables = []
+    for name, rows in (("one day", first), ("next day", second)):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / name))
+        tables.append(spark.read.parquet(str(tmp_path / name)))
+
+    def found(docs, folder):
+        return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in copies.find_copies(docs, str(tmp_path / folder), digest).collect()}
+
+    early = found(tables[0], "state")
+    assert early == found(tables[0], "state") == found(tables[0], "alone")
+    late, together = found(tables[1], "state"), found(spark.read.parquet(str(tmp_path / "one day"), str(tmp_path / "next day")), "together")
+    assert late == {i: together[i] for i, _ in second} and late[6] == (6, 3, True) and late[8] == (4, 2, False)
+    assert found(tables[0], "state") == {i: together[i] for i, _ in first}
+
+
 @pytest.mark.parametrize("digest", [copies.sha256, lambda b: bytes([len(b) % 3])])
 def test_copies_match_grouping_by_text(docs, texts, tmp_path, digest):
     groups: dict = {}

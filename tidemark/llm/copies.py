@@ -6,13 +6,16 @@ lies (file and row).  It lives in RocksDB on the executors' disks, with
 checkpoints in the shared folder, so it outgrows memory safely, survives lost
 executors, and a later run with the same folder goes on from it.  A digest that
 the state has already seen is only a hit: the full bytes of all hits are
-compared before a document counts as a copy.
+compared before a document counts as a copy, those of earlier runs read again
+from where they lie.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -55,7 +58,7 @@ def _located(docs: DataFrame, folder: str) -> DataFrame:
     try:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
     except AnalysisException:
-        return _located(stored(docs.select("doc_id", "text"), f"{folder}/texts"), folder)
+        return _located(stored(docs.select("doc_id", "text"), f"{folder}/texts/{uuid4().hex}"), folder)
 
 
 def _first() -> F.Column:
@@ -80,6 +83,22 @@ def _stream(prints: str, folder: str, spark) -> DataFrame:
     return written.groupBy("digest").agg(F.max(F.struct("group_size", "best")).alias("e")).select("digest", "e.group_size", "e.best")
 
 
+def _known(spark, prints: str) -> DataFrame | None:
+    """Fingerprints of earlier runs, if there are any."""
+    try:
+        return spark.read.parquet(prints)
+    except AnalysisException:
+        return None
+
+
+def _read_again(places: DataFrame) -> DataFrame:
+    """Documents of earlier runs by file and row."""
+    spark, files = places.sparkSession, [unquote(r.file) for r in places.select("file").distinct().collect()]
+    if not files:
+        return spark.createDataFrame([], "doc_id long, text string, file string, at long")
+    return _located(spark.read.parquet(*files), "").join(places, ["file", "at"], "left_semi").select("doc_id", "text", "file", "at")
+
+
 def find_copies(docs: DataFrame, folder: str, digest: Callable[[bytes], bytes] = sha256) -> DataFrame:
     """One row for each document with the document of the same text that stays.
 
@@ -90,16 +109,25 @@ def find_copies(docs: DataFrame, folder: str, digest: Callable[[bytes], bytes] =
 
     Returns doc_id, keep_id, group_size, kept, digest, and with file and at,
     keep_file and keep_at the places of the document and of the one that stays.
-    ``folder`` keeps the state and intermediate tables.  ``digest`` may be any
-    function of the bytes: texts that collide are told apart.
+    ``digest`` may be any function of the bytes: texts that collide are told apart.
+
+    ``folder`` keeps the state and intermediate tables.  A later call with the
+    same folder also counts the documents of earlier calls, which must still lie
+    in their files with columns doc_id and text.  A document is known by its
+    file and row, so giving it again changes nothing.
     """
     spark, rows = docs.sparkSession, _located(docs, folder)
-    rows.mapInArrow(_prints(digest, False), _PRINT).write.mode("append").parquet(f"{folder}/prints")
+    earlier, new = _known(spark, f"{folder}/prints"), rows
+    if earlier is not None:
+        new = rows.join(earlier.select("file", "at"), ["file", "at"], "left_anti").select(*rows.columns)
+        earlier = stored(earlier.join(rows.select("file", "at"), ["file", "at"], "left_anti"), f"{folder}/earlier")
+    new.mapInArrow(_prints(digest, False), _PRINT).write.mode("append").parquet(f"{folder}/prints")
     prints = spark.read.schema(_PRINT).parquet(f"{folder}/prints")
     entries = stored(_stream(f"{folder}/prints", folder, spark), f"{folder}/latest")
 
     hits = sized(entries.where("group_size > 1").select("digest"))
-    full = rows.mapInArrow(_prints(digest, True), f"{_PRINT}, body binary").join(hits, "digest", "left_semi")
+    texts = rows if earlier is None else rows.unionByName(_read_again(earlier.join(hits, "digest", "left_semi").select("file", "at")))
+    full = texts.mapInArrow(_prints(digest, True), f"{_PRINT}, body binary").join(hits, "digest", "left_semi")
     bodies = stored(full.groupBy("digest", "body").agg(F.count("*").alias("n")).groupBy("digest").agg(F.count("*").alias("bodies")).where("bodies > 1"), f"{folder}/collisions")
     found = prints.join(entries, "digest")
     if not bodies.isEmpty():
@@ -107,6 +135,8 @@ def find_copies(docs: DataFrame, folder: str, digest: Callable[[bytes], bytes] =
         own = apart.groupBy("digest", "body").agg(_first(), F.count("*").alias("group_size"))
         told = apart.join(own, ["digest", "body"]).drop("body")
         found = found.join(sized(bodies.select("digest")), "digest", "left_anti").unionByName(told)
+    if earlier is not None:
+        found = found.join(rows.select("file", "at"), ["file", "at"], "left_semi")
     return found.select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         ((F.col("file") == F.col("best.file")) & (F.col("at") == F.col("best.at"))).alias("kept"),
@@ -118,6 +148,6 @@ def without_copies(docs: DataFrame, folder: str) -> DataFrame:
     try:
         placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
     except AnalysisException:
-        return without_copies(stored(docs, f"{folder}/docs"), folder)
+        return without_copies(stored(docs, f"{folder}/docs/{uuid4().hex}"), folder)
     gone = stored(find_copies(docs, folder).where("not kept").select(F.col("file").alias("_file"), F.col("at").alias("_at")), f"{folder}/gone")
     return placed.join(sized(gone), ["_file", "_at"], "left_anti").select(*docs.columns)
