@@ -30,6 +30,24 @@ def series_signals(history: DataFrame, new: DataFrame, rules_df: DataFrame, rule
     return sg.signal_generate(sg.side_scores(values, rules_df, rules), wide).select(*COLUMNS)
 
 
+def update_signals(decoded: DataFrame, batch_id: int, inp: Inputs, folder: str) -> DataFrame | None:
+    """Take a micro-batch's closed candles into ``folder`` and compute the signals of their series anew.
+
+    Returns these series, or None where the batch adds no candle.
+    """
+    spark, candles = decoded.sparkSession, f"{folder}/kline_streamed"
+    closed = decoded.where("closed").select(*jobs.RECEIVED.fieldNames())
+    fresh = wh.new_rows(msg.earliest(closed, *wh.CANDLE_KEY).checkpoint(), inp.kline_bar, wh.CANDLE_KEY, range_col="open_time").checkpoint()
+    jobs.write_batch(fresh, candles, batch_id)
+    if fresh.isEmpty():
+        return None
+    touched = fresh.select(*SERIES).distinct()
+    added = jobs.ingested_candles(spark, candles).join(touched, list(SERIES), "left_semi")
+    stored = inp.kline_bar.join(touched, list(SERIES), "left_semi")
+    replace_series(series_signals(wh.full_history(stored, added), added, inp.metric_rule, inp.rules), f"{folder}/signals")
+    return touched
+
+
 def signal_stream(stream: DataFrame, inp: Inputs, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """One signal for each closed candle that the stream adds to the stored ones, kept in ``folder``/signals.
 
@@ -38,19 +56,8 @@ def signal_stream(stream: DataFrame, inp: Inputs, folder: str, checkpoint: str,
     the whole history and replace the stored ones, so a late candle corrects later
     signals and a repeated batch changes nothing.
     """
-    spark, rules = stream.sparkSession, inp.rules
-    candles = f"{folder}/kline_streamed"
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        closed = msg.decode_messages(msg.classify_messages(df, inp.market_symbol, inp.bar_interval)).where("closed").select(*jobs.RECEIVED.fieldNames())
-        fresh = wh.new_rows(msg.earliest(closed, *wh.CANDLE_KEY).checkpoint(), inp.kline_bar, wh.CANDLE_KEY, range_col="open_time").checkpoint()
-        jobs.write_batch(fresh, candles, batch_id)
-        if fresh.isEmpty():
-            return
-        touched = fresh.select(*SERIES).distinct()
-        added = jobs.ingested_candles(spark, candles).join(touched, list(SERIES), "left_semi")
-        stored = inp.kline_bar.join(touched, list(SERIES), "left_semi")
-        replace_series(series_signals(wh.full_history(stored, added), added, inp.metric_rule, rules), f"{folder}/signals")
+        update_signals(msg.decode_messages(msg.classify_messages(df, inp.market_symbol, inp.bar_interval)), batch_id, inp, folder)
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
