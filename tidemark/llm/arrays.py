@@ -44,7 +44,7 @@ def slices(batches, column: str = "text", most: int = SLICE_BYTES) -> Iterator[p
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, offsets = text_bytes(batch[column])
+        offsets = text_bytes(batch[column])[1]  # the bytes are not held while the rows are worked on
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays as ar
-from tidemark.llm.units import UnitTable, flattened, gather
+from tidemark.llm.units import Ids, UnitTable, flattened, gather
 
 SPACE = "▁"
 #: Words in the shared table (about 50 bytes each) and the longest that the lattice takes.
@@ -182,14 +182,14 @@ def _repeated(batches) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([text[h] for h in hashes.tolist()], pa.string()), pa.array(counts, pa.int64())], ["word", "n"])
 
 
-def word_table(docs: DataFrame, model: Model, most: int = MOST_WORDS) -> tuple[np.ndarray, list[np.ndarray]]:
+def word_table(docs: DataFrame, model: Model, most: int = MOST_WORDS) -> tuple[np.ndarray, Ids]:
     """Hashes and ids of the ``most`` words that tasks see repeated most often, encoded by the lattice."""
     words = docs.select("text").mapInArrow(_repeated, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = words.where(F.length("word").between(1, MOST_CHARS)).orderBy(F.desc("n"), "word").limit(most).select("word")
     found = encode_words(words, model).toPandas()
     data, offsets = ar.text_bytes(pa.array(found["word"].tolist(), pa.large_string()))
     order = np.argsort(hashes := ar.span_hashes(data, offsets[:-1], offsets[1:]))
-    return hashes[order], [np.asarray(found["ids"][i], np.int32) for i in order]
+    return hashes[order], flattened([found["ids"][i] for i in order])  # few large arrays: every worker holds them
 
 
 def _table_of(shared, cache: dict = {}) -> tuple[UnitTable, np.ndarray, np.ndarray, np.ndarray]:
@@ -199,7 +199,7 @@ def _table_of(shared, cache: dict = {}) -> tuple[UnitTable, np.ndarray, np.ndarr
         model, hashes, ids = shared.value
         rule = Segmenter(model)
         table = UnitTable(lambda texts: flattened([rule.ids(t) for t in texts]), cut=before_space_runs)
-        table.add(hashes, *flattened(ids))
+        table.add(hashes, *ids)
         spelled = [bytes([int(p[3:5], 16)]) if k == "byte" else p.replace(SPACE, " ").encode() if k == "text" else b"" for p, k in zip(model.pieces, model.kinds)]
         size = np.array([len(b) for b in spelled])
         cache.clear()
