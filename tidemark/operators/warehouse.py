@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,6 +148,22 @@ def write_partitioned_by_day(df: DataFrame, path: str, time_col: str, extra=("in
     out.write.mode(mode).partitionBy(*parts).parquet(path)
 
 
+@contextmanager
+def files_open_together(spark: SparkSession, most: int = 32):
+    """Writes inside keep up to ``most`` partitions' files of a task open, instead of sorting its rows by partition first.
+
+    For rows whose partition is decided before they multiply, such as the many values
+    of a candle, the sort would hold or spill far more than the files do.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def archive_split(current: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
     """(rows to keep current, rows to move to history) for a cutoff instant."""
     old = F.col("close_time") < cutoff

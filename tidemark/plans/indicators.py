@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.columns import SERIES
 from tidemark.operators import indicators as ind
+from tidemark.operators import warehouse as wh
 from tidemark.plans.common import Inputs, read_back
 from tidemark.plans.warehouse import closed_stream_candles, full_history_frame
 
@@ -60,7 +61,8 @@ def indicator_features(spark: SparkSession, root: str) -> DataFrame:
 
 def write_facts(facts: DataFrame, path: str) -> None:
     """Indicator table partitioned by series, so a series can be replaced alone."""
-    facts.write.mode("overwrite").partitionBy("interval_id", "symbol_id").parquet(path)
+    with wh.files_open_together(facts.sparkSession):
+        facts.write.mode("overwrite").partitionBy("interval_id", "symbol_id").parquet(path)
 
 
 def indicator_facts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
