@@ -37,3 +37,9 @@ def test_indicator_table_is_written_without_a_sort(spark, sf0001, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
     assert indicators.indicator_facts(spark, sf0001).count() == 20 * Inputs(spark, sf0001).kline_bar.count()
     assert seen and min(seen) > 0 and spark.conf.get(name) == before
+
+
+def test_strategy_run_decodes_messages_once(spark, sf0001, monkeypatch):
+    files = recorded(monkeypatch, research.oc, "trade_outcome", 1)
+    assert research.scheduled_strategy_run(spark, sf0001).count() > 0
+    assert files and not any("kline_update" in f for call in files for f in call)

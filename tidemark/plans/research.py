@@ -25,20 +25,22 @@ def scheduled_strategy_run(spark: SparkSession, root: str, folder: str | None =
     """One run over every coin: indicators, rules, signals, settlement and mined patterns.
 
     The run works on the full candle history (stored bars plus closed
-    candles only the stream carries).  The indicator frame feeds four stages,
-    so it is checkpointed once into the shared folder.  Each stage writes its
-    table into the run folder; signals get key-derived ids so a rerun
+    candles only the stream carries).  The candles and their indicator frame
+    feed several stages, so each is checkpointed once into the shared folder.
+    Each stage writes its table into the run folder, and later stages read what
+    it wrote; signals get key-derived ids so a rerun
     reproduces them, and results are replaced with their signals.  Returns one
     summary row per series.
     """
     inp = Inputs(spark, root)
     folder = folder or inp.folder("strategy_run")
-    candles = full_history_frame(inp)
+    candles = full_history_frame(inp).checkpoint()
     wide = ind.indicator_frame(candles).checkpoint(eager=True)
     write_facts(ind.indicator_facts(wide), folder + "/fact_indicator")
 
     values = mt.evaluate_rules(wide, inp.rules)
-    values.write.mode("overwrite").partitionBy("interval_id", "symbol_id").parquet(folder + "/fact_metric_value")
+    with wh.files_open_together(spark):
+        values.write.mode("overwrite").partitionBy("interval_id", "symbol_id").parquet(folder + "/fact_metric_value")
     values = spark.read.schema(values.schema).parquet(folder + "/fact_metric_value")
 
     scores = sg.side_scores(values, inp.metric_rule, inp.rules)
@@ -50,12 +52,13 @@ def scheduled_strategy_run(spark: SparkSession, root: str, folder: str | None =
     outcomes = oc.trade_outcome(signals, candles)
     new_results = outcomes.select("signal_id", "result_status", "exit_price", "pnl_pct", "confirmed_at", "bars_used")
     new_results.write.mode("overwrite").parquet(folder + "/fact_prediction_result")
+    new_results = spark.read.schema(new_results.schema).parquet(folder + "/fact_prediction_result")
     _, stored_new = oc.prediction_settle(inp.trade_signal, inp.trade_result, candles)
     settled_stored = wh.idempotent_append(
         spark, stored_new.select("signal_id", "result_status", "exit_price", "pnl_pct", "confirmed_at", "bars_used"),
         folder + "/trade_result_new", ["signal_id"])
 
-    trades = (outcomes.join(signals.select("signal_id", *SERIES, "signal_time"), "signal_id")
+    trades = (new_results.join(signals.select("signal_id", *SERIES, "signal_time"), "signal_id")
               .withColumn("is_win", (F.col("result_status") == "WIN").cast("int")))
     wins = pt.trade_baskets(trades, values, inp.metric_rule).where("is_win = 1")
     pt.frequent_itemsets(wins).write.mode("overwrite").parquet(folder + "/fp_growth_win_patterns")
