@@ -43,3 +43,9 @@ def test_strategy_run_decodes_messages_once(spark, sf0001, monkeypatch):
     files = recorded(monkeypatch, research.oc, "trade_outcome", 1)
     assert research.scheduled_strategy_run(spark, sf0001).count() > 0
     assert files and not any("kline_update" in f for call in files for f in call)
+
+
+def test_sentiment_rebuild_maps_articles_once(spark, sf0001, monkeypatch):
+    files = recorded(monkeypatch, news.nw, "sentiment_weight", 0)
+    assert news.sentiment_recompute(spark, sf0001).count() > 0
+    assert len(files) == 2 and not any("news_article" in f for call in files for f in call)
