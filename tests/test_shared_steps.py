@@ -49,3 +49,20 @@ def test_sentiment_rebuild_maps_articles_once(spark, sf0001, monkeypatch):
     files = recorded(monkeypatch, news.nw, "sentiment_weight", 0)
     assert news.sentiment_recompute(spark, sf0001).count() > 0
     assert len(files) == 2 and not any("news_article" in f for call in files for f in call)
+
+
+def test_stream_state_takes_many_candles_at_once():
+    """Made-up prices: one call gives what single candles give, in far less time for each."""
+    n, random = 200_000, np.random.default_rng(1)
+    price = [Decimal(f"{x:.4f}") for x in 1000 + np.cumsum(random.normal(size=n)) * 0.1]
+    at = pd.to_datetime(np.arange(n + 1) * 900, unit="s").astype("datetime64[ns]")
+    bars = pd.DataFrame({"open_time": at[:-1], "close_time": at[1:], "high_price": price, "low_price": price, "close_price": price, "volume": price})
+    saved, single = None, []
+    for i in range(60):
+        state = SeriesState(saved)
+        single.append(state.advance(bars[i:i + 1]))
+        saved = state.dump()
+    start = time.process_time()
+    many = SeriesState().advance(bars)
+    assert time.process_time() - start < 2
+    pd.testing.assert_frame_equal(many[:1200].reset_index(drop=True), pd.concat(single, ignore_index=True), rtol=1e-9)

@@ -9,7 +9,6 @@ running sum, and the recursive smoothers are the batch kernel's own.
 from __future__ import annotations
 
 import json
-import math
 from decimal import Decimal
 
 import numpy as np
@@ -21,22 +20,27 @@ from tidemark.operators.indicators import NAN, RecursiveState
 LATE = "LATE"
 
 
-def _mean(values) -> float:
-    s = 0.0
-    for v in values:
+def _frames(earlier: list, values: np.ndarray, n: int) -> np.ndarray:
+    """A row for each value with the ``n`` latest ones up to it, NaN where there are fewer."""
+    whole = np.concatenate([np.full(n, NAN), np.asarray(earlier, dtype="float64"), values])
+    return np.lib.stride_tricks.sliding_window_view(whole[len(whole) - len(values) - n + 1:], n)
+
+
+def _mean(frames: np.ndarray) -> np.ndarray:
+    s = np.zeros(len(frames))
+    for v in frames.T:
         s += v
-    return s / len(values)
+    return s / frames.shape[1]
 
 
-def _stddev_pop(values) -> float:
-    n, avg, m2 = 0.0, 0.0, 0.0
-    for x in values:
-        n += 1.0
+def _stddev_pop(frames: np.ndarray) -> np.ndarray:
+    avg, m2 = np.zeros(len(frames)), np.zeros(len(frames))
+    for n, x in enumerate(frames.T, 1):
         delta = x - avg
         delta_n = delta / n
         avg += delta_n
         m2 += delta * (delta - delta_n)
-    return math.sqrt(m2 / n)
+    return np.sqrt(m2 / frames.shape[1])
 
 
 class SeriesState:
@@ -77,44 +81,35 @@ class SeriesState:
             return pd.DataFrame()
         high = bars["high_price"].astype(float).tolist()
         low = bars["low_price"].astype(float).tolist()
-        close_dec = [Decimal(str(v)) for v in bars["close_price"].tolist()]
-        vol_dec = [Decimal(str(v)) for v in bars["volume"].tolist()]
-        close = [float(v) for v in close_dec]
+        close_dec, vol_dec = ([v if isinstance(v, Decimal) else Decimal(str(v)) for v in bars[c].tolist()] for c in ("close_price", "volume"))
+        close = np.array([float(v) for v in close_dec])
         rec = self.recursive.advance(high, low, close)
         n = len(close)
-        table = np.full((n, len(INDICATOR_TYPES)), np.nan)
-        col = {name: i for i, name in enumerate(INDICATOR_TYPES)}
-        for name in rec:
-            if name.upper() in col:
-                table[:, col[name.upper()]] = rec[name]
-        keep = max(cfg.sma_period, cfg.bb_period, cfg.stoch_period)
-        for i in range(len(close)):
-            c = close[i]
-            self.closes = (self.closes + [c])[-keep:]
+        values = {name.upper(): v for name, v in rec.items()}
+        obv = np.empty(n)
+        for i, (c, volume) in enumerate(zip(close_dec, vol_dec)):
             if self.prev_close is not None:
-                if close_dec[i] > self.prev_close:
-                    self.obv += vol_dec[i]
-                elif close_dec[i] < self.prev_close:
-                    self.obv -= vol_dec[i]
-            self.prev_close = close_dec[i]
-            sma = _mean(self.closes[-cfg.sma_period:]) if len(self.closes) >= cfg.sma_period else NAN
-            if len(self.closes) >= cfg.bb_period:
-                frame = self.closes[-cfg.bb_period:]
-                mid, sd = _mean(frame), _stddev_pop(frame)
-                up, down = mid + cfg.bb_k * sd, mid - cfg.bb_k * sd
-                width = (up - down) / mid if mid != 0 else NAN
-            else:
-                up = down = width = NAN
-            r = rec["rsi14"][i]
-            self.rsis = (self.rsis + [r])[-cfg.stoch_period:]
-            stoch = NAN
-            if len(self.rsis) == cfg.stoch_period and all(v == v for v in self.rsis):
-                lo, hi = min(self.rsis), max(self.rsis)
-                if hi != lo:
-                    stoch = (r - lo) / (hi - lo)
-            for name, v in (("SMA14", sma), ("BB_UP14", up), ("BB_DOWN14", down), ("BB_WIDTH", width),
-                            ("STOCH_RSI", stoch), ("OBV", float(self.obv)), ("PRICE", c)):
-                table[i, col[name]] = v
+                if c > self.prev_close:
+                    self.obv += volume
+                elif c < self.prev_close:
+                    self.obv -= volume
+            self.prev_close = c
+            obv[i] = self.obv
+        frames = _frames(self.closes, close, cfg.bb_period)
+        mid, sd = _mean(frames), _stddev_pop(frames)
+        up, down = mid + cfg.bb_k * sd, mid - cfg.bb_k * sd
+        rsi = np.asarray(rec["rsi14"], dtype="float64")
+        last = _frames(self.rsis, rsi, cfg.stoch_period)
+        lo, hi = last.min(axis=1), last.max(axis=1)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            width = np.where(mid != 0, (up - down) / mid, NAN)
+            stoch = np.where(hi != lo, (rsi - lo) / (hi - lo), NAN)
+        values |= {"SMA14": _mean(_frames(self.closes, close, cfg.sma_period)), "BB_UP14": up, "BB_DOWN14": down, "BB_WIDTH": width,
+                   "STOCH_RSI": stoch, "OBV": obv, "PRICE": close}
+        table = np.column_stack([values[name] for name in INDICATOR_TYPES])
+        keep = max(cfg.sma_period, cfg.bb_period, cfg.stoch_period)
+        self.closes = (self.closes + close[-keep:].tolist())[-keep:]
+        self.rsis = (self.rsis + rsi[-keep:].tolist())[-cfg.stoch_period:]
         self.last_open = int(key.iloc[-1])
         k = len(INDICATOR_TYPES)
         return pd.DataFrame({
