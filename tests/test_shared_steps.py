@@ -66,3 +66,21 @@ def test_stream_state_takes_many_candles_at_once():
     many = SeriesState().advance(bars)
     assert time.process_time() - start < 2
     pd.testing.assert_frame_equal(many[:1200].reset_index(drop=True), pd.concat(single, ignore_index=True), rtol=1e-9)
+
+
+def test_refresh_evaluates_rules_from_the_stored_table_and_completes_a_failed_run(spark, sf0001, tmp_path, monkeypatch):
+    whole = upkeep.feature_store_refresh(spark, sf0001, str(tmp_path / "whole")).count()
+    files = recorded(monkeypatch, feature_store, "rule_values", 0)
+    folder, real, calls = str(tmp_path / "failed"), feature_store.rule_values, []
+
+    def fails_second(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("made up for the test")
+        return real(*args)
+    monkeypatch.setattr(feature_store, "rule_values", fails_second)
+    with pytest.raises(RuntimeError):
+        upkeep.feature_store_refresh(spark, sf0001, folder)
+    assert upkeep.feature_store_refresh(spark, sf0001, folder).count() == whole > 0
+    assert upkeep.feature_store_refresh(spark, sf0001, folder).count() == 0
+    assert any("/fact_indicator/" in f for f in files[0])

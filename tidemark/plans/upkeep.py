@@ -25,7 +25,7 @@ def feature_store_refresh(spark: SparkSession, root: str, folder: str | None = N
     inp = Inputs(spark, root)
     folder = folder or inp.folder("feature_store")
     if not wh.is_folder(spark, f"{folder}/fact_indicator"):
-        feature_store.refresh(spark, inp.kline_bar, inp.rules, folder)
+        feature_store.refresh(spark, inp.kline_bar, inp.rules, folder, report=False)
     append_closed_candles(inp, inp.kline_update, f"{folder}/kline_appended")
     history = wh.full_history(inp.kline_bar, feature_store.stored(spark, f"{folder}/kline_appended", CANDLE))
     return feature_store.refresh(spark, history, inp.rules, folder)
