@@ -1,5 +1,6 @@
 """Document operators against brute force, round trips and held-out labels, on small made-up rows with odd ones among them."""
 
+import json
 import os
 import random
 import re
@@ -8,11 +9,14 @@ import zlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tidemark.llm import copies, decontamination, languages, packing, page_text, pieces, quality, secret_scan, similarity
 from tidemark.llm.components import components
 from tidemark.llm.licenses import find_licences, fit as fit_licences
+from tidemark.llm.units import UnitTable
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string"
 
@@ -167,8 +171,6 @@ def test_packed_ids_come_back():
 
 
 def test_token_files_match_the_library(docs, texts, tmp_path):
-    from tokenizers import Tokenizer
-
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     packing.write_token_files(docs, str(tmp_path / "ids"), tokenizer("byte_bpe_50k.json"), 2)
     at, expected = 0, []
@@ -180,6 +182,26 @@ def test_token_files_match_the_library(docs, texts, tmp_path):
     assert sorted((order(r.doc_id), r.start, r.n_tokens, r.ids_crc32) for r in found) == sorted(expected)
 
 
+@pytest.mark.parametrize("n", [1, 2, 40, 58])
+def test_few_packed_ids_come_back(n):
+    assert np.array_equal(packing.unpack(packing.pack(np.arange(n))[0]), np.arange(n))
+
+
+def test_words_beside_punctuation_are_encoded_once():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        rules = f.read()
+    library, rng = Tokenizer.from_str(rules), random.Random(4)
+    seen: list[str] = []
+    encode = packing._encoder(library)
+    table = UnitTable(lambda units: (seen.extend(units), encode(units))[1], cut=packing._cut(json.loads(rules)))
+    table.ids(pa.array(["The word, the word. the word! (word) word;\nword\n"]))
+    assert sorted(seen) == sorted(["The", " word", ",", " the", ".", "!", " (", "word", ")", ";", "\n"])
+    parts = ["a", "The", "s", "t", "ll", "'", "’", "-", ".", "<", "|", "<|endoftext|>", "\n", "\n\n", " ", "  ", "\t", "\r\n", "7", "ö", "×", "÷", "Ω", "\u0301", "\x85", "\xa0", "\u3000", "中", "д", "\u0482", "²"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(20_000)]
+    flat, sizes = table.ids(pa.array(texts))
+    assert [x.tolist() for x in np.split(flat, np.cumsum(sizes)[:-1])] == [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def test_piece_ids_match_the_library(docs):
     import sentencepiece
 

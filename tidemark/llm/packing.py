@@ -13,9 +13,10 @@ of finished tasks, in any store that Spark can write to.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import sized
-from tidemark.llm.units import Ids, UnitTable, encoded, flattened
+from tidemark.llm.units import Ids, UnitTable, before_spaces, between_words, encoded, flattened
 
 BLOCK = 256
 CHUNK_IDS = 1 << 20
@@ -47,22 +48,23 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of some ids, and the word at which each block of ``BLOCK`` ids starts."""
     n = len(ids)
     ids = ids.astype(np.uint64)
-    block_end = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)
+    room = np.resize(np.minimum(np.arange(BLOCK, 0, -1), 255).astype(np.uint8), n)  # ids up to the end of the block
+    last = min(n, 255)
+    room[n - last:] = np.minimum(room[n - last:], np.arange(last, 0, -1))
     narrow = _narrowest(ids)
     chosen = np.where(narrow < len(COUNTS), len(COUNTS) - 1, 0).astype(np.int8)
-    widest, size, at = narrow.copy(), 1, np.flatnonzero(chosen)
+    widest, size = narrow.copy(), 1
     for k in range(len(COUNTS) - 2, 0, -1):  # ever more ids a word, as long as some fit
         while size < COUNTS[k]:
-            np.maximum(widest[:n - size], narrow[size:], out=widest[:n - size])
+            np.maximum(widest[:max(0, n - size)], narrow[size:], out=widest[:max(0, n - size)])
             size += 1
-        at = at[(at + size <= block_end[at]) & (widest[at] <= k)]
-        chosen[at] = k
-    step = np.maximum(COUNTS[chosen], 1)
+        np.putmask(chosen, (room >= size) & (widest <= k), k)
+    count = np.maximum(COUNTS, 1)
     at, starts = np.arange(0, n, BLOCK), np.zeros(n, dtype=bool)
     while len(at):
         starts[at] = True
-        to = at + step[at]
-        at = to[to < block_end[at]]
+        step = count[chosen[at]]
+        at = (at + step)[room[at] > step]
     starts = np.flatnonzero(starts)
     kind = chosen[starts]
     place = np.arange(len(starts)) + np.cumsum(kind == 0) - (kind == 0)
@@ -115,7 +117,7 @@ def _encoder(tokenizer):
         spelled[i] = len(token)  # byte-level vocabularies have one character for each byte
 
     def encode(units: list[str]) -> Ids:
-        plain = np.array([u[0] == " " and "!" <= u[-1] <= "~" for u in units])
+        plain = np.array([u[0] == " " and ("!" <= u[-1] <= "~" or "\xc0" <= u[-1] <= "\u07ff") for u in units])
         joined, rest = np.flatnonzero(plain), np.flatnonzero(~plain)
         alone = [x.ids for x in tokenizer.encode_batch_fast([units[i] for i in rest], add_special_tokens=False)]
         flat, starts, sizes = flattened(alone)
@@ -123,8 +125,9 @@ def _encoder(tokenizer):
         start[rest], size[rest], before = starts, sizes, len(flat)
         for a in range(0, len(joined), 5000):
             own = joined[a:a + 5000]
-            ids = np.array(tokenizer.encode_batch_fast(["".join([units[i] for i in own])], add_special_tokens=False)[0].ids, np.int32)
-            ends = np.searchsorted(np.cumsum(spelled[ids]), np.cumsum([len(units[i].encode()) for i in own])) + 1
+            texts = [units[i] for i in own.tolist()]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.searchsorted(np.cumsum(spelled[ids]), np.cumsum([len(t.encode()) for t in texts])) + 1
             size[own] = np.diff(ends, prepend=0)
             start[own] = before + ends - size[own]
             parts.append(ids)
@@ -133,6 +136,14 @@ def _encoder(tokenizer):
     return encode
 
 
+def _cut(rules: dict) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Where texts may be cut for a tokenizer, by its file: the usual byte-level pattern allows more cuts than other ones."""
+    split = rules.get("pre_tokenizer") or {}
+    if rules.get("normalizer") or split.get("type") != "ByteLevel" or not split.get("use_regex", True) or split.get("add_prefix_space"):
+        return before_spaces
+    return between_words(never="".join(t["content"] for t in rules.get("added_tokens", [])))
+
+
 def _library(shared, cache: dict = {}) -> UnitTable:
     """The worker's unit table over a tokenizer of the tokenizers library."""
     key = hash(shared.value)
@@ -141,7 +152,7 @@ def _library(shared, cache: dict = {}) -> UnitTable:
         from tokenizers import Tokenizer
 
         cache.clear()
-        cache[key] = UnitTable(_encoder(Tokenizer.from_str(shared.value)))
+        cache[key] = UnitTable(_encoder(Tokenizer.from_str(shared.value)), cut=_cut(json.loads(shared.value)))
     return cache[key]
 
 

@@ -8,6 +8,7 @@ changing the ids.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,37 @@ def before_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:-1])
 
 
+_LETTER, _MARK, _APOSTROPHE, _LINE = 1, 2, 4, 8
+
+
+def between_words(never: str = "") -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A finer cut than ``before_spaces``: also where letters or digits meet punctuation, and around single line ends.
+
+    It suits tokenizers that never join these, except for an apostrophe with the
+    letters after it.  Beside the characters in ``never`` only spaces cut.
+    """
+    kinds = np.full(256, _MARK, np.uint8)
+    kinds[[*range(0x21), *range(0x7F, 0x100)]] = 0
+    kinds[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+    kinds[ord("'")], kinds[ord("\n")] = _APOSTROPHE, _LINE
+    kinds[[b for b in never.encode() if kinds[b] != _LETTER]] = 0
+    lead = np.zeros(256, dtype=bool)
+    lead[[*range(0xC3, 0xCA), 0xD0, 0xD1]] = True  # of two-byte characters that are all letters, but for the signs of times and division
+
+    def cut(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        kind = kinds[data]
+        at = np.flatnonzero(lead[data])
+        at = at[(data[at] != 0xC3) | ((data[at + 1] != 0x97) & (data[at + 1] != 0xB7))]
+        kind[at] = kind[at + 1] = _LETTER
+        before, after = kind[:-1], kind[1:]
+        starts = np.zeros(len(data) + 1, dtype=bool)
+        starts[before_spaces(data, offsets)] = True
+        starts[1:-1] |= (before == _LETTER) & (after > _LETTER) | (before == _MARK) & ((after == _LETTER) | (after == _LINE)) | (before == _APOSTROPHE) & (after == _LINE)
+        starts[2:-1] |= (kind[:-2] > 0) & (kind[:-2] < _LINE) & (kind[1:-1] == _LINE) & (kind[2:] > 0) & (kind[2:] < _LINE)
+        return np.flatnonzero(starts[:-1])
+    return cut
+
+
 def gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The runs flat[start : start + size], one after the other."""
     ends = np.cumsum(size)
@@ -45,7 +77,7 @@ Ids = tuple[np.ndarray, np.ndarray, np.ndarray]
 def flattened(ids: list) -> Ids:
     """Ids of some units, given as one sequence for each."""
     size = np.array([len(x) for x in ids], np.int64)
-    return np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32), np.cumsum(size) - size, size
+    return np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum())), np.cumsum(size) - size, size
 
 
 class UnitTable:
@@ -56,7 +88,7 @@ class UnitTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.hashes, self.start, self.size, self.flat = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.hashes, self.start, self.size, self.flat = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def add(self, hashes: np.ndarray, flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         """New units by ascending hash, with where each one's ids start in ``flat``."""
@@ -71,14 +103,21 @@ class UnitTable:
         if not len(start):
             return np.zeros(0, np.int32), np.zeros(len(column), np.int64)
         end = np.append(start[1:], len(data))
-        unique, first, which = np.unique(ar.span_hashes(data, start, end), return_index=True, return_inverse=True)
+        codes = pa.array(ar.span_hashes(data, start, end)).dictionary_encode()
+        code, unique = codes.indices.to_numpy(), codes.dictionary.to_numpy()
+        some = np.empty(len(unique), np.int64)
+        some[code] = np.arange(len(code))  # a place of each distinct unit
+        order = np.argsort(unique)
+        unique, some = unique[order], some[order]
         if len(self.hashes) > self.most:
             self._clear()
-        new = ~np.isin(unique, self.hashes, assume_unique=True)
+        new = self.hashes.take(np.searchsorted(self.hashes, unique), mode="clip") != unique if len(self.hashes) else np.ones(len(unique), dtype=bool)
         if new.any():
-            raw = data.tobytes()
-            self.add(unique[new], *self.encode([raw[start[i]:end[i]].decode() for i in first[new]]))
-        at = np.searchsorted(self.hashes, unique)[which]
+            raw, own = data.tobytes(), some[new]
+            self.add(unique[new], *self.encode([raw[a:b].decode() for a, b in zip(start[own].tolist(), end[own].tolist())]))
+        place = np.empty(len(unique), np.int64)
+        place[order] = np.searchsorted(self.hashes, unique)
+        at = place[code]
         sizes = self.size[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
         edges = np.searchsorted(start, offsets)
