@@ -11,12 +11,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from tidemark.llm import copies, decontamination, languages, packing, page_text, pieces, quality, secret_scan, similarity
 from tidemark.llm.components import components
 from tidemark.llm.licenses import find_licences, fit as fit_licences
-from tidemark.llm.units import UnitTable
+from tidemark.llm.units import UnitTable, flattened, unit_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string"
 
@@ -202,6 +202,59 @@ def test_words_beside_punctuation_are_encoded_once():
     assert [x.tolist() for x in np.split(flat, np.cumsum(sizes)[:-1])] == [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def test_plain_words_skip_the_pattern_split():
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    words = [" the", "Word", " unhyphenated", "s", " Zyzzyva", " the"]
+    expected = [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)]
+    encode = packing._encoder(library)
+    library.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(Regex("."), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False)])  # would spell words letter by letter
+    flat, start, size = encode(words)
+    assert [flat[a:a + n].tolist() for a, n in zip(start, size)] == expected
+
+
+def test_workers_keep_their_units_between_tasks(spark):
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        shared = spark.sparkContext.broadcast({"rules": f.read()})
+
+    def known(batches):
+        table = packing._library(shared)
+        before = table.count
+        for batch in batches:
+            table.ids(batch["text"])
+        yield pa.RecordBatch.from_pydict({"before": pa.array([before], pa.int64())})
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, tasks, 1, tasks).selectExpr("concat('text ', id) AS text").mapInArrow(known, "before long").collect()
+    assert max(r.before for r in rows) > 0
+
+
+def test_units_are_found_by_their_bytes_alone():
+    rng = random.Random(5)
+    units = sorted({"".join(rng.choices("abc", k=k % 200 + 1)) for k in range(3000)})
+    hashes = []
+    for order in (units, units[::-1]):
+        data, offsets = np.frombuffer("".join(order).encode(), np.uint8), np.cumsum([0, *map(len, order)])
+        hashes.append(dict(zip(order, unit_hashes(data, offsets[:-1], offsets[1:]).tolist())))
+    assert hashes[0] == hashes[1] and len(set(hashes[0].values())) == len(units)
+
+
+def test_long_units_do_not_fill_the_table():
+    table = UnitTable(lambda units: flattened([[len(u)] * len(u) for u in units]), most=100)
+    for k in range(50):
+        flat, sizes = table.ids(pa.array([chr(97 + k % 26) * (500 + k), "b"]))
+        assert flat.tolist() == [500 + k] * (500 + k) + [1] and sizes.tolist() == [500 + k, 1]
+        assert len(table.flat) < 2000
+
+
+def test_units_that_meet_in_the_table_keep_their_ids():
+    table = UnitTable(encode=None)
+    hashes = np.concatenate([(np.arange(1, 301, dtype=np.uint64) << np.uint64(40)) + np.uint64((1 << 20) - 1), np.random.default_rng(2).integers(1 << 41, 1 << 63, 60_000, np.uint64)])
+    for own in np.array_split(np.arange(len(hashes)), 7):
+        table.add(hashes[own], own, np.arange(len(own)), np.ones(len(own), np.int64))
+    at = table._places(hashes)
+    assert np.array_equal(table.flat[table.start[at]], np.arange(len(hashes))) and (table.size[at] == 1).all()
+    assert not table.hashes[table._places(np.array([(1 << 39) + (1 << 20) - 1], np.uint64))].any()
+
+
 def test_piece_ids_match_the_library(docs):
     import sentencepiece
 

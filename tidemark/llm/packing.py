@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -47,18 +48,20 @@ def _narrowest(ids: np.ndarray) -> np.ndarray:
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of some ids, and the word at which each block of ``BLOCK`` ids starts."""
     n = len(ids)
-    ids = ids.astype(np.uint64)
     room = np.resize(np.minimum(np.arange(BLOCK, 0, -1), 255).astype(np.uint8), n)  # ids up to the end of the block
     last = min(n, 255)
     room[n - last:] = np.minimum(room[n - last:], np.arange(last, 0, -1))
     narrow = _narrowest(ids)
-    chosen = np.where(narrow < len(COUNTS), len(COUNTS) - 1, 0).astype(np.int8)
+    chosen = np.where(narrow < len(COUNTS), np.int8(len(COUNTS) - 1), np.int8(0))
     widest, size = narrow.copy(), 1
     for k in range(len(COUNTS) - 2, 0, -1):  # ever more ids a word, as long as some fit
         while size < COUNTS[k]:
             np.maximum(widest[:max(0, n - size)], narrow[size:], out=widest[:max(0, n - size)])
             size += 1
-        np.putmask(chosen, (room >= size) & (widest <= k), k)
+        fits = (room >= size) & (widest <= k)
+        if not fits.any():
+            break
+        chosen -= fits.view(np.int8)  # what fits here also fitted the selectors above
     count = np.maximum(COUNTS, 1)
     at, starts = np.arange(0, n, BLOCK), np.zeros(n, dtype=bool)
     while len(at):
@@ -69,15 +72,17 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     kind = chosen[starts]
     place = np.arange(len(starts)) + np.cumsum(kind == 0) - (kind == 0)
     words = np.zeros(len(starts) + int((kind == 0).sum()), np.uint64)
+    ids = ids.astype(np.uint64)
     for k in np.unique(kind):
-        own = starts[kind == k]
+        own = np.flatnonzero(kind == k)
+        at, to = starts[own], place[own]
         if k == 0:
-            words[place[kind == 0] + 1] = ids[own]
+            words[to + 1] = ids[at]
             continue
         word = np.full(len(own), int(k) << 60, np.uint64)
         for i in range(COUNTS[k]):
-            word |= ids[own + i] << np.uint64(i * WIDTHS[k])
-        words[place[kind == k]] = word
+            word |= ids.take(at + i) << np.uint64(i * WIDTHS[k])
+        words[to] = word
     return words, place[np.searchsorted(starts, np.arange(0, n, BLOCK))].astype(np.int32)
 
 
@@ -90,9 +95,10 @@ def unpack(words: np.ndarray) -> np.ndarray:
     out = np.zeros(int(count.sum()), np.uint64)
     out[to[raw]] = words[raw]
     for k in np.unique(kind[~raw]):
-        own = (kind == k) & ~raw
+        own = np.flatnonzero((kind == k) & ~raw)
+        at, word = to[own], words[own]
         for i in range(COUNTS[k]):
-            out[to[own] + i] = (words[own] >> np.uint64(i * WIDTHS[k])) & np.uint64((1 << int(WIDTHS[k])) - 1)
+            out[at + i] = (word >> np.uint64(i * WIDTHS[k])) & np.uint64((1 << int(WIDTHS[k])) - 1)
     return out
 
 
@@ -105,31 +111,51 @@ def unpack_range(words: np.ndarray, offsets: np.ndarray, start: int, end: int) -
     return unpack(part)[start - a * BLOCK:end - a * BLOCK]
 
 
+def _usual(rules: dict) -> bool:
+    """Whether a tokenizer, by its file, splits texts by the usual byte-level pattern."""
+    split = rules.get("pre_tokenizer") or {}
+    return not rules.get("normalizer") and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+
+
+_WORD = re.compile(" ?[A-Za-z]+").fullmatch
+#: Units in one text: short texts stay in the processor's cache.
+_TOGETHER = 200
+
+
 def _encoder(tokenizer):
-    """Encode units through few long texts.
+    """Encode units through few texts of many units.
 
     Units that start with a space and end with a plain character may follow each
     other in one text: its ids are theirs, and the bytes that the ids stand for
-    tell where each unit ends.
+    tell where each unit ends.  The usual byte-level pattern never splits a word of
+    ASCII letters, so words need no more than a split at white space, which is faster.
     """
     spelled = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, i in tokenizer.get_vocab().items():
         spelled[i] = len(token)  # byte-level vocabularies have one character for each byte
+    rules = json.loads(tokenizer.to_str())
+    of_words = type(tokenizer).from_str(json.dumps(rules | {"pre_tokenizer": {"type": "WhitespaceSplit"}})) if _usual(rules) else None
+
+    def together(units: list[str], library, text: Callable[[list[str]], str]) -> Ids:
+        texts = [text(units[a:a + _TOGETHER]) for a in range(0, len(units), _TOGETHER)]
+        ids = flattened([library.encode_batch_fast([t], add_special_tokens=False)[0].ids for t in texts])[0]
+        ends = np.searchsorted(np.cumsum(spelled[ids]), np.cumsum([len(u) if u.isascii() else len(u.encode()) for u in units])) + 1
+        size = np.diff(ends, prepend=0)
+        return ids, ends - size, size
 
     def encode(units: list[str]) -> Ids:
-        plain = np.array([u[0] == " " and ("!" <= u[-1] <= "~" or "\xc0" <= u[-1] <= "\u07ff") for u in units])
-        joined, rest = np.flatnonzero(plain), np.flatnonzero(~plain)
-        alone = [x.ids for x in tokenizer.encode_batch_fast([units[i] for i in rest], add_special_tokens=False)]
-        flat, starts, sizes = flattened(alone)
-        parts, start, size = [flat], np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
-        start[rest], size[rest], before = starts, sizes, len(flat)
-        for a in range(0, len(joined), 5000):
-            own = joined[a:a + 5000]
-            texts = [units[i] for i in own.tolist()]
-            ids = np.array(tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, np.int32)
-            ends = np.searchsorted(np.cumsum(spelled[ids]), np.cumsum([len(t.encode()) for t in texts])) + 1
-            size[own] = np.diff(ends, prepend=0)
-            start[own] = before + ends - size[own]
+        kind = np.array([0 if of_words and _WORD(u) else 1 if u[0] == " " and ("!" <= u[-1] <= "~" or "\xc0" <= u[-1] <= "\u07ff") else 2 for u in units])
+        parts, start, size, before = [], np.zeros(len(units), np.int64), np.zeros(len(units), np.int64), 0
+        for k in np.unique(kind):
+            own = np.flatnonzero(kind == k)
+            some = [units[i] for i in own.tolist()]
+            if k == 0:  # a space that belongs to a word is spelled \u0120
+                ids, starts, sizes = together(some, of_words, lambda words: (" " + " ".join(words)).replace("  ", " \u0120"))
+            elif k == 1:
+                ids, starts, sizes = together(some, tokenizer, "".join)
+            else:
+                ids, starts, sizes = flattened([x.ids for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)])
+            start[own], size[own] = before + starts, sizes
             parts.append(ids)
             before += len(ids)
         return np.concatenate(parts), start, size
@@ -138,22 +164,22 @@ def _encoder(tokenizer):
 
 def _cut(rules: dict) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Where texts may be cut for a tokenizer, by its file: the usual byte-level pattern allows more cuts than other ones."""
-    split = rules.get("pre_tokenizer") or {}
-    if rules.get("normalizer") or split.get("type") != "ByteLevel" or not split.get("use_regex", True) or split.get("add_prefix_space"):
-        return before_spaces
-    return between_words(never="".join(t["content"] for t in rules.get("added_tokens", [])))
+    return between_words(never="".join(t["content"] for t in rules.get("added_tokens", []))) if _usual(rules) else before_spaces
 
 
-def _library(shared, cache: dict = {}) -> UnitTable:
-    """The worker's unit table over a tokenizer of the tokenizers library."""
-    key = hash(shared.value)
-    if key not in cache:
+def _library(shared) -> UnitTable:
+    """The worker's unit table over a tokenizer of the tokenizers library.
+
+    It is kept in the broadcast value, which all tasks of a worker share; this
+    module's own variables are new in each task, as the package is shipped by value.
+    """
+    own = shared.value
+    if "table" not in own:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        cache.clear()
-        cache[key] = UnitTable(_encoder(Tokenizer.from_str(shared.value)), cut=_cut(json.loads(shared.value)))
-    return cache[key]
+        own["table"] = UnitTable(_encoder(Tokenizer.from_str(own["rules"])), cut=_cut(json.loads(own["rules"])))
+    return own["table"]
 
 
 _FILE = "part int, chunk int, doc_ids array<long>, n_tokens array<long>, offsets binary, words binary"
@@ -196,7 +222,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     space.  Its file is read on the driver and sent to the workers.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"rules": f.read()})
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     rows.mapInArrow(_pack_documents(shared, end_id), _FILE).write.mode("errorifexists").option("compression", "none").parquet(path)
 

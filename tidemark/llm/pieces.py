@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays as ar
-from tidemark.llm.units import Ids, UnitTable, flattened, gather
+from tidemark.llm.units import Ids, UnitTable, flattened, gather, unit_hashes
 
 SPACE = "▁"
 #: Words in the shared table (about 50 bytes each) and the longest that the lattice takes.
@@ -188,7 +188,7 @@ def word_table(docs: DataFrame, model: Model, most: int = MOST_WORDS) -> tuple[n
     words = words.where(F.length("word").between(1, MOST_CHARS)).orderBy(F.desc("n"), "word").limit(most).select("word")
     found = encode_words(words, model).toPandas()
     data, offsets = ar.text_bytes(pa.array(found["word"].tolist(), pa.large_string()))
-    order = np.argsort(hashes := ar.span_hashes(data, offsets[:-1], offsets[1:]))
+    order = np.argsort(hashes := unit_hashes(data, offsets[:-1], offsets[1:]))
     return hashes[order], flattened([found["ids"][i] for i in order])  # few large arrays: every worker holds them
 
 

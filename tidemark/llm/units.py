@@ -15,8 +15,10 @@ import pyarrow as pa
 
 from tidemark.llm import arrays as ar
 
-#: Units that a worker remembers (about 40 bytes each); beyond, it starts again with those of the batch at hand.
+#: Units that a worker remembers (up to 100 bytes each); beyond, it starts again with those of the batch at hand.
 MOST_UNITS = 2_000_000
+#: It also starts again when they have more ids than this on average of a full table, as texts without spaces are long units.
+IDS_A_UNIT = 8
 
 
 def before_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -33,7 +35,8 @@ def before_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:-1])
 
 
-_LETTER, _MARK, _APOSTROPHE, _LINE = 1, 2, 4, 8
+_LETTER, _MARK, _APOSTROPHE, _LINE, _OTHER = 1, 2, 4, 8, 16
+_VISIBLE = _LETTER | _MARK | _APOSTROPHE
 
 
 def between_words(never: str = "") -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -42,28 +45,57 @@ def between_words(never: str = "") -> Callable[[np.ndarray, np.ndarray], np.ndar
     It suits tokenizers that never join these, except for an apostrophe with the
     letters after it.  Beside the characters in ``never`` only spaces cut.
     """
-    kinds = np.full(256, _MARK, np.uint8)
-    kinds[[*range(0x21), *range(0x7F, 0x100)]] = 0
+    kinds = np.zeros(256, np.uint8)
+    kinds[0x21:0x7F] = _MARK
     kinds[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
     kinds[ord("'")], kinds[ord("\n")] = _APOSTROPHE, _LINE
     kinds[[b for b in never.encode() if kinds[b] != _LETTER]] = 0
-    lead = np.zeros(256, dtype=bool)
-    lead[[*range(0xC3, 0xCA), 0xD0, 0xD1]] = True  # of two-byte characters that are all letters, but for the signs of times and division
+    kinds[0x21:0x7F][kinds[0x21:0x7F] == 0] = _OTHER
+    behind = np.zeros(_OTHER + 1, np.uint8)  # by kind, the kinds after which a unit may start with it
+    behind[[_LETTER, _MARK, _APOSTROPHE, _LINE]] = _MARK, _LETTER, _LETTER, _VISIBLE
+    behind = behind[kinds]
+    behind[ord(" ")] = _VISIBLE | _OTHER
+    tables = kinds.tobytes(), behind.tobytes()
+    letters = np.zeros(256, dtype=bool)
+    letters[[*range(0xC3, 0xCA), 0xD0, 0xD1]] = True  # first bytes of two-byte characters that are all letters, but for the signs of times and division
 
     def cut(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        kind = kinds[data]
-        at = np.flatnonzero(lead[data])
-        at = at[(data[at] != 0xC3) | ((data[at + 1] != 0x97) & (data[at + 1] != 0xB7))]
+        raw = bytearray(data)
+        kind, after = (np.frombuffer(raw.translate(t), np.uint8) for t in tables)
+        at = np.flatnonzero((data >= 0xC3) & (data <= 0xDF))
+        kind[at + 1] = _OTHER
+        at = at[letters[data[at]] & ((data[at] != 0xC3) | ((data[at + 1] != 0x97) & (data[at + 1] != 0xB7)))]
         kind[at] = kind[at + 1] = _LETTER
-        before, after = kind[:-1], kind[1:]
+        after[at] = _MARK
         starts = np.zeros(len(data) + 1, dtype=bool)
-        starts[before_spaces(data, offsets)] = True
-        starts[1:-1] |= (before == _LETTER) & (after > _LETTER) | (before == _MARK) & ((after == _LETTER) | (after == _LINE)) | (before == _APOSTROPHE) & (after == _LINE)
-        starts[2:-1] |= (kind[:-2] > 0) & (kind[:-2] < _LINE) & (kind[1:-1] == _LINE) & (kind[2:] > 0) & (kind[2:] < _LINE)
+        starts[1:-1] = (kind[:-1] & after[1:]) != 0
+        line = np.flatnonzero(kind[1:-1] == _LINE) + 1
+        single = (kind[line - 1] & _VISIBLE != 0) & (kind[line + 1] & _VISIBLE != 0)
+        starts[line[single] + 1] = True
+        starts[offsets] = True
         return np.flatnonzero(starts[:-1])
     return cut
 
 
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+_LONG = 64
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def unit_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each unit, never 0; it takes eight bytes at a time, as most units are short."""
+    eight = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))  # the bytes from each place on
+    size = end - start
+    out = ar.mix((eight[start] & _FIRST_BYTES.take(size, mode="clip")) + size.astype(np.uint64) * _SPREAD)
+    more = np.flatnonzero((size > 8) & (size <= _LONG))
+    for k in range(8, _LONG, 8):
+        out[more] = ar.mix(out[more] * _SPREAD + (eight[start[more] + k] & _FIRST_BYTES.take(size[more] - k, mode="clip")))
+        more = more[size[more] > k + 8]
+    long = np.flatnonzero(size > _LONG)
+    out[long] = ar.span_hashes(data, start[long], end[long])
+    return np.maximum(out, np.uint64(1))
+
+
 def gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The runs flat[start : start + size], one after the other."""
     ends = np.cumsum(size)
@@ -81,20 +113,50 @@ def flattened(ids: list) -> Ids:
 
 
 class UnitTable:
-    """Ids of units by the hash of their bytes."""
+    """Ids of units by the hash of their bytes: a hash table in arrays, where a taken place passes a unit on to the next one."""
 
     def __init__(self, encode: Callable[[list[str]], Ids], most: int = MOST_UNITS, cut=before_spaces):
         self.encode, self.most, self.cut = encode, most, cut
         self._clear()
 
     def _clear(self) -> None:
-        self.hashes, self.start, self.size, self.flat = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.count, self.flat = 0, np.zeros(0, np.int32)
+        self._make(1 << 16)
+
+    def _make(self, places: int) -> None:
+        self.hashes, self.start, self.size = np.zeros(places, np.uint64), np.zeros(places, np.int32), np.zeros(places, np.int32)
+
+    def _places(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash, or the free one where its search ends."""
+        place = (hashes & np.uint64(len(self.hashes) - 1)).astype(np.int64)
+        found = self.hashes[place]
+        left = np.flatnonzero((found != hashes) & (found != 0))
+        while len(left):
+            place[left] = (place[left] + 1) & (len(self.hashes) - 1)
+            found = self.hashes[place[left]]
+            left = left[(found != hashes[left]) & (found != 0)]
+        return place
+
+    def _put(self, hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+        left = np.arange(len(hashes))
+        while len(left):
+            place = self._places(hashes[left])
+            self.hashes[place] = hashes[left]  # of several units that end at one free place, one gets it
+            own = self.hashes[place] == hashes[left]
+            self.start[place[own]], self.size[place[own]] = start[left[own]], size[left[own]]
+            left = left[~own]
 
     def add(self, hashes: np.ndarray, flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        """New units by ascending hash, with where each one's ids start in ``flat``."""
-        at, start = np.searchsorted(self.hashes, hashes), start + len(self.flat)
+        """New units, with where each one's ids start in ``flat``."""
+        start = start + len(self.flat)
         self.flat = np.concatenate([self.flat, flat.astype(np.int32)])
-        self.hashes, self.start, self.size = np.insert(self.hashes, at, hashes), np.insert(self.start, at, start), np.insert(self.size, at, size)
+        self.count += len(hashes)
+        if 2 * self.count > len(self.hashes):  # half of the places stay free, so searches are short
+            taken = self.hashes != 0
+            old = self.hashes[taken], self.start[taken], self.size[taken]
+            self._make(1 << (2 * self.count).bit_length())
+            self._put(*old)
+        self._put(hashes, start, size)
 
     def ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a batch of texts, and how many each text has."""
@@ -103,21 +165,16 @@ class UnitTable:
         if not len(start):
             return np.zeros(0, np.int32), np.zeros(len(column), np.int64)
         end = np.append(start[1:], len(data))
-        codes = pa.array(ar.span_hashes(data, start, end)).dictionary_encode()
-        code, unique = codes.indices.to_numpy(), codes.dictionary.to_numpy()
-        some = np.empty(len(unique), np.int64)
-        some[code] = np.arange(len(code))  # a place of each distinct unit
-        order = np.argsort(unique)
-        unique, some = unique[order], some[order]
-        if len(self.hashes) > self.most:
+        hashes = unit_hashes(data, start, end)
+        if self.count > self.most or len(self.flat) > IDS_A_UNIT * self.most:
             self._clear()
-        new = self.hashes.take(np.searchsorted(self.hashes, unique), mode="clip") != unique if len(self.hashes) else np.ones(len(unique), dtype=bool)
-        if new.any():
-            raw, own = data.tobytes(), some[new]
-            self.add(unique[new], *self.encode([raw[a:b].decode() for a, b in zip(start[own].tolist(), end[own].tolist())]))
-        place = np.empty(len(unique), np.int64)
-        place[order] = np.searchsorted(self.hashes, unique)
-        at = place[code]
+        at = self._places(hashes)
+        missing = np.flatnonzero(self.hashes[at] != hashes)
+        if len(missing):
+            new, first = np.unique(hashes[missing], return_index=True)
+            raw, own = data.tobytes(), missing[first]
+            self.add(new, *self.encode([raw[a:b].decode() for a, b in zip(start[own].tolist(), end[own].tolist())]))
+            at = self._places(hashes)
         sizes = self.size[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
         edges = np.searchsorted(start, offsets)
